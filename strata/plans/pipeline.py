@@ -202,14 +202,21 @@ def backfill_dates(raw, start, end) -> list[dt.date]:
 
 
 def backfill_range(raw, lake: Lake, start, end) -> list[dt.date]:
-    """Rebuild silver and gold of every run date in range from stored raw snapshots.
+    """Rebuild silver and gold of every run date in range that has both raw snapshots."""
+    dates = backfill_dates(raw, start, end)
+    if dates:
+        build_dates(raw, lake, dates)
+    return dates
+
+
+def build_dates(raw, lake: Lake, dates) -> dict[str, list[Published]]:
+    """Rebuild silver and gold of the given run dates from stored raw snapshots.
 
     All dates are computed together (the run date joins every group and join
-    key), written in one distributed job per table and published per date.
+    key), written in one distributed job per table and published per date,
+    empty results included.
     """
-    dates = backfill_dates(raw, start, end)
-    if not dates:
-        return []
+    dates = sorted({as_date(d) for d in dates})
     keys = (RUN_DATE,)
     users = raw.history("users", dates[0], dates[-1]).filter(_in_dates(dates))
     orders = raw.history("orders", dates[0], dates[-1]).filter(_in_dates(dates))
@@ -217,9 +224,11 @@ def backfill_range(raw, lake: Lake, start, end) -> list[dt.date]:
     lake.publish_by_date(stg_orders_model(orders, keys), "silver", "stg_orders", dates)
     s_users = lake.history("silver", "stg_users", dates[0], dates[-1]).filter(_in_dates(dates))
     s_orders = lake.history("silver", "stg_orders", dates[0], dates[-1]).filter(_in_dates(dates))
-    lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates)
-    lake.publish_by_date(fct_daily_sales_model(s_orders, keys), "gold", "fct_daily_sales", dates)
-    return dates
+    return {
+        "dim_users": lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates),
+        "fct_daily_sales": lake.publish_by_date(fct_daily_sales_model(s_orders, keys), "gold", "fct_daily_sales",
+                                                dates),
+    }
 
 
 def _in_dates(dates) -> Column:

@@ -29,7 +29,8 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, app_name: str = "strata", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above; the web UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
