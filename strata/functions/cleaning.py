@@ -26,9 +26,21 @@ def clean_status(status: Column | str) -> Column:
     return F.upper(_col(status))
 
 
+# Characters whose whole-string lower case differs from their own lower case:
+# dotted capital I becomes 'i' plus a combining dot, and a word-final capital
+# sigma becomes a final sigma. Mapping them first keeps lower-casing one
+# character to one character.
+_LOWER_ONE_TO_ONE = ("\u0130\u03a3", "i\u03c3")
+
+
+def lower_by_char(text: Column | str) -> Column:
+    """Lower-case each character on its own (simple case mapping), as a built-in expression."""
+    return F.lower(F.translate(_col(text), *_LOWER_ONE_TO_ONE))
+
+
 def clean_email(email: Column | str) -> Column:
     """Lower-case the raw email character by character; no trim, no validation."""
-    return F.lower(_col(email))
+    return lower_by_char(email)
 
 
 def calendar_date(ts: Column | str) -> Column:
@@ -44,4 +56,4 @@ def strip_outer_spaces(text: Column | str, chars: str = "  ") -> Column:
 
 def email_key(email: Column | str) -> Column:
     """Email with outer ASCII spaces removed, then lower-cased: the identity of an address."""
-    return F.lower(F.trim(_col(email)))
+    return lower_by_char(F.trim(_col(email)))
