@@ -118,13 +118,14 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders first seen in a snapshot although placed before the previous snapshot's run date."""
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    orders = raw.history("orders").filter(F.col("order_id").isNotNull())
-    # Earliest run date first, then non-NULL order time first, then the earliest time.
-    first = orders.groupBy("order_id").agg(
-        F.min(F.struct(F.col(RUN_DATE), F.col("created_at").isNull().alias("no_time"), F.col("created_at")))
-        .alias("first"))
-    seen = first.select("order_id", F.col("first.created_at").alias("created_at"),
-                        F.col(f"first.{RUN_DATE}").alias("first_run_date"))
+    # One shuffle on order_id; both aggregations below then run as hash aggregates on it:
+    # the earliest order time per (order, run date), then per order the earliest run
+    # date and that date's earliest time.
+    orders = raw.history("orders").filter(F.col("order_id").isNotNull()).select("order_id", RUN_DATE, "created_at")
+    per_date = (orders.repartition("order_id").groupBy("order_id", RUN_DATE)
+                .agg(F.min("created_at").alias("created_at")))
+    seen = per_date.groupBy("order_id").agg(
+        F.min_by("created_at", RUN_DATE).alias("created_at"), F.min(RUN_DATE).alias("first_run_date"))
     before = previous_run_date(dates, "first_run_date")
     return (seen.filter(F.col("created_at").isNotNull() & before.isNotNull()
                         & (F.col("created_at") < before.cast("timestamp_ntz")))

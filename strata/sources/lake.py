@@ -89,19 +89,25 @@ class Lake:
         return Published(layer, table, d, target, rows)
 
     def publish_by_date(self, df: DataFrame, layer: str, table: str, run_dates, date_col: str = RUN_DATE,
-                        schema: T.StructType | None = None) -> list[Published]:
+                        schema: T.StructType | None = None, tasks_per_date: int = 16) -> list[Published]:
         """Publish many run dates from one distributed write, each date separately.
 
         ``df`` holds all dates in ``date_col``. One job writes it partitioned by
         date into a staging folder; each date's folder is then moved into its
         own new version folder and committed. Dates of ``run_dates`` without
         rows are published as empty snapshots with the schema.
+
+        Rows are spread over ``tasks_per_date`` writers per date by a
+        deterministic hash of the row, so one large date is written in
+        parallel (and a retried task rewrites exactly the same rows), while
+        each date still gets a bounded number of files.
         """
         dates = sorted({as_date(d) for d in run_dates})
         out_schema = schema or T.StructType([f for f in df.schema.fields if f.name != date_col])
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date))
         (df.filter(F.col(date_col).isin(dates))
-           .repartition(date_col)
+           .repartition(date_col, spread)
            .write.mode("errorifexists").option("compression", "snappy")
            .partitionBy(date_col).parquet(staging))
         counts = {r[0]: r[1] for r in self.spark.read.parquet(staging).groupBy(date_col).count().collect()}

@@ -122,3 +122,17 @@ def test_jdbc_options_split_by_range_and_read_without_zone():
     opts = jdbc_options("jdbc:postgresql://db/shop", "orders", "order_id", 1, 1000, 8)
     assert opts["partitionColumn"] == "order_id" and opts["numPartitions"] == "8"
     assert opts["preferTimestampNTZ"] == "true"
+
+
+def test_conform_casts_and_fails_on_bad_values(spark):
+    from pyspark.sql import types as T
+
+    from strata.operators.conform import conform, conform_or_null
+    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("amount", T.DecimalType(18, 2))])
+    good = spark.createDataFrame([("1", "2.50", "x")], "order_id string, amount string, extra string")
+    assert conform(good, schema).collect()[0] == (1, __import__("decimal").Decimal("2.50"))
+    assert conform(good, schema).columns == ["order_id", "amount"]
+    bad = spark.createDataFrame([("1", "N/A")], "order_id string, amount string")
+    with pytest.raises(Exception):
+        conform(bad, schema).collect()
+    assert conform_or_null(bad, schema).collect()[0].amount is None
