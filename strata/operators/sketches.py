@@ -1,7 +1,8 @@
 """Approximate and heavy-hitter aggregates.
 
-* distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which
-  merges per-task sketches instead of shuffling every distinct value;
+* distinct counts use HyperLogLog sketches (``hll_sketch_agg``), merged from
+  per-task sketches instead of shuffling every distinct value, and exact while
+  a group is small;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
 * heavy hitters are found exactly in two passes: a value holding at least a
   share ``s`` of all rows holds at least ``s`` of the rows of some task, so each

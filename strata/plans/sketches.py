@@ -10,18 +10,23 @@ from strata.operators.sketches import heavy_hitters
 from strata.plans.pipeline import DEFAULT_RUN_DATE, raw_zone
 from strata.plans.staging import stg_orders_model
 
-# Relative standard deviation of the distinct-count sketch; ~1% keeps the
-# estimate well inside a 5% error band.
-BUYERS_RSD = 0.01
+# log2 of the number of HyperLogLog buckets: a relative standard error of about
+# 0.8%, so a 5% band is over six standard errors. Small groups are counted
+# exactly (the sketch keeps a list of hashed values until it fills up).
+BUYERS_LG_K = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_buyers(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per order date: estimated distinct buyers (HyperLogLog++) and the exact row count."""
+    """Per order date: estimated distinct buyers (mergeable HyperLogLog sketch) and the exact row count.
+
+    Each task builds one small sketch per date and only sketches are shuffled,
+    whatever the number of buyers or the share of the busiest one.
+    """
     orders = stg_orders_model(raw_zone(spark, tables_dir).read("orders", run_date))
     return orders.groupBy("order_date").agg(
-        F.approx_count_distinct("user_id", BUYERS_RSD).cast("double").alias("buyers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", BUYERS_LG_K)).cast("double").alias("buyers_estimate"),
         F.count(F.lit(1)).alias("rows"))
 
 
