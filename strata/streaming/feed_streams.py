@@ -28,7 +28,7 @@ from strata.plans.feed import (
 )
 from strata.session import work_folder
 from strata.sources.snapshots import SourceTables
-from strata.streaming.sinks import read_all, read_latest, write_batch
+from strata.streaming.sinks import batch_id_of, committed_batches, read_batches_after, read_latest, write_batch
 
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()),
@@ -101,10 +101,44 @@ def run_feed_upsert(stream: DataFrame, root: str):
     return _run(stream.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
 
 
+def _compacted(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The newest compacted winners and the last change batch they cover (-1 when none)."""
+    folders = committed_batches(spark, root, "compacted")
+    if not folders:
+        return spark.createDataFrame([], CHANGE_SCHEMA), -1
+    return spark.read.schema(CHANGE_SCHEMA).parquet(folders[-1]), batch_id_of(folders[-1])
+
+
+def logged_winners(spark: SparkSession, root: str) -> DataFrame:
+    """The winning change per order over the compacted winners and every later change batch."""
+    compacted, through = _compacted(spark, root)
+    later = read_batches_after(spark, root, "changes", CHANGE_SCHEMA, through)
+    return winning_changes(compacted.unionByName(later))
+
+
+def compact_changes(spark: SparkSession, root: str) -> int:
+    """Fold all committed change batches into one winners table; returns the last batch covered.
+
+    Choosing the latest change per order is associative and idempotent, so
+    readers get the same current table before and after, and the log they
+    read shrinks to one row per changed order plus the newer batches.
+    """
+    batches = committed_batches(spark, root, "changes")
+    if not batches:
+        return -1
+    through = batch_id_of(batches[-1])
+    compacted, done = _compacted(spark, root)
+    if done >= through:
+        return done
+    later = [f for f in batches if done < batch_id_of(f) <= through]
+    winners = winning_changes(compacted.unionByName(spark.read.schema(CHANGE_SCHEMA).parquet(*later)))
+    write_batch(winners, root, "compacted", through)
+    return through
+
+
 def current_table(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
     """Base snapshot with the winning logged change of every order applied (deletes remove the order)."""
-    changes = read_all(spark, root, "changes", CHANGE_SCHEMA)
-    return apply_changes(base, winning_changes(changes), "order_id", CURRENT_ORDER_COLUMNS)
+    return apply_changes(base, logged_winners(spark, root), "order_id", CURRENT_ORDER_COLUMNS)
 
 
 def stream_feed_upsert(spark: SparkSession, tables_dir: str, base_run_date=FEED_BASE_RUN_DATE,
@@ -112,6 +146,7 @@ def stream_feed_upsert(spark: SparkSession, tables_dir: str, base_run_date=FEED_
     """Current orders after merging the whole order feed, read as a stream, into the last snapshot."""
     root = root or work_folder(spark, "feed-upsert")
     run_feed_upsert(read_feed_stream(spark, tables_dir, "order_feed.parquet", max_files_per_trigger), root)
+    compact_changes(spark, root)
     base = SourceTables(spark, tables_dir).snapshot("order_snapshots", base_run_date).select(*CURRENT_ORDER_COLUMNS)
     return current_table(spark, base, root)
 

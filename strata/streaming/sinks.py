@@ -45,3 +45,15 @@ def read_latest(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     # Attempts of one batch hold the same rows, so any committed attempt of the newest batch will do.
     return spark.read.schema(schema).parquet(folders[-1])
+
+
+def batch_id_of(folder: str) -> int:
+    return int(folder.split("batch_id=")[1].split("/")[0])
+
+
+def read_batches_after(spark: SparkSession, root: str, name: str, schema, after: int) -> DataFrame:
+    """Union of the committed batches with an id above ``after``."""
+    folders = [f for f in committed_batches(spark, root, name) if batch_id_of(f) > after]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

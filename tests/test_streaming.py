@@ -17,6 +17,7 @@ from strata.sources.snapshots import RawSnapshots, SourceTables
 from strata.sources.lake import Lake
 from strata.streaming.feed_streams import (
     FEED_SCHEMA,
+    compact_changes,
     current_table,
     hourly_changes,
     read_feed_stream,
@@ -72,10 +73,14 @@ def test_feed_upsert_resumes_and_matches_batch_merge(spark, tmp_path):
     run_feed_upsert(read_feed_stream(spark, source, max_files_per_trigger=1), root)
     first = {r.order_id: r.order_status for r in current_table(spark, base, root).collect()}
     assert first[1] == "completed" and first[4] == "pending" and first[2] == "pending"
+    assert compact_changes(spark, root) == 0
     _write(spark, FEED_2, FEED_SCHEMA, source, "part2")
     run_feed_upsert(read_feed_stream(spark, source, max_files_per_trigger=1), root)
     run_feed_upsert(read_feed_stream(spark, source, max_files_per_trigger=1), root)  # nothing new to apply
     got = sorted((tuple(r) for r in current_table(spark, base, root).collect()), key=repr)
+    assert compact_changes(spark, root) == 1
+    compacted = sorted((tuple(r) for r in current_table(spark, base, root).collect()), key=repr)
+    assert compacted == got
     everything = spark.createDataFrame(FEED_1 + FEED_2, FEED_SCHEMA)
     changes = conform(everything).filter(F.col("order_id").isNotNull())
     want = sorted((tuple(r) for r in apply_changes(base, winning_changes(changes), "order_id",
