@@ -49,49 +49,67 @@ def relationships(table: str, column: str, parent_table: str, parent_column: str
     return Rule("relationships", table, column, parent_table=parent_table, parent_column=parent_column)
 
 
-def _failures(rule: Rule, tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
-    df = tables[rule.table]
+ROW_RULES = ("not_null", "accepted_values")
+
+
+def _row_failure(rule: Rule) -> Column:
+    """Per-row failure condition of a rule decided by the row alone."""
     c = F.col(rule.column)
     if rule.rule == "not_null":
-        return df.groupBy(*keys).agg(F.count_if(c.isNull()).alias("failures"))
-    if rule.rule == "accepted_values":
-        value = rule.transform(c) if rule.transform else c
-        return df.groupBy(*keys).agg(F.count_if(c.isNotNull() & ~value.isin(*rule.values)).alias("failures"))
+        return c.isNull()
+    value = rule.transform(c) if rule.transform else c
+    return c.isNotNull() & ~value.isin(*rule.values)
+
+
+def _grouped_failures(rule: Rule, tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
+    """Failures of a rule that needs the whole column: one aggregation (per key)."""
+    df = tables[rule.table]
+    c = F.col(rule.column)
+    counts = df.filter(c.isNotNull()).groupBy(*keys, rule.column).agg(F.count(F.lit(1)).alias("n"))
     if rule.rule == "unique":
-        counts = df.filter(c.isNotNull()).groupBy(*keys, rule.column).agg(F.count(F.lit(1)).alias("n"))
-        return (counts.groupBy(*keys)
-                .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("failures")))
-    if rule.rule == "relationships":
+        failing = counts.filter(F.col("n") > 1)
+    elif rule.rule == "relationships":
         parent = (tables[rule.parent_table].filter(F.col(rule.parent_column).isNotNull())
                   .select(*keys, F.col(rule.parent_column).alias(rule.column)).distinct())
-        counts = df.filter(c.isNotNull()).groupBy(*keys, rule.column).agg(F.count(F.lit(1)).alias("n"))
-        missing = counts.join(parent, [*keys, rule.column], "left_anti")
-        return missing.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("failures"))
-    raise ValueError(f"unknown rule {rule.rule!r}")
+        failing = counts.join(parent, [*keys, rule.column], "left_anti")
+    else:
+        raise ValueError(f"unknown rule {rule.rule!r}")
+    return failing.groupBy(*keys).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"))
 
 
 def check(tables: Mapping[str, DataFrame], rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
     """Evaluate ``rules``; one row per rule (and key): rule, table_name, column_name, failures, rows.
 
-    A rule without failures reports 0. Checked tables are read once per rule;
-    each result is a handful of rows.
+    Each checked table is aggregated once for its row count and all of its
+    row-level rules (not-null, accepted values); uniqueness and relationships
+    add one aggregation each and are joined onto that summary by key. The
+    resulting wide row per key is then exploded into one row per rule, so
+    every aggregate is computed once. A rule without failures reports 0.
     """
     keys = list(keys)
-    results = []
-    for rule in rules:
-        fails = _failures(rule, tables, keys)
-        if keys:
-            rows = tables[rule.table].groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-            joined = rows.join(fails, keys, "left")
-        else:
-            # Global aggregates always give exactly one row; the row count is a scalar subquery.
-            joined = fails.withColumn("rows", tables[rule.table].agg(F.count(F.lit(1))).scalar())
-        results.append(joined.select(
-            *keys, F.lit(rule.rule).alias("rule"), F.lit(rule.table).alias("table_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-            F.col("rows").cast("bigint").alias("rows")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    per_table = []
+    for name in dict.fromkeys(r.table for r in rules):
+        own = [r for r in rules if r.table == name]
+        measures = [F.count(F.lit(1)).alias("rows")]
+        measures += [F.count_if(_row_failure(r)).alias(f"f{i}") for i, r in enumerate(own) if r.rule in ROW_RULES]
+        wide = tables[name].groupBy(*keys).agg(*measures)
+        for i, rule in enumerate(own):
+            if rule.rule in ROW_RULES:
+                continue
+            grouped = _grouped_failures(rule, tables, keys).withColumnRenamed("failures", f"f{i}")
+            if keys:
+                wide = wide.join(grouped, keys, "left")
+            else:
+                # Global aggregates give exactly one row; the failure count is a scalar subquery.
+                wide = wide.withColumn(f"f{i}", grouped.scalar())
+        entries = F.array(*[
+            F.struct(F.lit(r.rule).alias("rule"), F.lit(r.table).alias("table_name"),
+                     F.lit(r.column).alias("column_name"),
+                     F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failures"))
+            for i, r in enumerate(own)])
+        per_table.append(wide.select(*keys, F.explode(entries).alias("e"), F.col("rows").cast("bigint").alias("rows"))
+                         .select(*keys, "e.rule", "e.table_name", "e.column_name", "e.failures", "rows"))
+    out = per_table[0]
+    for df in per_table[1:]:
+        out = out.unionByName(df)
     return out
