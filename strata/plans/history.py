@@ -9,12 +9,11 @@ join ever pairs rows within a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import COMPLETED, customer_segment, strip_outer_spaces
-from strata.operators.dedup import deduplicate
 from strata.operators.neighbours import next_run_date, previous_run_date
 from strata.plans.marts import completed_spend, dim_users_model, fct_daily_sales_model
 from strata.plans.pipeline import open_lake, raw_zone
@@ -74,44 +73,55 @@ def segment_migration(spark: SparkSession, tables_dir: str, previous_run_date="2
 
 
 def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run date and order date, completed rows and revenue that differ from the previous run date's."""
+    """Per run date and order date, completed rows and revenue that differ from the previous run date's.
+
+    The daily figures are computed once; each row is then emitted twice, as
+    the current figures of its run date and as the previous figures of the
+    next run date, and regrouped by (run date, order date). A second
+    aggregation replaces a self-join, so the orders history is scanned once.
+    """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
     orders = stg_orders_model(raw.history("orders"), (RUN_DATE,)).filter(F.col("order_date").isNotNull())
     daily = orders.groupBy(RUN_DATE, "order_date").agg(
         F.count_if(F.col("clean_order_status") == COMPLETED).alias("completed"),
         completed_spend().alias("revenue"))
-    shifted = (daily.withColumn(RUN_DATE, next_run_date(dates)).filter(F.col(RUN_DATE).isNotNull())
-               .withColumnRenamed("completed", "previous_completed").withColumnRenamed("revenue", "previous_revenue"))
-    current = daily.filter(previous_run_date(dates).isNotNull())
-    both = current.join(shifted, [RUN_DATE, "order_date"], "full")
+    roles = F.array(
+        F.struct(F.col(RUN_DATE).alias("key"), F.lit(True).alias("current"), "completed", "revenue"),
+        F.struct(next_run_date(dates).alias("key"), F.lit(False).alias("current"), "completed", "revenue"))
+    placed = (daily.select("order_date", F.explode(roles).alias("r"))
+              .select(F.col("r.key").alias(RUN_DATE), "order_date", "r.current", "r.completed", "r.revenue")
+              .filter(previous_run_date(dates).isNotNull()))
     zero = F.lit(0).cast("decimal(28,2)")
-    out = both.select(
-        RUN_DATE,
-        previous_run_date(dates).alias("previous_run_date"),
-        "order_date",
-        F.coalesce("previous_completed", F.lit(0).cast("bigint")).alias("previous_completed"),
-        F.coalesce("completed", F.lit(0).cast("bigint")).alias("completed"),
-        F.coalesce("previous_revenue", zero).alias("previous_revenue"),
-        F.coalesce("revenue", zero).alias("revenue"),
-    ).withColumn("revenue_change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(29,2)"))
-    return out.filter((F.col("completed") != F.col("previous_completed")) | (F.col("revenue") != F.col("previous_revenue")))
-
-
-def _ids_by_date(df: DataFrame, id_col: str) -> DataFrame:
-    return df.filter(F.col(id_col).isNotNull()).select(RUN_DATE, id_col).distinct()
+    compared = placed.groupBy(RUN_DATE, "order_date").agg(
+        F.coalesce(F.sum(F.when(~F.col("current"), F.col("completed"))), F.lit(0)).cast("bigint")
+        .alias("previous_completed"),
+        F.coalesce(F.sum(F.when(F.col("current"), F.col("completed"))), F.lit(0)).cast("bigint").alias("completed"),
+        F.coalesce(F.sum(F.when(~F.col("current"), F.col("revenue"))), zero).cast("decimal(28,2)")
+        .alias("previous_revenue"),
+        F.coalesce(F.sum(F.when(F.col("current"), F.col("revenue"))), zero).cast("decimal(28,2)").alias("revenue"))
+    return (compared.filter((F.col("completed") != F.col("previous_completed"))
+                            | (F.col("revenue") != F.col("previous_revenue")))
+            .select(RUN_DATE, previous_run_date(dates).alias("previous_run_date"), "order_date", "previous_completed",
+                    "completed", "previous_revenue", "revenue",
+                    (F.col("revenue") - F.col("previous_revenue")).cast("decimal(29,2)").alias("revenue_change")))
 
 
 def deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders held by a snapshot and missing from the next one; one row per disappearance."""
+    """Orders held by a snapshot and missing from the next one; one row per disappearance.
+
+    One shuffle on order_id; the distinct (run date, order) rows and the
+    ``lead`` window over each order's run dates then run on that partitioning.
+    """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    ids = _ids_by_date(raw.history("orders"), "order_id")
-    held = (ids.withColumn("gone_run_date", next_run_date(dates)).filter(F.col("gone_run_date").isNotNull())
-               .withColumnRenamed(RUN_DATE, "last_run_date"))
-    still = ids.withColumnRenamed(RUN_DATE, "gone_run_date")
-    return held.join(still, ["gone_run_date", "order_id"], "left_anti").select("order_id", "last_run_date",
-                                                                                 "gone_run_date")
+    ids = (raw.history("orders").filter(F.col("order_id").isNotNull()).select(RUN_DATE, "order_id")
+           .repartition("order_id").distinct())
+    following = F.lead(RUN_DATE).over(Window.partitionBy("order_id").orderBy(RUN_DATE))
+    gone = next_run_date(dates)
+    return (ids.withColumn("following", following)
+            .filter(gone.isNotNull() & ~gone.eqNullSafe(F.col("following")))
+            .select("order_id", F.col(RUN_DATE).alias("last_run_date"), gone.alias("gone_run_date")))
 
 
 def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,46 +144,72 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders per (old status, new status) between neighbouring snapshots, unchanged pairs left out."""
+    """Orders per (old status, new status) between neighbouring snapshots, unchanged pairs left out.
+
+    One shuffle on order_id: the latest row per (run date, order) and the
+    status of the same order in the previous snapshot (``lag``) are both
+    windows on that partitioning.
+    """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    orders = raw.history("orders").filter(F.col("order_id").isNotNull())
-    latest = deduplicate(orders, [RUN_DATE, "order_id"],
-                         [F.col("updated_at").desc_nulls_last(), F.col("order_status").asc_nulls_last()])
-    status = latest.select(RUN_DATE, "order_id", F.upper(strip_outer_spaces("order_status")).alias("status"))
-    before = (status.withColumn(RUN_DATE, next_run_date(dates)).filter(F.col(RUN_DATE).isNotNull())
-                    .withColumnRenamed("status", "from_status"))
-    pairs = before.join(status.withColumnRenamed("status", "to_status"), [RUN_DATE, "order_id"], "inner")
-    changed = pairs.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
-    return (changed.groupBy(previous_run_date(dates).alias("previous_run_date"), RUN_DATE, "from_status", "to_status")
+    orders = raw.history("orders").filter(F.col("order_id").isNotNull()).repartition("order_id")
+    latest = Window.partitionBy(RUN_DATE, "order_id").orderBy(F.col("updated_at").desc_nulls_last(),
+                                                             F.col("order_status").asc_nulls_last())
+    status = (orders.withColumn("n", F.row_number().over(latest)).filter(F.col("n") == 1)
+              .select(RUN_DATE, "order_id", F.upper(strip_outer_spaces("order_status")).alias("to_status")))
+    by_order = Window.partitionBy("order_id").orderBy(RUN_DATE)
+    paired = status.select("*", F.lag(RUN_DATE).over(by_order).alias("seen_before"),
+                           F.lag("to_status").over(by_order).alias("from_status"))
+    changed = paired.filter(F.col("seen_before").eqNullSafe(previous_run_date(dates))
+                            & F.col("seen_before").isNotNull()
+                            & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return (changed.groupBy(F.col("seen_before").alias("previous_run_date"), RUN_DATE, "from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def _flag(name: str):
+    return F.col(name).cast("int")
+
+
 def user_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users added, removed, changed and unchanged between neighbouring users snapshots."""
+    """Users added, removed, changed and unchanged between neighbouring users snapshots.
+
+    One shuffle on user_id: each user's content per run date (its distinct
+    rows, sorted) and its neighbours in the previous and next snapshots
+    (``lag``/``lead``) are computed on that partitioning.
+    """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("users")
-    users = raw.history("users").filter(F.col("user_id").isNotNull())
+    users = raw.history("users").filter(F.col("user_id").isNotNull()).repartition("user_id")
     content = (users.select(RUN_DATE, "user_id", "full_name", "email", "signup_date").distinct()
                .groupBy(RUN_DATE, "user_id")
                .agg(F.array_sort(F.collect_list(F.struct("full_name", "email", "signup_date"))).alias("content")))
-    before = (content.withColumn(RUN_DATE, next_run_date(dates)).filter(F.col(RUN_DATE).isNotNull())
-                     .withColumnRenamed("content", "before"))
-    after = content.filter(previous_run_date(dates).isNotNull()).withColumnRenamed("content", "after")
-    both = before.join(after, [RUN_DATE, "user_id"], "full")
-    counts = both.groupBy(RUN_DATE).agg(
-        F.count_if(F.col("before").isNull()).alias("added"),
-        F.count_if(F.col("after").isNull()).alias("removed"),
-        F.count_if(F.col("before").isNotNull() & F.col("after").isNotNull()
-                   & ~F.col("before").eqNullSafe(F.col("after"))).alias("changed"),
-        F.count_if(F.col("before").isNotNull() & F.col("after").isNotNull()
-                   & F.col("before").eqNullSafe(F.col("after"))).alias("unchanged"))
+    by_user = Window.partitionBy("user_id").orderBy(RUN_DATE)
+    prev_date, next_date = previous_run_date(dates), next_run_date(dates)
+    marked = content.select(
+        RUN_DATE, next_date.alias("next_date"), prev_date.alias("prev_date"),
+        F.lag(RUN_DATE).over(by_user).eqNullSafe(prev_date).alias("was_there"),
+        F.lead(RUN_DATE).over(by_user).eqNullSafe(next_date).alias("stays"),
+        F.lag("content").over(by_user).eqNullSafe(F.col("content")).alias("same"))
+    # Each row adds to its own date's pair (added, changed, unchanged) and, when the user is gone from the
+    # next snapshot, to the next date's pair (removed); one aggregation counts both.
+    events = F.array(
+        F.when(F.col("prev_date").isNotNull(), F.struct(
+            F.col(RUN_DATE).alias("key"), (1 - _flag("was_there")).alias("added"), F.lit(0).alias("removed"),
+            (_flag("was_there") * (1 - _flag("same"))).alias("changed"),
+            (_flag("was_there") * _flag("same")).alias("unchanged"))),
+        F.when(F.col("next_date").isNotNull() & ~F.col("stays"), F.struct(
+            F.col("next_date").alias("key"), F.lit(0).alias("added"), F.lit(1).alias("removed"),
+            F.lit(0).alias("changed"), F.lit(0).alias("unchanged"))))
+    counts = (marked.select(F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+              .groupBy(F.col("e.key").alias(RUN_DATE))
+              .agg(*[F.sum(f"e.{c}").cast("bigint").alias(c) for c in ("added", "removed", "changed", "unchanged")]))
     pairs = spark.createDataFrame(list(zip(dates, dates[1:])), T.StructType([
         T.StructField("previous_run_date", T.DateType()), T.StructField(RUN_DATE, T.DateType())]))
     zero = F.lit(0).cast("bigint")
-    return pairs.join(counts, RUN_DATE, "left").select(
-        "previous_run_date", RUN_DATE, *[F.coalesce(c, zero).alias(c) for c in ("added", "removed", "changed",
-                                                                                 "unchanged")])
+    return (pairs.join(counts, RUN_DATE, "left")
+            .select("previous_run_date", RUN_DATE,
+                    *[F.coalesce(c, zero).alias(c) for c in ("added", "removed", "changed", "unchanged")]))
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str, start="2026-08-04", end="2026-08-10") -> DataFrame:
