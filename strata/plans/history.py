@@ -52,24 +52,36 @@ def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim.groupBy(RUN_DATE, "customer_segment").agg(F.count(F.lit(1)).alias("users"))
 
 
-def _segments_of(raw, run_date) -> DataFrame:
-    """(user_id, segment) for each distinct non-NULL user id of one run date."""
-    users = raw.read("users", run_date).filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    orders = stg_orders_model(raw.read("orders", run_date)).filter(F.col("user_id").isNotNull())
-    spend = orders.groupBy("user_id").agg(completed_spend().alias("spend"))
-    return users.join(spend, "user_id", "left").select("user_id", customer_segment("spend").alias("segment"))
+SEGMENT_CODES = ("Inactive", "Active", "VIP")
 
 
 def segment_migration(spark: SparkSession, tables_dir: str, previous_run_date="2026-08-10",
                       run_date="2026-08-11") -> DataFrame:
-    """Users per (segment before, segment after) between two run dates; 'Absent' where a user is missing."""
+    """Users per (segment before, segment after) between two run dates; 'Absent' where a user is missing.
+
+    Both dates are read in one pass per table; segments are carried as small
+    integer codes so every aggregation is a hash aggregate, and each user's
+    pair of segments is formed by one aggregation per user instead of a join.
+    """
     raw = raw_zone(spark, tables_dir)
-    before = _segments_of(raw, previous_run_date).withColumnRenamed("segment", "from_segment")
-    after = _segments_of(raw, run_date).withColumnRenamed("segment", "to_segment")
-    moved = before.join(after, "user_id", "full")
-    return (moved.groupBy(F.coalesce("from_segment", F.lit("Absent")).alias("from_segment"),
-                          F.coalesce("to_segment", F.lit("Absent")).alias("to_segment"))
-            .agg(F.count_distinct("user_id").alias("users")))
+    before, after = as_date(previous_run_date), as_date(run_date)
+    both = [before, after]
+    users = (raw.history("users", before, after).filter(F.col(RUN_DATE).isin(both) & F.col("user_id").isNotNull())
+             .select(RUN_DATE, "user_id").distinct())
+    orders = stg_orders_model(raw.history("orders", before, after), (RUN_DATE,)).filter(
+        F.col(RUN_DATE).isin(both) & F.col("user_id").isNotNull())
+    spend = orders.groupBy(RUN_DATE, "user_id").agg(completed_spend().alias("spend"))
+    segment = customer_segment("spend")
+    code = F.when(segment == "VIP", 2).when(segment == "Active", 1).otherwise(0)
+    coded = users.join(spend, [RUN_DATE, "user_id"], "left").select(RUN_DATE, "user_id", code.alias("code"))
+    pairs = coded.groupBy("user_id").agg(
+        F.max(F.when(F.col(RUN_DATE) == F.lit(before), F.col("code"))).alias("from_code"),
+        F.max(F.when(F.col(RUN_DATE) == F.lit(after), F.col("code"))).alias("to_code"))
+    names = F.create_map(*[x for i, n in enumerate(SEGMENT_CODES) for x in (F.lit(i), F.lit(n))])
+    counted = pairs.groupBy("from_code", "to_code").agg(F.count(F.lit(1)).alias("users"))
+    return counted.select(F.coalesce(F.try_element_at(names, F.col("from_code")), F.lit("Absent")).alias("from_segment"),
+                          F.coalesce(F.try_element_at(names, F.col("to_code")), F.lit("Absent")).alias("to_segment"),
+                          "users")
 
 
 def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
