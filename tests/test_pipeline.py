@@ -71,3 +71,11 @@ def test_segments_cover_every_user_row(spark, sf_small):
     totals = {r[0]: r[1] for r in counts.groupBy("run_date").agg(F.sum("users")).collect()}
     per_date = {r[0]: r[1] for r in pipeline.raw_zone(spark, sf_small).history("users").groupBy("run_date").count().collect()}
     assert totals == per_date
+
+
+def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
+    from strata.__main__ import main
+    out = str(tmp_path / "vip")
+    main(["vip_customers", "--tables", sf_small, "--param", "run_date=2026-08-10", "--out", out])
+    assert spark.read.parquet(out).count() == \
+        __import__("strata.plans.analytics", fromlist=["x"]).vip_customers(spark, sf_small, "2026-08-10").count()
