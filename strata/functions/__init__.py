@@ -9,6 +9,7 @@ from strata.functions.cleaning import (
     clean_email,
     clean_status,
     email_key,
+    hour_start,
     strip_outer_spaces,
 )
 from strata.functions.conversion import (
@@ -17,6 +18,7 @@ from strata.functions.conversion import (
     parse_amount,
     parse_timestamp,
     timestamp_converts,
+    timestamp_ntz_literal,
 )
 from strata.functions.segments import ACTIVE_ABOVE, VIP_FROM, customer_segment
 
@@ -33,9 +35,11 @@ __all__ = [
     "clean_status",
     "customer_segment",
     "email_key",
+    "hour_start",
     "normalize_op",
     "parse_amount",
     "parse_timestamp",
     "strip_outer_spaces",
     "timestamp_converts",
+    "timestamp_ntz_literal",
 ]

@@ -57,3 +57,13 @@ def strip_outer_spaces(text: Column | str, chars: str = "  ") -> Column:
 def email_key(email: Column | str) -> Column:
     """Email with outer ASCII spaces removed, then lower-cased: the identity of an address."""
     return lower_by_char(F.trim(_col(email)))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the hour of a timestamp without time zone, computed from its own fields.
+
+    Unlike ``date_trunc`` (which returns a zoned timestamp), the result does not
+    depend on the session time zone, including around daylight-saving changes.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -48,3 +48,13 @@ def timestamp_converts(text: Column | str) -> Column:
 def normalize_op(op: Column | str) -> Column:
     """Change operation, trimmed and lower-cased ('UPDATE ' -> 'update')."""
     return F.lower(F.trim(_col(op)))
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal from a ``datetime`` or ISO text, independent of any time zone.
+
+    ``F.lit(datetime)`` builds a zoned timestamp, which shifts against
+    zone-free columns whenever the session zone is not UTC.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

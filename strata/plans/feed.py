@@ -17,6 +17,7 @@ from strata.functions import (
     normalize_op,
     parse_amount,
     parse_timestamp,
+    timestamp_ntz_literal,
 )
 from strata.operators.changes import apply_changes, latest_change, upsert
 from strata.plans.marts import completed_spend
@@ -151,10 +152,11 @@ def incremental_extract_feed(spark: SparkSession, tables_dir: str, base_run_date
 
     Deletes are not applied; the result is published as a new orders snapshot.
     """
-    lo, hi = dt.datetime.fromisoformat(str(low)), dt.datetime.fromisoformat(str(high))
+    hi = dt.datetime.fromisoformat(str(high))
     changes = (conform(_feed(spark, tables_dir))
                .filter(F.col("op").isin("insert", "update") & F.col("order_id").isNotNull()
-                       & (F.col("updated_at") > F.lit(lo)) & (F.col("updated_at") <= F.lit(hi))))
+                       & (F.col("updated_at") > timestamp_ntz_literal(low))
+                       & (F.col("updated_at") <= timestamp_ntz_literal(high))))
     result = upsert(_feed_base(spark, tables_dir, base_run_date), winning_changes(changes), "order_id",
                     CURRENT_ORDER_COLUMNS)
     lake = open_lake(spark, lake_root, "feed")
@@ -169,7 +171,7 @@ def extract_incremental(previous: DataFrame, source: DataFrame, cursor: str, low
     The cursor filter is a plain comparison, so it reaches the scan (Parquet
     row-group pruning, or the WHERE clause of a JDBC query).
     """
-    delta = source.filter((F.col(cursor) > F.lit(low)) & (F.col(cursor) <= F.lit(high)))
+    delta = source.filter((F.col(cursor) > timestamp_ntz_literal(low)) & (F.col(cursor) <= timestamp_ntz_literal(high)))
     return upsert(previous, delta, key, columns)
 
 
@@ -178,10 +180,9 @@ def incremental_extract(spark: SparkSession, tables_dir: str, previous_run_date=
                         lake_root: str | None = None) -> DataFrame:
     """Next orders snapshot from the previous one plus rows changed inside the cursor window; published."""
     tables = SourceTables(spark, tables_dir)
-    lo, hi = dt.datetime.fromisoformat(str(low)), dt.datetime.fromisoformat(str(high))
     previous = tables.snapshot("order_snapshots", previous_run_date)
     source = tables.snapshot("order_snapshots", run_date)
-    result = extract_incremental(previous, source, "updated_at", lo, hi, "order_id", SNAPSHOT_ORDER_COLUMNS)
+    result = extract_incremental(previous, source, "updated_at", low, high, "order_id", SNAPSHOT_ORDER_COLUMNS)
     lake = open_lake(spark, lake_root, "extract")
     pub = lake.publish(result, "bronze", "orders", as_date(run_date))
     return spark.read.parquet(pub.path)

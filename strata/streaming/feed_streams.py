@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import normalize_op, parse_timestamp
+from strata.functions import hour_start, normalize_op, parse_timestamp
 from strata.operators.changes import apply_changes
 from strata.plans.feed import (
     CHANGE_COLUMNS,
@@ -162,8 +162,8 @@ def hourly_changes(stream: DataFrame) -> DataFrame:
     updated = parse_timestamp("updated_at")
     distinct = (stream.filter(updated.isNotNull())
                 .dropDuplicates(list(CHANGE_COLUMNS)))
-    return (distinct.groupBy(F.date_trunc("hour", parse_timestamp("updated_at")).cast("timestamp_ntz")
-                             .alias("window_start"), normalize_op("op").alias("op"))
+    return (distinct.groupBy(hour_start(parse_timestamp("updated_at")).alias("window_start"),
+                             normalize_op("op").alias("op"))
             .agg(F.count(F.lit(1)).alias("changes")))
 
 
@@ -183,7 +183,7 @@ def feed_changes_hourly(spark: SparkSession, tables_dir: str, root: str | None =
 def arrival_lag(stream: DataFrame) -> DataFrame:
     """Per hour of arrival: rows, largest delay in seconds and rows delayed over an hour."""
     lag = F.timestamp_diff("MICROSECOND", parse_timestamp("updated_at"), F.col("received_at")) / F.lit(1e6)
-    return (stream.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"))
+    return (stream.groupBy(hour_start("received_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("rows"), F.max(lag).alias("max_lag_seconds"),
                  F.count_if(lag > LATE_AFTER_SECONDS).alias("late_rows")))
 

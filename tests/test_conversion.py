@@ -46,3 +46,16 @@ def test_strip_outer_spaces_includes_no_break_space(spark):
     row = spark.createDataFrame([("  completed  ",)], "t string").select(
         strip_outer_spaces("t").alias("v")).first()
     assert row.v == "completed"
+
+
+def test_hour_start_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from strata.functions import hour_start
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS t").select(hour_start("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.h == dt.datetime(2026, 3, 8, 2, 0)

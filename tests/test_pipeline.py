@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import history, pipeline
+from strata.plans import analytics, history, pipeline
 from strata.plans.marts import dim_users_model
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.sources.lake import Lake
@@ -77,5 +77,18 @@ def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
     from strata.__main__ import main
     out = str(tmp_path / "vip")
     main(["vip_customers", "--tables", sf_small, "--param", "run_date=2026-08-10", "--out", out])
-    assert spark.read.parquet(out).count() == \
-        __import__("strata.plans.analytics", fromlist=["x"]).vip_customers(spark, sf_small, "2026-08-10").count()
+    assert spark.read.parquet(out).count() == analytics.vip_customers(spark, sf_small, "2026-08-10").count()
+
+
+@pytest.mark.parametrize("job", ["incremental_extract", "incremental_extract_feed", "feed_arrival_lag",
+                                 "feed_changes_hourly", "late_arriving_orders", "fct_daily_sales"])
+def test_results_do_not_depend_on_the_session_zone(spark, sf_small, job):
+    from strata.__main__ import JOBS
+    utc = sorted(map(repr, JOBS[job](spark, sf_small).collect()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = sorted(map(repr, JOBS[job](spark, sf_small).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc
