@@ -40,7 +40,7 @@ def dim_users_history(spark: SparkSession, tables_dir: str, lake_root: str | Non
     raw = raw_zone(spark, tables_dir)
     dates = _common_dates(raw)
     lake = open_lake(spark, lake_root, "history")
-    lake.publish_by_date(dimension_history(raw, dates), "gold", "dim_users", dates)
+    lake.publish_by_date(dimension_history(raw, dates), "gold", "dim_users", dates, count_rows=False)
     stored = lake.history("gold", "dim_users", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(dates))
     return stored.select(*DIM_HISTORY_COLUMNS)
 

@@ -209,25 +209,29 @@ def backfill_range(raw, lake: Lake, start, end) -> list[dt.date]:
     return dates
 
 
-def build_dates(raw, lake: Lake, dates) -> dict[str, list[Published]]:
+def build_dates(raw, lake: Lake, dates, count_rows: bool = False) -> dict[str, list[Published]]:
     """Rebuild silver and gold of the given run dates from stored raw snapshots.
 
     All dates are computed together (the run date joins every group and join
     key), written in one distributed job per table and published per date,
-    empty results included.
+    empty results included. With ``count_rows`` the gold row counts per date
+    are reported.
     """
     dates = sorted({as_date(d) for d in dates})
     keys = (RUN_DATE,)
     users = raw.history("users", dates[0], dates[-1]).filter(_in_dates(dates))
     orders = raw.history("orders", dates[0], dates[-1]).filter(_in_dates(dates))
-    lake.publish_by_date(stg_users_model(users, keys), "silver", "stg_users", dates)
-    lake.publish_by_date(stg_orders_model(orders, keys), "silver", "stg_orders", dates)
+    # Silver is a projection of the scan: written by the scan tasks, without a shuffle.
+    lake.publish_by_date(stg_users_model(users, keys), "silver", "stg_users", dates, spread=False, count_rows=False)
+    lake.publish_by_date(stg_orders_model(orders, keys), "silver", "stg_orders", dates, spread=False,
+                         count_rows=False)
     s_users = lake.history("silver", "stg_users", dates[0], dates[-1]).filter(_in_dates(dates))
     s_orders = lake.history("silver", "stg_orders", dates[0], dates[-1]).filter(_in_dates(dates))
     return {
-        "dim_users": lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates),
+        "dim_users": lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates,
+                                          count_rows=count_rows),
         "fct_daily_sales": lake.publish_by_date(fct_daily_sales_model(s_orders, keys), "gold", "fct_daily_sales",
-                                                dates),
+                                                dates, count_rows=count_rows),
     }
 
 

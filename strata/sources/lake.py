@@ -41,7 +41,7 @@ class Published:
     table: str
     run_date: dt.date
     path: str
-    rows: int
+    rows: int | None
 
 
 def _stamp() -> str:
@@ -89,7 +89,8 @@ class Lake:
         return Published(layer, table, d, target, rows)
 
     def publish_by_date(self, df: DataFrame, layer: str, table: str, run_dates, date_col: str = RUN_DATE,
-                        schema: T.StructType | None = None, tasks_per_date: int = 16) -> list[Published]:
+                        schema: T.StructType | None = None, tasks_per_date: int | None = None,
+                        spread: bool = True, count_rows: bool = True) -> list[Published]:
         """Publish many run dates from one distributed write, each date separately.
 
         ``df`` holds all dates in ``date_col``. One job writes it partitioned by
@@ -100,17 +101,27 @@ class Lake:
         Rows are spread over ``tasks_per_date`` writers per date by a
         deterministic hash of the row, so one large date is written in
         parallel (and a retried task rewrites exactly the same rows), while
-        each date still gets a bounded number of files.
+        each date still gets a bounded number of files. By default the
+        session's shuffle partitions are shared out among the dates. With
+        ``spread=False`` the rows are written by the tasks that hold them, with
+        no shuffle: right for projections of a scan whose tasks each hold
+        few run dates. ``count_rows`` adds a per-date row count read from the
+        written files (``rows`` is None without it).
         """
         dates = sorted({as_date(d) for d in run_dates})
         out_schema = schema or T.StructType([f for f in df.schema.fields if f.name != date_col])
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date))
-        (df.filter(F.col(date_col).isin(dates))
-           .repartition(date_col, spread)
-           .write.mode("errorifexists").option("compression", "snappy")
-           .partitionBy(date_col).parquet(staging))
-        counts = {r[0]: r[1] for r in self.spark.read.parquet(staging).groupBy(date_col).count().collect()}
+        if tasks_per_date is None:
+            budget = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks_per_date = max(1, budget // max(1, len(dates)))
+        rows = df.filter(F.col(date_col).isin(dates))
+        if spread:
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date))
+            rows = rows.repartition(date_col, salt)
+        (rows.write.mode("errorifexists").option("compression", "snappy")
+             .partitionBy(date_col).parquet(staging))
+        counts = ({r[0]: r[1] for r in self.spark.read.parquet(staging).groupBy(date_col).count().collect()}
+                  if count_rows else {})
         fs = self._fs(staging)
         published = []
         for d in dates:
@@ -124,7 +135,7 @@ class Lake:
             else:
                 empty = self.spark.createDataFrame([], out_schema)
                 empty.write.mode("errorifexists").option("compression", "snappy").parquet(target)
-            published.append(Published(layer, table, d, target, int(counts.get(d, 0))))
+            published.append(Published(layer, table, d, target, int(counts.get(d, 0)) if count_rows else None))
         fs.delete(self._path(staging), True)  # made by this call and now emptied of data
         return published
 
