@@ -152,16 +152,25 @@ def stream_feed_upsert(spark: SparkSession, tables_dir: str, base_run_date=FEED_
 
 
 # -- hourly change counts ---------------------------------------------------------
-def hourly_changes(stream: DataFrame) -> DataFrame:
+def hourly_changes(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Distinct changes (re-deliveries collapsed) per hour of change time and operation.
 
-    Re-deliveries can arrive days late, so the de-duplication keeps its keys
-    without a watermark (state grows with the number of distinct changes; use
-    the RocksDB state store on clusters).
+    Re-deliveries can arrive days late, so by default the de-duplication keeps
+    its keys without a watermark: exact, with state that grows with the number
+    of distinct changes (use the RocksDB state store on clusters). With
+    ``dedup_horizon`` (e.g. ``"14 days"``) state is bounded by a watermark on
+    arrival time instead, and a copy arriving later than the horizon after
+    the first one is counted again.
     """
     updated = parse_timestamp("updated_at")
-    distinct = (stream.filter(updated.isNotNull())
-                .dropDuplicates(list(CHANGE_COLUMNS)))
+    valid = stream.filter(updated.isNotNull())
+    if dedup_horizon:
+        # Watermarks need a zoned timestamp; the arrival time only bounds state here.
+        distinct = (valid.withColumn("arrival", F.col("received_at").cast("timestamp"))
+                    .withWatermark("arrival", dedup_horizon)
+                    .dropDuplicatesWithinWatermark(list(CHANGE_COLUMNS)))
+    else:
+        distinct = valid.dropDuplicates(list(CHANGE_COLUMNS))
     return (distinct.groupBy(hour_start(parse_timestamp("updated_at")).alias("window_start"),
                              normalize_op("op").alias("op"))
             .agg(F.count(F.lit(1)).alias("changes")))

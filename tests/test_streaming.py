@@ -158,3 +158,11 @@ def test_landing_status_over_restarts(spark, tmp_path):
            for r in read_latest(spark, root, "status", STATUS_SCHEMA).collect()}
     assert got == {(D1, "users"): (2, 0, True), (D1, "orders"): (2, 1, True),
                    (D2, "orders"): (1, 0, True), (D2, "users"): (1, 0, True)}
+
+
+def test_hourly_changes_with_a_bounded_dedup_horizon(spark, tmp_path):
+    source, root = str(tmp_path / "feed"), str(tmp_path / "hourly")
+    _write(spark, FEED_1 + FEED_2, FEED_SCHEMA, source, "part1")
+    run_complete(hourly_changes(read_feed_stream(spark, source), dedup_horizon="14 days"), root, "hourly")
+    got = read_latest(spark, root, "hourly", "window_start timestamp_ntz, op string, changes bigint")
+    assert {(r.window_start, r.op): r.changes for r in got.collect()}[(T(2026, 8, 12, 6), "update")] == 1
