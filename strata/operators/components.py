@@ -1,9 +1,11 @@
 """Connected components of a bipartite graph (items linked through shared keys).
 
-Distributed min-label propagation: every item starts with its own id as label;
-each round, every key takes the smallest label of its items and every item the
-smallest label of its keys. Rounds repeat until no label changes (at most the
-graph's diameter). Each round is two aggregations with partial (map-side)
+Distributed min-label propagation with shortcuts: every item starts with its
+own id as label; each round, every key takes the smallest label of its items,
+every item the smallest label of its keys, and then every item jumps to the
+label of its label (labels are item ids). Rounds repeat until no label
+changes; the jumps let long chains converge in about logarithmically many
+rounds instead of one round per link. Each round is two aggregations with partial (map-side)
 minimums, so a key shared by a third of all items is reduced per task before
 it is shuffled. Labels are checkpointed to the shared checkpoint folder every
 round, so lineage stays one round long and a lost executor costs at most one
@@ -29,10 +31,13 @@ def connected_components(edges: DataFrame, item: str, key: str, max_rounds: int
     for _ in range(max_rounds):
         key_min = links.join(labels, item).groupBy(key).agg(F.min("label").alias("key_label"))
         proposed = links.join(key_min, key).groupBy(item).agg(F.min("key_label").alias("proposed"))
-        updated = (labels.join(proposed, item, "left")
-                   .select(item, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
+        propagated = (labels.join(proposed, item, "left")
+                      .select(item, F.col("label").alias("old"),
+                              F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        parents = propagated.select(F.col(item).alias("parent"), F.col("label").alias("parent_label"))
+        jumped = (propagated.join(parents, propagated["label"] == parents["parent"], "left")
+                  .select(item, "old", F.least("label", F.coalesce("parent_label", "label")).alias("label")))
+        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select(item, "label")
         if not changed:

@@ -136,3 +136,18 @@ def test_conform_casts_and_fails_on_bad_values(spark):
     with pytest.raises(Exception):
         conform(bad, schema).collect()
     assert conform_or_null(bad, schema).collect()[0].amount is None
+
+
+def test_connected_components_on_a_long_chain(spark):
+    edges = [(i, f"link{i}") for i in range(300)] + [(i + 1, f"link{i}") for i in range(300)]
+    got = connected_components(spark.createDataFrame(edges, "item bigint, key string"), "item", "key", max_rounds=30)
+    assert {r.component for r in got.collect()} == {0}
+
+
+def test_feed_dedup_is_idempotent_and_keeps_smallest_delivery(spark, sf_small):
+    from strata.plans.feed import dedup_feed
+    feed = SourceTables(spark, sf_small).table("order_feed")
+    once = dedup_feed(feed)
+    assert sorted(map(repr, dedup_feed(once).collect())) == sorted(map(repr, once.collect()))
+    assert once.count() <= feed.count()
+    assert once.join(feed, "feed_id", "left_anti").count() == 0
