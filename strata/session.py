@@ -26,6 +26,25 @@ SESSION_SETTINGS = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a given input size and cluster.
+
+    Scan splits of ``partition_bytes``; enough initial shuffle partitions that
+    each holds about one split's worth of data (at least two per core), left
+    to adaptive execution to coalesce toward 128 MB; skewed partitions over
+    four times the median and 512 MB are split.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "strata", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above; the web UI stays off."""

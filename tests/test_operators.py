@@ -151,3 +151,11 @@ def test_feed_dedup_is_idempotent_and_keeps_smallest_delivery(spark, sf_small):
     assert sorted(map(repr, dedup_feed(once).collect())) == sorted(map(repr, once.collect()))
     assert once.count() <= feed.count()
     assert once.join(feed, "feed_id", "left_anti").count() == 0
+
+
+def test_scale_settings_grow_with_the_input():
+    from strata.session import scale_settings
+    small = scale_settings(1 << 30, 8)
+    big = scale_settings(100 * (1 << 40), 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
