@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,32 @@ def summary(spark: SparkSession, published: list[Published], with_layer: bool =
     return spark.createDataFrame([(p.table, p.run_date, p.rows) for p in published], BUILD_SCHEMA)
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]]) -> tuple[dict[str, object], dict[str, BaseException]]:
+    """Run independent Spark jobs from parallel driver threads; returns (results, errors) by name.
+
+    The jobs share the cluster, so one job's long tail does not leave it idle;
+    a failing job does not stop the others.
+    """
+    results, errors = {}, {}
+    if not tasks:
+        return results, errors
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as error:  # reported per job to the caller
+                errors[name] = error
+    return results, errors
+
+
+def _all_or_raise(tasks: Mapping[str, Callable[[], object]]) -> list:
+    results, errors = run_concurrently(tasks)
+    if errors:
+        raise next(iter(errors.values()))
+    return [results[name] for name in tasks]
+
+
 # -- bronze ----------------------------------------------------------------
 def land_tables(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_date,
                 ) -> tuple[list[Published], dict[str, BaseException]]:
@@ -63,15 +90,13 @@ def land_tables(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_
     reading the landed snapshot back.
     """
     d = as_date(run_date)
-    landed, failed = [], {}
-    for table, read in sources.items():
-        try:
-            pub = lake.publish(read(), "bronze", table, d)
-            rows = lake.spark.read.parquet(pub.path).count()
-            landed.append(Published(pub.layer, pub.table, d, pub.path, rows))
-        except Exception as error:  # one table's failure must not stop the others
-            failed[table] = error
-    return landed, failed
+
+    def land(table: str, read: Callable[[], DataFrame]) -> Published:
+        pub = lake.publish(read(), "bronze", table, d)
+        return Published(pub.layer, pub.table, d, pub.path, lake.spark.read.parquet(pub.path).count())
+
+    results, failed = run_concurrently({t: (lambda t=t, r=r: land(t, r)) for t, r in sources.items()})
+    return [results[t] for t in sources if t in results], failed
 
 
 # -- silver ----------------------------------------------------------------
@@ -81,24 +106,25 @@ def build_silver_tables(raw, lake: Lake, run_date) -> list[Published]:
     missing = [t for t in SOURCE_TABLES if not raw.exists(t, d)]
     if missing:
         raise SnapshotMissing(f"raw snapshot of {', '.join(missing)} missing for run date {d.isoformat()}")
-    return [
-        lake.publish(stg_users_model(raw.read("users", d)), "silver", "stg_users", d),
-        lake.publish(stg_orders_model(raw.read("orders", d)), "silver", "stg_orders", d),
-    ]
+    users, orders = raw.read("users", d), raw.read("orders", d)
+    return _all_or_raise({
+        "stg_users": lambda: lake.publish(stg_users_model(users), "silver", "stg_users", d),
+        "stg_orders": lambda: lake.publish(stg_orders_model(orders), "silver", "stg_orders", d),
+    })
 
 
 # -- gold ------------------------------------------------------------------
 def build_gold_tables(lake: Lake, run_date, tables=("dim_users", "fct_daily_sales")) -> list[Published]:
     """Build the gold tables of ``run_date`` from that date's silver tables only."""
     d = as_date(run_date)
-    out = []
     orders = lake.read("silver", "stg_orders", d)
+    jobs = {}
     if "dim_users" in tables:
         users = lake.read("silver", "stg_users", d)
-        out.append(lake.publish(dim_users_model(users, orders), "gold", "dim_users", d))
+        jobs["dim_users"] = lambda: lake.publish(dim_users_model(users, orders), "gold", "dim_users", d)
     if "fct_daily_sales" in tables:
-        out.append(lake.publish(fct_daily_sales_model(orders), "gold", "fct_daily_sales", d))
-    return out
+        jobs["fct_daily_sales"] = lambda: lake.publish(fct_daily_sales_model(orders), "gold", "fct_daily_sales", d)
+    return _all_or_raise(jobs)
 
 
 def medallion(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_date) -> list[Published]:
