@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from strata.plans.landings import landed_tables
 from strata.plans.marts import FCT_DAILY_SALES_COLUMNS, dim_users_model, fct_daily_sales_model
+from strata.plans.rules import gate_silver
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.session import work_folder
 from strata.sources.lake import Lake, LakeLayer, Published
@@ -127,13 +128,14 @@ def build_gold_tables(lake: Lake, run_date, tables=("dim_users", "fct_daily_sale
     return _all_or_raise(jobs)
 
 
-def medallion(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_date) -> list[Published]:
-    """One run date end to end: land both tables, then silver, then gold."""
+def medallion(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_date, blocking=()) -> list[Published]:
+    """One run date end to end: land both tables, then silver, the quality gate, then gold."""
     d = as_date(run_date)
     landed, failed = land_tables(lake, sources, d)
     if failed:
         raise RuntimeError(f"landing failed for {sorted(failed)}; silver not started") from next(iter(failed.values()))
     silver = build_silver_tables(LakeLayer(lake, "bronze"), lake, d)
+    gate_silver(lake, d, blocking)
     gold = build_gold_tables(lake, d)
     return [*landed, *silver, *gold]
 
@@ -191,18 +193,24 @@ def build_silver(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE
     return summary(spark, build_silver_tables(RawSnapshots(tables), lake, d))
 
 
-def build_gold(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
-    """Rebuild both gold tables of one run date from its silver tables (built first from raw)."""
+def build_gold(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None,
+               blocking=()) -> DataFrame:
+    """Rebuild both gold tables of one run date from its silver tables (built first from raw).
+
+    The quality gate runs on silver first; its results are written beside the
+    run date, and failures of ``blocking`` rules stop the build.
+    """
     lake = open_lake(spark, lake_root, "lake")
     build_silver_tables(raw_zone(spark, tables_dir), lake, run_date)
+    gate_silver(lake, run_date, blocking)
     return summary(spark, build_gold_tables(lake, run_date))
 
 
 def medallion_run(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], run_date=DEFAULT_RUN_DATE,
-                  lake_root: str | None = None) -> DataFrame:
+                  lake_root: str | None = None, blocking=()) -> DataFrame:
     """Source tables -> bronze -> silver -> gold for one run date; one row per table written."""
     lake = open_lake(spark, lake_root, "lake")
-    return summary(spark, medallion(lake, sources, run_date), with_layer=True)
+    return summary(spark, medallion(lake, sources, run_date, blocking), with_layer=True)
 
 
 def ingest_tables(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], run_date=DEFAULT_RUN_DATE,

@@ -5,46 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import RECOGNIZED_STATUSES
 from strata.operators import quality as q
 from strata.operators.dedup import deduplicate, latest_first
 from strata.plans.history import _common_dates
 from strata.plans.marts import daily_measures, dim_users_model
-from strata.plans.pipeline import DEFAULT_RUN_DATE, open_lake, raw_zone
+from strata.plans.pipeline import DEFAULT_RUN_DATE, build_silver_tables, open_lake, raw_zone
+from strata.plans.rules import gate_silver, silver_rule_results
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.sources.snapshots import RUN_DATE
 
-# The rules every silver build is checked against before gold is published.
-SILVER_RULES = (
-    q.not_null("users", "user_id"),
-    q.not_null("orders", "order_id"),
-    q.not_null("orders", "user_id"),
-    q.not_null("orders", "created_at"),
-    q.unique("users", "user_id"),
-    q.unique("orders", "order_id"),
-    q.accepted_values("orders", "order_status", RECOGNIZED_STATUSES, transform=F.upper),
-    q.relationships("orders", "user_id", "users", "user_id"),
-)
-
 
 def quality_checks(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
                    lake_root: str | None = None) -> DataFrame:
-    """Rule failures of one run date's silver tables, written beside the run date before gold."""
-    raw = raw_zone(spark, tables_dir)
-    tables = {"users": stg_users_model(raw.read("users", run_date)),
-              "orders": stg_orders_model(raw.read("orders", run_date))}
-    results = q.check(tables, SILVER_RULES).select("rule", "table_name", "column_name", "failures")
-    pub = open_lake(spark, lake_root, "quality").publish(results, "silver", "quality_checks", run_date)
-    return spark.read.parquet(pub.path)
+    """Rule failures of one run date's silver tables, written beside the run date (the gate before gold)."""
+    lake = open_lake(spark, lake_root, "lake")
+    if not (lake.exists("silver", "stg_users", run_date) and lake.exists("silver", "stg_orders", run_date)):
+        build_silver_tables(raw_zone(spark, tables_dir), lake, run_date)
+    return spark.read.parquet(gate_silver(lake, run_date).path)
 
 
 def quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule failures and checked rows for every run date with both snapshots, in one pass."""
     raw = raw_zone(spark, tables_dir)
     dates = _common_dates(raw)
-    tables = {"users": raw.history("users", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(dates)),
-              "orders": raw.history("orders", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(dates))}
-    return q.check(tables, SILVER_RULES, keys=(RUN_DATE,)).select(RUN_DATE, *q.RESULT_COLUMNS)
+    users = raw.history("users", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(dates))
+    orders = raw.history("orders", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(dates))
+    return silver_rule_results(users, orders, keys=(RUN_DATE,)).select(RUN_DATE, *q.RESULT_COLUMNS)
 
 
 # -- deduplicated models --------------------------------------------------------

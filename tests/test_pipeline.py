@@ -92,3 +92,16 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf_small, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == utc
+
+
+def test_blocking_rule_stops_gold_but_keeps_the_results(spark, sf_small, tmp_path):
+    from strata.plans.rules import QualityGateFailed
+    lake_root = str(tmp_path / "lake")
+    with pytest.raises(QualityGateFailed):
+        pipeline.build_gold(spark, sf_small, "2026-08-11", lake_root, blocking=[("not_null", "orders", "user_id")])
+    lake = Lake(spark, lake_root)
+    assert not lake.exists("gold", "dim_users", "2026-08-11")
+    results = {(r.rule, r.column_name): r.failures for r in lake.read("silver", "quality_checks", "2026-08-11").collect()}
+    assert results[("not_null", "user_id")] >= 0 and len(results) == 7
+    pipeline.build_gold(spark, sf_small, "2026-08-11", lake_root)
+    assert lake.exists("gold", "dim_users", "2026-08-11")
