@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.plans.landings import landed_tables
 from strata.plans.marts import FCT_DAILY_SALES_COLUMNS, dim_users_model, fct_daily_sales_model
-from strata.plans.rules import gate_silver
+from strata.plans.rules import gate_silver, silver_rule_results
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.session import work_folder
 from strata.sources.lake import Lake, LakeLayer, Published
@@ -235,21 +235,22 @@ def backfill_dates(raw, start, end) -> list[dt.date]:
     return sorted(d for d in both if lo <= d <= hi)
 
 
-def backfill_range(raw, lake: Lake, start, end) -> list[dt.date]:
+def backfill_range(raw, lake: Lake, start, end, checks: bool = False) -> list[dt.date]:
     """Rebuild silver and gold of every run date in range that has both raw snapshots."""
     dates = backfill_dates(raw, start, end)
     if dates:
-        build_dates(raw, lake, dates)
+        build_dates(raw, lake, dates, checks=checks)
     return dates
 
 
-def build_dates(raw, lake: Lake, dates, count_rows: bool = False) -> dict[str, list[Published]]:
+def build_dates(raw, lake: Lake, dates, count_rows: bool = False, checks: bool = False) -> dict[str, list[Published]]:
     """Rebuild silver and gold of the given run dates from stored raw snapshots.
 
     All dates are computed together (the run date joins every group and join
     key), written in one distributed job per table and published per date,
     empty results included. With ``count_rows`` the gold row counts per date
-    are reported.
+    are reported; with ``checks`` the silver quality rules of every date are
+    evaluated in one pass and written beside each date before gold.
     """
     dates = sorted({as_date(d) for d in dates})
     keys = (RUN_DATE,)
@@ -261,6 +262,10 @@ def build_dates(raw, lake: Lake, dates, count_rows: bool = False) -> dict[str, l
                          count_rows=False)
     s_users = lake.history("silver", "stg_users", dates[0], dates[-1]).filter(_in_dates(dates))
     s_orders = lake.history("silver", "stg_orders", dates[0], dates[-1]).filter(_in_dates(dates))
+    if checks:
+        results = silver_rule_results(s_users, s_orders, keys).select(
+            RUN_DATE, "rule", "table_name", "column_name", "failures")
+        lake.publish_by_date(results, "silver", "quality_checks", dates, count_rows=False)
     return {
         "dim_users": lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates,
                                           count_rows=count_rows),
@@ -274,10 +279,13 @@ def _in_dates(dates) -> Column:
 
 
 def backfill(spark: SparkSession, tables_dir: str, start="2026-08-03", end="2026-08-12",
-             lake_root: str | None = None) -> DataFrame:
-    """Backfill a range of run dates; returns the daily sales fact of every built date, labelled by run date."""
+             lake_root: str | None = None, checks: bool = False) -> DataFrame:
+    """Backfill a range of run dates; returns the daily sales fact of every built date, labelled by run date.
+
+    With ``checks`` the silver quality results of every date are rewritten too.
+    """
     lake = open_lake(spark, lake_root, "lake")
-    dates = backfill_range(raw_zone(spark, tables_dir), lake, start, end)
+    dates = backfill_range(raw_zone(spark, tables_dir), lake, start, end, checks)
     if not dates:
         raise SnapshotMissing(f"no run date between {start} and {end} has both raw snapshots")
     fact = lake.history("gold", "fct_daily_sales", dates[0], dates[-1]).filter(_in_dates(dates))

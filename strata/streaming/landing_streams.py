@@ -117,7 +117,7 @@ def run_refresh(stream: DataFrame, raw, lake: Lake, root: str):
         ready = latest.filter(F.col("users").isNotNull() & F.col("orders").isNotNull()).collect()
         if not ready:
             return
-        built = build_dates(raw, lake, [r["run_date"] for r in ready], count_rows=True)
+        built = build_dates(raw, lake, [r["run_date"] for r in ready], count_rows=True, checks=True)
         dim_rows = {p.run_date: p.rows for p in built["dim_users"]}
         fct_rows = {p.run_date: p.rows for p in built["fct_daily_sales"]}
         records = [(r["run_date"], r["users"], r["orders"], dim_rows[r["run_date"]], fct_rows[r["run_date"]])

@@ -105,3 +105,13 @@ def test_blocking_rule_stops_gold_but_keeps_the_results(spark, sf_small, tmp_pat
     assert results[("not_null", "user_id")] >= 0 and len(results) == 7
     pipeline.build_gold(spark, sf_small, "2026-08-11", lake_root)
     assert lake.exists("gold", "dim_users", "2026-08-11")
+
+
+def test_multi_date_checks_equal_single_date_checks(spark, sf_small, tmp_path):
+    from strata.plans.rules import gate_silver
+    lake = Lake(spark, str(tmp_path / "lake"))
+    pipeline.backfill_range(pipeline.raw_zone(spark, sf_small), lake, "2026-08-10", "2026-08-11", checks=True)
+    many = _rows(lake.read("silver", "quality_checks", "2026-08-11"))
+    single_lake = Lake(spark, str(tmp_path / "single"))
+    pipeline.build_silver_tables(pipeline.raw_zone(spark, sf_small), single_lake, "2026-08-11")
+    assert many == _rows(spark.read.parquet(gate_silver(single_lake, "2026-08-11").path))
