@@ -4,7 +4,7 @@
   per-task sketches instead of shuffling every distinct value, and exact while
   a group is small;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters are found exactly in two passes: a value holding at least a
+* heavy hitters are found exactly in two passes (Arrow inside the tasks): a value holding at least a
   share ``s`` of all rows holds at least ``s`` of the rows of some task, so each
   task proposes only its locally frequent values (at most ``1/s`` of them) and
   a second pass counts just those candidates.
@@ -14,25 +14,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def _local_candidates(column: str, share: float):
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
+    """Per task: values holding at least ``share`` of the task's rows (exact 64-bit counts in Arrow)."""
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, total = [], 0
         for batch in batches:
-            values = batch[column].dropna()
-            total += len(batch)
-            vc = values.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+            total += batch.num_rows
+            counted = pc.value_counts(batch.column(0).drop_null())
+            parts.append(pa.table({"value": counted.field("values"), "n": counted.field("counts")}))
+        if not parts or total == 0:
             return
-        frequent = counts[counts >= share * total]
-        yield pd.DataFrame({column: frequent.index.astype("int64")})
+        merged = pa.concat_tables(parts).group_by("value").aggregate([("n", "sum")])
+        frequent = merged.filter(pc.greater_equal(merged["n_sum"], share * total))
+        yield pa.RecordBatch.from_arrays([frequent["value"].combine_chunks().cast(pa.int64())], names=[column])
     return propose
 
 
@@ -48,7 +49,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, report_share: float
     partitions = df.rdd.getNumPartitions()
     bound = max_candidates or int(partitions / share) + 1
     schema = T.StructType([T.StructField(column, T.LongType())])
-    candidates = df.select(column).mapInPandas(_local_candidates(column, share), schema).distinct()
+    candidates = df.select(column).mapInArrow(_local_candidates(column, share), schema).distinct()
     if candidates.count() > bound:
         raise RuntimeError("candidate set exceeds its bound")
     counted = (df.join(F.broadcast(candidates), column, "left_semi")

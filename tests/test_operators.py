@@ -159,3 +159,10 @@ def test_scale_settings_grow_with_the_input():
     big = scale_settings(100 * (1 << 40), 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+
+
+def test_heavy_hitters_keep_ids_beyond_double_precision(spark):
+    big = (1 << 62) + 1  # not representable as a double
+    rows = [(big,)] * 50 + [(None,)] * 10 + [(i,) for i in range(40)]
+    got = heavy_hitters(spark.createDataFrame(rows, "user_id bigint").repartition(3), "user_id", 0.2).collect()
+    assert [(r.user_id, r.rows_estimate) for r in got] == [(big, 50)]
