@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import checked_join
 from strata.session import checkpoint_dir
 
 
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame, item: str, key: str, max_rounds: int
     labels = edges.select(item).distinct().withColumn("label", F.col(item)).checkpoint()
     for _ in range(max_rounds):
         key_min = links.join(labels, item).groupBy(key).agg(F.min("label").alias("key_label"))
-        proposed = links.join(key_min, key).groupBy(item).agg(F.min("key_label").alias("proposed"))
+        # A key shared by a third of all items must not gather its links in one task.
+        proposed = checked_join(links, key_min, [key]).groupBy(item).agg(F.min("key_label").alias("proposed"))
         propagated = (labels.join(proposed, item, "left")
                       .select(item, F.col("label").alias("old"),
                               F.least("label", F.coalesce("proposed", "label")).alias("label")))

@@ -1,0 +1,41 @@
+"""Joins of a large, possibly skewed side with a side whose size is measured first.
+
+The small side is counted; below ``broadcast_rows`` it is broadcast (its size
+is then proven), so the large side is never shuffled. Beyond that bound the
+join is salted: each large-side row gets a deterministic salt in
+``[0, buckets)`` from a hash of the row, and each small-side row is repeated
+once per salt, so the rows of a hot key (one buyer holding a third of all
+rows) are spread over ``buckets`` tasks instead of one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 5_000_000  # e.g. 5M bigint keys, about 40 MB before compression
+SALT_BUCKETS = 32
+
+
+def _salted(large: DataFrame, small: DataFrame, keys: list[str], how: str, buckets: int) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)).cast("int")
+    salted_large = large.withColumn("__salt", salt)
+    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_large.join(salted_small, [*keys, "__salt"], how).drop("__salt")
+
+
+def checked_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                 broadcast_rows: int = BROADCAST_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``large`` with ``small`` on ``keys`` (inner, left_semi or left_anti), skew-safe.
+
+    ``small`` should hold at most one row per key for anti joins to stay exact
+    under salting (every salt of a key is present, so a match is never missed).
+    """
+    if how not in ("inner", "left_semi", "left_anti", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    keys = list(keys)
+    if small.count() <= broadcast_rows:
+        return large.join(F.broadcast(small), keys, how)
+    return _salted(large, small, keys, how, buckets)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import COMPLETED, RECOGNIZED_STATUSES, clean_status, email_key
+from strata.operators.joins import checked_join
 from strata.plans.marts import MONEY_SUM, completed_spend, dim_users_model, user_order_rollup_model, zero_money
 from strata.plans.pipeline import DEFAULT_RUN_DATE, raw_zone
 from strata.plans.staging import stg_orders_model, stg_users_model
@@ -103,15 +104,16 @@ def orphan_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DAT
     """Orders rows whose non-NULL buyer has no users row of the same run date.
 
     The orphan buyer ids are found on aggregated ids first; the order rows are
-    then filtered against that (usually tiny) id set, which adaptive execution
-    broadcasts once it has measured it, so the skewed order rows are never
-    shuffled for this join.
+    then filtered against that (usually tiny) id set, broadcast after its size
+    is measured, or through a salted join beyond the bound, so the skewed order
+    rows are never gathered by buyer into one task.
     """
     users, orders = _silver(spark, tables_dir, run_date)
     buyers = orders.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     orphan_ids = buyers.join(_known_user_ids(users), "user_id", "left_anti")
-    return (orders.join(orphan_ids, "user_id", "left_semi")
-                  .select("order_id", "user_id", "created_at", "order_amount"))
+    rows = orders.select("order_id", "user_id", "created_at", "order_amount")
+    return checked_join(rows, orphan_ids, ["user_id"], "left_semi").select(
+        "order_id", "user_id", "created_at", "order_amount")
 
 
 def duplicate_order_ids(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -166,3 +166,15 @@ def test_heavy_hitters_keep_ids_beyond_double_precision(spark):
     rows = [(big,)] * 50 + [(None,)] * 10 + [(i,) for i in range(40)]
     got = heavy_hitters(spark.createDataFrame(rows, "user_id bigint").repartition(3), "user_id", 0.2).collect()
     assert [(r.user_id, r.rows_estimate) for r in got] == [(big, 50)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_checked_join_salted_equals_plain_join(spark, how):
+    from strata.operators.joins import checked_join
+    # One hot key holding most rows, some keys without partners.
+    large = spark.createDataFrame([(1, i) for i in range(200)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
+                                  "k bigint, v bigint")
+    small = spark.createDataFrame([(k, f"s{k}") for k in range(0, 30, 3)] + [(1, "hot")], "k bigint, s string")
+    plain = sorted(map(repr, large.join(small, ["k"], how).collect()))
+    assert sorted(map(repr, checked_join(large, small, ["k"], how).collect())) == plain
+    assert sorted(map(repr, checked_join(large, small, ["k"], how, broadcast_rows=0, buckets=7).collect())) == plain
