@@ -52,10 +52,12 @@ def dedup_orders_model(orders: DataFrame, keep_null_ids: bool = True) -> DataFra
 
 
 def dedup_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """One users row per user id of one run date, the most recently updated; NULL ids all kept."""
     return dedup_users_model(raw_zone(spark, tables_dir).read("users", run_date))
 
 
 def dedup_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """One orders row per order id of one run date, the most recently updated; NULL ids all kept."""
     return dedup_orders_model(raw_zone(spark, tables_dir).read("orders", run_date))
 
 

@@ -183,6 +183,7 @@ def run_complete(result: DataFrame, root: str, name: str):
 
 
 def feed_changes_hourly(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct order changes per hour of change time and operation, with the feed read as a stream."""
     root = root or work_folder(spark, "feed-hourly")
     run_complete(hourly_changes(read_feed_stream(spark, tables_dir, "order_feed.parquet", 1)), root, "hourly")
     return read_latest(spark, root, "hourly", HOURLY_SCHEMA)
@@ -198,6 +199,7 @@ def arrival_lag(stream: DataFrame) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows, largest delivery delay and rows over an hour late, per hour of arrival, over the streamed feed."""
     root = root or work_folder(spark, "feed-lag")
     run_complete(arrival_lag(read_feed_stream(spark, tables_dir, "order_feed.parquet", 1)), root, "lag")
     return read_latest(spark, root, "lag", LAG_SCHEMA)

@@ -94,6 +94,7 @@ def run_landing_status(stream: DataFrame, root: str):
 
 
 def landing_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Landing attempts, failures, success times and readiness per run date and table, over the streamed log."""
     root = root or work_folder(spark, "landing-status")
     run_landing_status(read_landings_stream(spark, tables_dir, "landings.parquet"), root)
     return read_latest(spark, root, "status", STATUS_SCHEMA)
