@@ -1,8 +1,9 @@
 """Cast columns to a declared schema.
 
-``conform`` uses ANSI casts, so a value that does not fit its declared type
-fails the job instead of silently becoming NULL; ``conform_or_null`` uses
-``try_cast`` for inputs that are quarantined elsewhere. Columns not declared
+``conform`` fails the job on a value that does not fit its declared type,
+instead of letting it become NULL, whatever the session's ANSI setting;
+``conform_or_null`` turns such values into NULL, for inputs that are
+quarantined elsewhere. Columns not declared
 are dropped; declared columns missing from the input are an error.
 """
 
@@ -19,10 +20,18 @@ def _check(df: DataFrame, schema: T.StructType) -> None:
         raise ValueError(f"columns missing from the input: {missing}")
 
 
+def _strict(name: str, data_type: T.DataType):
+    value = F.col(name)
+    converted = value.try_cast(data_type)
+    message = F.concat(F.lit(f"value of {name} does not convert to {data_type.simpleString()}: "),
+                       value.cast("string"))
+    return F.when(value.isNotNull() & converted.isNull(), F.raise_error(message).cast(data_type)).otherwise(converted)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns, cast with ANSI semantics (bad values fail the job)."""
+    """Select the declared columns and cast them; a value that does not convert fails the job."""
     _check(df, schema)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_strict(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def conform_or_null(df: DataFrame, schema: T.StructType) -> DataFrame:

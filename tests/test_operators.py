@@ -135,6 +135,13 @@ def test_conform_casts_and_fails_on_bad_values(spark):
     bad = spark.createDataFrame([("1", "N/A")], "order_id string, amount string")
     with pytest.raises(Exception):
         conform(bad, schema).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            conform(bad, schema).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
     assert conform_or_null(bad, schema).collect()[0].amount is None
 
 

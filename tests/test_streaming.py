@@ -16,6 +16,7 @@ from strata.plans.feed import CURRENT_ORDER_COLUMNS, conform, winning_changes
 from strata.sources.snapshots import RawSnapshots, SourceTables
 from strata.sources.lake import Lake
 from strata.streaming.feed_streams import (
+    CHANGE_SCHEMA,
     FEED_SCHEMA,
     compact_changes,
     current_table,
@@ -32,7 +33,7 @@ from strata.streaming.landing_streams import (
     run_landing_status,
     run_refresh,
 )
-from strata.streaming.sinks import read_all, read_latest
+from strata.streaming.sinks import read_all, read_latest, write_batch
 
 T = dt.datetime
 BASE_SCHEMA = ("order_id bigint, user_id bigint, order_status string, order_amount decimal(18,2), currency string, "
@@ -89,6 +90,10 @@ def test_feed_upsert_resumes_and_matches_batch_merge(spark, tmp_path):
     by_id = {r[0]: r for r in got}
     assert by_id[1][2] == "completed" and 3 not in by_id and by_id[4][3] == Decimal("10.00")
     assert len([r for r in got if r[0] is None]) == 1
+    # Older changes logged again in a later batch (a replay or a late copy) must not change the merged table.
+    replay = read_all(spark, root, "changes", CHANGE_SCHEMA).filter(F.col("feed_id") <= 103)
+    write_batch(replay, root, "changes", 5)
+    assert sorted((tuple(r) for r in current_table(spark, base, root).collect()), key=repr) == got
     bad = read_all(spark, root, "quarantine", "feed_id bigint, column_name string, raw_value string").collect()
     assert [(r.feed_id, r.column_name) for r in bad] == [(103, "order_amount")]
 
