@@ -115,3 +115,14 @@ def test_multi_date_checks_equal_single_date_checks(spark, sf_small, tmp_path):
     single_lake = Lake(spark, str(tmp_path / "single"))
     pipeline.build_silver_tables(pipeline.raw_zone(spark, sf_small), single_lake, "2026-08-11")
     assert many == _rows(spark.read.parquet(gate_silver(single_lake, "2026-08-11").path))
+
+
+def test_gold_sql_binds_parameters_over_gold_views(spark, sf_small, tmp_path):
+    from strata.plans import serving
+    lake_root = str(tmp_path / "lake")
+    got = serving.gold_sql(spark, sf_small, "SELECT count(*) AS n FROM dim_users WHERE customer_segment = :seg",
+                           {"seg": "VIP"}, "2026-08-11", lake_root).first().n
+    dim = pipeline.dim_users(spark, sf_small, "2026-08-11", str(tmp_path / "other"))
+    assert got == dim.filter(F.col("customer_segment") == "VIP").count()
+    summary = {r.customer_segment: r.users for r in serving.gold_sql(spark, sf_small, lake_root=lake_root).collect()}
+    assert sum(summary.values()) == dim.count()
