@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import sketches
@@ -11,7 +12,9 @@ from strata.plans.pipeline import raw_zone
 from strata.plans.staging import stg_orders_model
 
 
-def test_buyers_estimate_within_five_percent(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_buyers_estimate_within_five_percent(spark, data_root, folder):
+    sf_mid = str(data_root / folder)
     est = {r.order_date: (r.buyers_estimate, r.rows) for r in sketches.approx_daily_buyers(spark, sf_mid).collect()}
     orders = stg_orders_model(raw_zone(spark, sf_mid).read("orders", "2026-08-11"))
     exact = {r[0]: (r[1], r[2]) for r in orders.groupBy("order_date").agg(
@@ -22,7 +25,9 @@ def test_buyers_estimate_within_five_percent(spark, sf_mid):
         assert abs(est[d][0] - buyers) <= 0.05 * buyers
 
 
-def test_quantiles_within_rank_error(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, data_root, folder):
+    sf_mid = str(data_root / folder)
     got = {r.order_date: r for r in sketches.order_amount_quantiles(spark, sf_mid).collect()}
     orders = stg_orders_model(raw_zone(spark, sf_mid).read("orders", "2026-08-11"))
     done = orders.filter((F.col("clean_order_status") == "COMPLETED") & F.col("order_amount").isNotNull())
@@ -38,7 +43,9 @@ def test_quantiles_within_rank_error(spark, sf_mid):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
 
 
-def test_heavy_buyers_report_all_and_only_heavy(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_buyers_report_all_and_only_heavy(spark, data_root, folder):
+    sf_mid = str(data_root / folder)
     got = {r.user_id: r.rows_estimate for r in sketches.heavy_buyers(spark, sf_mid).collect()}
     orders = raw_zone(spark, sf_mid).history("orders")
     n = orders.count()
