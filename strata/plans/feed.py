@@ -26,7 +26,6 @@ from strata.plans.staging import stg_orders_model
 from strata.sources.snapshots import SourceTables, as_date
 
 FEED_TABLE = "order_feed"
-TYPED_COLUMNS = ("order_amount", "created_at", "updated_at")
 FEED_COLUMNS = ("feed_id", "received_at", "op", "order_id", "user_id", "order_status", "order_amount", "currency",
                 "created_at", "updated_at")
 CHANGE_COLUMNS = ("op", "order_id", "user_id", "order_status", "order_amount", "currency", "created_at", "updated_at")

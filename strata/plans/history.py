@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from strata.functions import COMPLETED, customer_segment, strip_outer_spaces
 from strata.operators.neighbours import next_run_date, previous_run_date
-from strata.plans.marts import completed_spend, dim_users_model, fct_daily_sales_model
+from strata.plans.marts import completed_spend, dim_users_model
 from strata.plans.pipeline import open_lake, raw_zone
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.sources.snapshots import RUN_DATE, as_date
@@ -227,9 +227,3 @@ def user_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_history(spark: SparkSession, tables_dir: str, start="2026-08-04", end="2026-08-10") -> DataFrame:
     """Every orders row of run dates in ``[start, end]``, labelled by run date; only those dates are read."""
     return raw_zone(spark, tables_dir).history("orders", as_date(start), as_date(end))
-
-
-def fct_daily_sales_history(raw, dates) -> DataFrame:
-    """Daily sales fact of many run dates in one pass (used by backfill checks)."""
-    orders = raw.history("orders", dates[0], dates[-1]).filter(F.col(RUN_DATE).isin(list(dates)))
-    return fct_daily_sales_model(stg_orders_model(orders, (RUN_DATE,)), (RUN_DATE,))

@@ -18,6 +18,7 @@ from strata.sources.lake import Lake
 from strata.streaming.feed_streams import (
     CHANGE_SCHEMA,
     FEED_SCHEMA,
+    QUARANTINE_SCHEMA,
     compact_changes,
     current_table,
     hourly_changes,
@@ -94,7 +95,7 @@ def test_feed_upsert_resumes_and_matches_batch_merge(spark, tmp_path):
     replay = read_all(spark, root, "changes", CHANGE_SCHEMA).filter(F.col("feed_id") <= 103)
     write_batch(replay, root, "changes", 5)
     assert sorted((tuple(r) for r in current_table(spark, base, root).collect()), key=repr) == got
-    bad = read_all(spark, root, "quarantine", "feed_id bigint, column_name string, raw_value string").collect()
+    bad = read_all(spark, root, "quarantine", QUARANTINE_SCHEMA).collect()
     assert [(r.feed_id, r.column_name) for r in bad] == [(103, "order_amount")]
 
 
