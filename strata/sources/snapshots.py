@@ -26,7 +26,11 @@ def as_date(value: dt.date | str) -> dt.date:
 
 
 class SourceTables:
-    """Parquet tables stored as ``{folder}/{name}.parquet``.
+    """Parquet tables stored as ``{folder}/{name}.parquet``: one file, or a folder of files.
+
+    A snapshot table stored partitioned by ``run_date`` (``run_date=YYYY-MM-DD``
+    sub-folders) is read the same way, and a run-date filter then prunes whole
+    folders instead of row groups.
 
     Only paths and the session are held; every method returns a lazy DataFrame
     except the existence and run-date listings, which return a few driver-side

@@ -126,3 +126,16 @@ def test_gold_sql_binds_parameters_over_gold_views(spark, sf_small, tmp_path):
     assert got == dim.filter(F.col("customer_segment") == "VIP").count()
     summary = {r.customer_segment: r.users for r in serving.gold_sql(spark, sf_small, lake_root=lake_root).collect()}
     assert sum(summary.values()) == dim.count()
+
+
+def test_partitioned_raw_tables_give_the_same_results_and_prune(spark, sf_small, tmp_path):
+    folder = tmp_path / "raw"
+    for name in ("user_snapshots", "order_snapshots"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.partitionBy("run_date").parquet(
+            str(folder / f"{name}.parquet"))
+    flat = pipeline.dim_users(spark, sf_small, "2026-08-11", str(tmp_path / "a"))
+    parted = pipeline.dim_users(spark, str(folder), "2026-08-11", str(tmp_path / "b"))
+    assert _rows(flat) == _rows(parted)
+    orders = pipeline.raw_zone(spark, str(folder)).read("orders", "2026-08-11")
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan and "(run_date" in plan.split("PartitionFilters:")[1]
