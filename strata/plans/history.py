@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import COMPLETED, customer_segment, strip_outer_spaces
+from strata.operators.dedup import deduplicate
 from strata.operators.neighbours import next_run_date, previous_run_date
 from strata.plans.marts import completed_spend, dim_users_model
 from strata.plans.pipeline import open_lake, raw_zone
@@ -122,13 +123,13 @@ def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders held by a snapshot and missing from the next one; one row per disappearance.
 
-    One shuffle on order_id; the distinct (run date, order) rows and the
-    ``lead`` window over each order's run dates then run on that partitioning.
+    Copies are removed map-side first (distinct (run date, order) pairs), so
+    a hot order id never reaches one task with all its rows; the ``lead``
+    window over each order's run dates then runs on the reduced pairs.
     """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    ids = (raw.history("orders").filter(F.col("order_id").isNotNull()).select(RUN_DATE, "order_id")
-           .repartition("order_id").distinct())
+    ids = raw.history("orders").filter(F.col("order_id").isNotNull()).select(RUN_DATE, "order_id").distinct()
     following = F.lead(RUN_DATE).over(Window.partitionBy("order_id").orderBy(RUN_DATE))
     gone = next_run_date(dates)
     return (ids.withColumn("following", following)
@@ -140,12 +141,11 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders first seen in a snapshot although placed before the previous snapshot's run date."""
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    # One shuffle on order_id; both aggregations below then run as hash aggregates on it:
-    # the earliest order time per (order, run date), then per order the earliest run
-    # date and that date's earliest time.
+    # Two hash aggregations, each combined map-side before its shuffle: the earliest
+    # order time per (order, run date), then per order the earliest run date and that
+    # date's earliest time.
     orders = raw.history("orders").filter(F.col("order_id").isNotNull()).select("order_id", RUN_DATE, "created_at")
-    per_date = (orders.repartition("order_id").groupBy("order_id", RUN_DATE)
-                .agg(F.min("created_at").alias("created_at")))
+    per_date = orders.groupBy("order_id", RUN_DATE).agg(F.min("created_at").alias("created_at"))
     seen = per_date.groupBy("order_id").agg(
         F.min_by("created_at", RUN_DATE).alias("created_at"), F.min(RUN_DATE).alias("first_run_date"))
     before = previous_run_date(dates, "first_run_date")
@@ -158,17 +158,18 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per (old status, new status) between neighbouring snapshots, unchanged pairs left out.
 
-    One shuffle on order_id: the latest row per (run date, order) and the
-    status of the same order in the previous snapshot (``lag``) are both
-    windows on that partitioning.
+    The latest row per (run date, order) is kept with a per-key limit that
+    Spark applies map-side before the shuffle, so copies of a hot order never
+    gather in one task; the status of the same order in the previous snapshot
+    (``lag``) is then a window over the reduced rows.
     """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("orders")
-    orders = raw.history("orders").filter(F.col("order_id").isNotNull()).repartition("order_id")
-    latest = Window.partitionBy(RUN_DATE, "order_id").orderBy(F.col("updated_at").desc_nulls_last(),
-                                                             F.col("order_status").asc_nulls_last())
-    status = (orders.withColumn("n", F.row_number().over(latest)).filter(F.col("n") == 1)
-              .select(RUN_DATE, "order_id", F.upper(strip_outer_spaces("order_status")).alias("to_status")))
+    orders = raw.history("orders").filter(F.col("order_id").isNotNull())
+    latest = deduplicate(orders, [RUN_DATE, "order_id"],
+                         [F.col("updated_at").desc_nulls_last(), F.col("order_status").asc_nulls_last()],
+                         keep_null_keys=False)
+    status = latest.select(RUN_DATE, "order_id", F.upper(strip_outer_spaces("order_status")).alias("to_status"))
     by_order = Window.partitionBy("order_id").orderBy(RUN_DATE)
     paired = status.select("*", F.lag(RUN_DATE).over(by_order).alias("seen_before"),
                            F.lag("to_status").over(by_order).alias("from_status"))
@@ -186,14 +187,16 @@ def _flag(name: str):
 def user_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users added, removed, changed and unchanged between neighbouring users snapshots.
 
-    One shuffle on user_id: each user's content per run date (its distinct
-    rows, sorted) and its neighbours in the previous and next snapshots
-    (``lag``/``lead``) are computed on that partitioning.
+    Repeated rows are removed map-side first (distinct rows); the reduced rows
+    are then placed by user id once, and each user's content per run date (its
+    distinct rows, sorted) and its neighbours in the previous and next
+    snapshots (``lag``/``lead``) are computed on that partitioning.
     """
     raw = raw_zone(spark, tables_dir)
     dates = raw.run_dates("users")
-    users = raw.history("users").filter(F.col("user_id").isNotNull()).repartition("user_id")
+    users = raw.history("users").filter(F.col("user_id").isNotNull())
     content = (users.select(RUN_DATE, "user_id", "full_name", "email", "signup_date").distinct()
+               .repartition("user_id")
                .groupBy(RUN_DATE, "user_id")
                .agg(F.array_sort(F.collect_list(F.struct("full_name", "email", "signup_date"))).alias("content")))
     by_user = Window.partitionBy("user_id").orderBy(RUN_DATE)
