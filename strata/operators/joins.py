@@ -3,7 +3,8 @@
 The small side is counted; below ``broadcast_rows`` it is broadcast (its size
 is then proven), so the large side is never shuffled. Beyond that bound the
 join is salted: each large-side row gets a deterministic salt in
-``[0, buckets)`` from a hash of the row, and each small-side row is repeated
+``[0, buckets)`` from a hash of the row and of the task that holds it (so
+identical copies are spread too), and each small-side row is repeated
 once per salt, so the rows of a hot key (one buyer holding a third of all
 rows) are spread over ``buckets`` tasks instead of one.
 """
@@ -20,7 +21,7 @@ SALT_BUCKETS = 32
 
 
 def _salted(large: DataFrame, small: DataFrame, keys: list[str], how: str, buckets: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns], F.spark_partition_id()), F.lit(buckets)).cast("int")
     salted_large = large.withColumn("__salt", salt)
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_large.join(salted_small, [*keys, "__salt"], how).drop("__salt")

@@ -99,8 +99,10 @@ class Lake:
         rows are published as empty snapshots with the schema.
 
         Rows are spread over ``tasks_per_date`` writers per date by a
-        deterministic hash of the row, so one large date is written in
-        parallel (and a retried task rewrites exactly the same rows), while
+        deterministic hash of the row and of the task that produced it (so
+        even identical copies from different tasks are spread), so one large
+        date is written in parallel (and a retried task rewrites exactly the
+        same rows), while
         each date still gets a bounded number of files. By default the
         session's shuffle partitions are shared out among the dates. With
         ``spread=False`` the rows are written by the tasks that hold them, with
@@ -116,7 +118,7 @@ class Lake:
             tasks_per_date = max(1, budget // max(1, len(dates)))
         rows = df.filter(F.col(date_col).isin(dates))
         if spread:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(tasks_per_date))
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.lit(tasks_per_date))
             rows = rows.repartition(date_col, salt)
         (rows.write.mode("errorifexists").option("compression", "snappy")
              .partitionBy(date_col).parquet(staging))
