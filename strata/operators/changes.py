@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import deduplicate
+from strata.operators.joins import checked_join
 
 
 def latest_change(changes: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
@@ -23,11 +24,12 @@ def latest_change(changes: DataFrame, key: str, order_by: Sequence[Column]) -> D
 def upsert(previous: DataFrame, delta: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Previous rows whose key is NULL or absent from ``delta``, plus every ``delta`` row.
 
-    The anti join keeps previous rows with a NULL key, since NULL matches nothing.
+    The anti join keeps previous rows with a NULL key, since NULL matches nothing;
+    it broadcasts the changed keys when they are few and is salted otherwise.
     """
     cols = list(columns)
     delta_keys = delta.filter(F.col(key).isNotNull()).select(key).distinct()
-    kept = previous.join(delta_keys, key, "left_anti").select(*cols)
+    kept = checked_join(previous.select(*cols), delta_keys, [key], "left_anti")
     return kept.unionByName(delta.select(*cols))
 
 
@@ -38,6 +40,6 @@ def apply_changes(base: DataFrame, winners: DataFrame, key: str, columns: Sequen
     ``winners`` must hold at most one change per key (see :func:`latest_change`).
     """
     cols = list(columns)
-    kept = base.join(winners.select(key), key, "left_anti").select(*cols)
+    kept = checked_join(base.select(*cols), winners.select(key), [key], "left_anti")
     live = winners.filter(F.col(op_col) != F.lit(delete_op)).select(*cols)
     return kept.unionByName(live)
