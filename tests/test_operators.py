@@ -185,3 +185,18 @@ def test_checked_join_salted_equals_plain_join(spark, how):
     plain = sorted(map(repr, large.join(small, ["k"], how).collect()))
     assert sorted(map(repr, checked_join(large, small, ["k"], how).collect())) == plain
     assert sorted(map(repr, checked_join(large, small, ["k"], how, broadcast_rows=0, buckets=7).collect())) == plain
+
+
+def test_stored_user_history_equals_rebuild_and_is_incremental(spark, sf_small, tmp_path):
+    from strata.plans import identity
+    from strata.sources.lake import Lake
+    root = str(tmp_path / "lake")
+    stored = identity.user_scd2_history(spark, sf_small, root)
+    rebuilt = identity.rebuild_user_history(spark, sf_small)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, rebuilt.collect()))
+    lake = Lake(spark, root)
+    written = {d: lake.committed_versions("gold", identity.VERSION_CHANGES, d)
+               for d in lake.run_dates("gold", identity.VERSION_CHANGES)}
+    again = identity.user_scd2_history(spark, sf_small, root)  # nothing new to merge: nothing is rewritten
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rebuilt.collect()))
+    assert {d: lake.committed_versions("gold", identity.VERSION_CHANGES, d) for d in written} == written
