@@ -60,8 +60,25 @@ class SourceTables:
         df = self.table(name).filter(F.col(RUN_DATE) == F.lit(d))
         return df if keep_run_date else df.drop(RUN_DATE)
 
+    def _partition_dates(self, name: str) -> list[dt.date] | None:
+        """Run dates from ``run_date=`` folder names when the table is stored that way, else None."""
+        jvm = self.spark._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{RUN_DATE}=*")
+        statuses = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        if not statuses:
+            return None
+        names = [st.getPath().getName().split("=", 1)[1] for st in statuses if st.isDirectory()]
+        return sorted({dt.date.fromisoformat(n) for n in names if n != "__HIVE_DEFAULT_PARTITION__"})
+
     def run_dates(self, name: str) -> list[dt.date]:
-        """Landed run dates of a table, in order (one small aggregate over one column)."""
+        """Landed run dates of a table, in order.
+
+        For a table partitioned by run date this is a listing of folder names;
+        otherwise one small aggregate over the ``run_date`` column.
+        """
+        listed = self._partition_dates(name)
+        if listed is not None:
+            return listed
         rows = self.table(name).select(RUN_DATE).distinct().collect()
         return sorted(r[0] for r in rows if r[0] is not None)
 

@@ -133,6 +133,8 @@ def test_partitioned_raw_tables_give_the_same_results_and_prune(spark, sf_small,
     for name in ("user_snapshots", "order_snapshots"):
         spark.read.parquet(f"{sf_small}/{name}.parquet").write.partitionBy("run_date").parquet(
             str(folder / f"{name}.parquet"))
+    assert pipeline.raw_zone(spark, str(folder)).run_dates("orders") == \
+        pipeline.raw_zone(spark, sf_small).run_dates("orders")
     flat = pipeline.dim_users(spark, sf_small, "2026-08-11", str(tmp_path / "a"))
     parted = pipeline.dim_users(spark, str(folder), "2026-08-11", str(tmp_path / "b"))
     assert _rows(flat) == _rows(parted)
