@@ -173,6 +173,17 @@ class Lake:
     def run_dates(self, layer: str, table: str) -> list[dt.date]:
         return sorted(self.current_versions(layer, table))
 
+    def superseded_versions(self, layer: str, table: str) -> list[str]:
+        """Committed version folders that readers no longer see (a newer version of their date exists).
+
+        The lake never deletes them itself; this listing is what a retention
+        job may remove once no reader still uses them.
+        """
+        pattern = f"{self.table_root(layer, table)}/year=*/month=*/day=*/version=*/{SUCCESS}"
+        committed = sorted(m[: -len(SUCCESS) - 1] for m in self._glob(pattern))
+        current = set(self.current_versions(layer, table).values())
+        return [v for v in committed if v not in current]
+
     def history(self, layer: str, table: str, start=None, end=None) -> DataFrame:
         """Current snapshots of all run dates in ``[start, end]``, labelled by ``run_date``.
 

@@ -107,3 +107,13 @@ def test_silver_needs_both_raw_snapshots(spark, lake):
     with pytest.raises(SnapshotMissing):
         build_silver_tables(LakeLayer(lake, "bronze"), lake, D)
     assert not lake.exists("silver", "stg_orders", D)
+
+
+def test_superseded_versions_are_listed_not_deleted(spark, lake):
+    first = lake.publish(_orders(spark, 2), "bronze", "orders", D)
+    second = lake.publish(_orders(spark, 3), "bronze", "orders", D)
+    other = lake.publish(_orders(spark, 1), "bronze", "orders", D + dt.timedelta(days=1))
+    assert lake.superseded_versions("bronze", "orders") == [first.path]
+    assert spark.read.parquet(first.path).count() == 2
+    assert lake.latest("bronze", "orders", D) == second.path and other.path not in lake.superseded_versions(
+        "bronze", "orders")
