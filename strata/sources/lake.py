@@ -54,7 +54,9 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # Fully qualified (scheme included), so written and listed paths compare equal.
+        path = self._path(root.rstrip("/"))
+        self.root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
     # -- paths -------------------------------------------------------------
     def table_root(self, layer: str, table: str) -> str:
