@@ -157,4 +157,5 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if(F.col(id_col).isNull()).alias("null_ids"))
             .select(F.lit(name).alias("table_name"), "run_date", "rows", "distinct_ids", "null_ids"))
 
-    return inventory("users", "user_snapshots", "user_id").unionByName(inventory("orders", "order_snapshots", "order_id"))
+    users = inventory("users", "user_snapshots", "user_id")
+    return users.unionByName(inventory("orders", "order_snapshots", "order_id"))

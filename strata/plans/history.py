@@ -80,9 +80,10 @@ def segment_migration(spark: SparkSession, tables_dir: str, previous_run_date="2
         F.max(F.when(F.col(RUN_DATE) == F.lit(after), F.col("code"))).alias("to_code"))
     names = F.create_map(*[x for i, n in enumerate(SEGMENT_CODES) for x in (F.lit(i), F.lit(n))])
     counted = pairs.groupBy("from_code", "to_code").agg(F.count(F.lit(1)).alias("users"))
-    return counted.select(F.coalesce(F.try_element_at(names, F.col("from_code")), F.lit("Absent")).alias("from_segment"),
-                          F.coalesce(F.try_element_at(names, F.col("to_code")), F.lit("Absent")).alias("to_segment"),
-                          "users")
+    def named(code: str):
+        return F.coalesce(F.try_element_at(names, F.col(code)), F.lit("Absent"))
+
+    return counted.select(named("from_code").alias("from_segment"), named("to_code").alias("to_segment"), "users")
 
 
 def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

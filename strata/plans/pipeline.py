@@ -141,7 +141,8 @@ def medallion(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_da
 
 
 # -- jobs over the raw snapshot tables --------------------------------------
-def stg_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
+def stg_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+              lake_root: str | None = None) -> DataFrame:
     """Silver users of one run date, published in the lake and read back."""
     lake = open_lake(spark, lake_root, "lake")
     pub = lake.publish(stg_users_model(raw_zone(spark, tables_dir).read("users", run_date)),
@@ -149,7 +150,8 @@ def stg_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, l
     return spark.read.parquet(pub.path)
 
 
-def stg_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
+def stg_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+               lake_root: str | None = None) -> DataFrame:
     """Silver orders of one run date, published in the lake and read back."""
     lake = open_lake(spark, lake_root, "lake")
     pub = lake.publish(stg_orders_model(raw_zone(spark, tables_dir).read("orders", run_date)),
@@ -157,7 +159,8 @@ def stg_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
     return spark.read.parquet(pub.path)
 
 
-def dim_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
+def dim_users(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+              lake_root: str | None = None) -> DataFrame:
     """Customer dimension of one run date: silver is built, then gold from silver, and read back."""
     lake = open_lake(spark, lake_root, "lake")
     build_silver_tables(raw_zone(spark, tables_dir), lake, run_date)

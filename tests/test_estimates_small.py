@@ -77,5 +77,6 @@ def test_amount_quantiles_match_exact_ranks(spark, tables):
 def test_heavy_buyers_match_brute_force(spark, tables):
     rows = _orders()
     counts = collections.Counter(r[1] for r in rows if r[1] is not None)
-    got = {r.user_id: r.rows_estimate for r in sketches.heavy_buyers(spark, tables, share=0.05, report_share=0.05).collect()}
+    found = sketches.heavy_buyers(spark, tables, share=0.05, report_share=0.05)
+    got = {r.user_id: r.rows_estimate for r in found.collect()}
     assert got == {u: c for u, c in counts.items() if c >= 0.05 * len(rows)}

@@ -102,7 +102,8 @@ def test_quality_rules_on_test_built_rows(spark):
     rules = [not_null("users", "user_id"), unique("users", "user_id"), unique("orders", "order_id"),
              accepted_values("orders", "order_status", ["COMPLETED"], F.upper),
              relationships("orders", "user_id", "users", "user_id")]
-    got = {(r.rule, r.table_name): (r.failures, r.rows) for r in check({"users": users, "orders": orders}, rules).collect()}
+    results = check({"users": users, "orders": orders}, rules).collect()
+    got = {(r.rule, r.table_name): (r.failures, r.rows) for r in results}
     assert got == {("not_null", "users"): (1, 4), ("unique", "users"): (2, 4), ("unique", "orders"): (2, 3),
                    ("accepted_values", "orders"): (1, 3), ("relationships", "orders"): (1, 3)}
 

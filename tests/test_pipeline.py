@@ -62,7 +62,8 @@ def test_rerun_of_gold_replaces_only_that_date(spark, sf_small, tmp_path):
     again = pipeline.build_gold(spark, sf_small, "2026-08-11", lake_root).collect()
     assert first == again
     lake = Lake(spark, lake_root)
-    assert lake.read("gold", "dim_users", "2026-08-11").count() == [r.rows for r in again if r.table_name == "dim_users"][0]
+    written = {r.table_name: r.rows for r in again}
+    assert lake.read("gold", "dim_users", "2026-08-11").count() == written["dim_users"]
     assert lake.exists("gold", "dim_users", "2026-08-10")
 
 
