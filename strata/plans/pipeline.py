@@ -108,10 +108,12 @@ def build_silver_tables(raw, lake: Lake, run_date) -> list[Published]:
     if missing:
         raise SnapshotMissing(f"raw snapshot of {', '.join(missing)} missing for run date {d.isoformat()}")
     users, orders = raw.read("users", d), raw.read("orders", d)
-    return _all_or_raise({
-        "stg_users": lambda: lake.publish(stg_users_model(users), "silver", "stg_users", d),
-        "stg_orders": lambda: lake.publish(stg_orders_model(orders), "silver", "stg_orders", d),
+    written = _all_or_raise({
+        "stg_users": lambda: lake.publish(stg_users_model(users), "silver", "stg_users", d, commit=False),
+        "stg_orders": lambda: lake.publish(stg_orders_model(orders), "silver", "stg_orders", d, commit=False),
     })
+    lake.commit(written)  # both tables become visible together
+    return written
 
 
 # -- gold ------------------------------------------------------------------
@@ -122,10 +124,14 @@ def build_gold_tables(lake: Lake, run_date, tables=("dim_users", "fct_daily_sale
     jobs = {}
     if "dim_users" in tables:
         users = lake.read("silver", "stg_users", d)
-        jobs["dim_users"] = lambda: lake.publish(dim_users_model(users, orders), "gold", "dim_users", d)
+        jobs["dim_users"] = lambda: lake.publish(dim_users_model(users, orders), "gold", "dim_users", d,
+                                                 commit=False)
     if "fct_daily_sales" in tables:
-        jobs["fct_daily_sales"] = lambda: lake.publish(fct_daily_sales_model(orders), "gold", "fct_daily_sales", d)
-    return _all_or_raise(jobs)
+        jobs["fct_daily_sales"] = lambda: lake.publish(fct_daily_sales_model(orders), "gold", "fct_daily_sales", d,
+                                                       commit=False)
+    written = _all_or_raise(jobs)
+    lake.commit(written)  # the gold tables of a date become visible together
+    return written
 
 
 def medallion(lake: Lake, sources: Mapping[str, Callable[[], DataFrame]], run_date, blocking=()) -> list[Published]:

@@ -3,13 +3,16 @@
 Layout: ``{root}/{layer}/{table}/year=YYYY/month=MM/day=DD/version={stamp}/``.
 
 Each publication of a run date writes a new, immutable ``version=`` folder and
-becomes visible only when Spark's commit marker ``_SUCCESS`` is in it. Readers
-take the newest committed version, so
+becomes visible only when the lake's commit marker ``_COMMITTED`` is added to
+it after the write finished. Readers take the newest committed version, so
 
 * a rerun replaces that date's snapshot for every reader and leaves other
   dates alone, without deleting anything first;
 * a failed or half-written job leaves the earlier snapshot readable;
-* an empty result is still a published snapshot that keeps its schema.
+* an empty result is still a published snapshot that keeps its schema;
+* a build can write several tables first and commit them together
+  (:meth:`Lake.publish` with ``commit=False``, then :meth:`Lake.commit`), so a
+  failure in one table leaves none of them visible.
 
 Superseded versions stay on storage until a retention job removes them.
 Listing touches only folder names (driver-side metadata, one entry per run
@@ -29,7 +32,7 @@ from pyspark.sql import types as T
 
 from strata.sources.snapshots import RUN_DATE, SnapshotMissing, as_date
 
-SUCCESS = "_SUCCESS"
+COMMITTED = "_COMMITTED"
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -80,15 +83,27 @@ class Lake:
         return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
     # -- writing ------------------------------------------------------------
-    def publish(self, df: DataFrame, layer: str, table: str, run_date) -> Published:
-        """Write ``df`` as the snapshot of ``run_date``; the row count is observed during the write."""
+    def publish(self, df: DataFrame, layer: str, table: str, run_date, commit: bool = True) -> Published:
+        """Write ``df`` as the snapshot of ``run_date``; the row count is observed during the write.
+
+        With ``commit=False`` the written version stays invisible until
+        :meth:`commit` is called for it.
+        """
         d = as_date(run_date)
         target = f"{self.leaf(layer, table, d)}/version={_stamp()}"
         observation = Observation(f"rows_{uuid.uuid4().hex}")
         (df.observe(observation, F.count(F.lit(1)).alias("rows"))
            .write.mode("errorifexists").option("compression", "snappy").parquet(target))
         rows = int(observation.get.get("rows", 0) or 0)
-        return Published(layer, table, d, target, rows)
+        published = Published(layer, table, d, target, rows)
+        if commit:
+            self.commit([published])
+        return published
+
+    def commit(self, published: list[Published]) -> None:
+        """Make written versions visible to readers (one small marker file each)."""
+        for p in published:
+            self._fs(p.path).create(self._path(f"{p.path}/{COMMITTED}")).close()
 
     def publish_by_date(self, df: DataFrame, layer: str, table: str, run_dates, date_col: str = RUN_DATE,
                         schema: T.StructType | None = None, tasks_per_date: int | None = None,
@@ -135,18 +150,19 @@ class Lake:
                 fs.mkdirs(self._path(target).getParent())
                 if not fs.rename(self._path(source), self._path(target)):
                     raise OSError(f"could not move {source} to {target}")
-                fs.create(self._path(f"{target}/{SUCCESS}")).close()
+                fs.create(self._path(f"{target}/{COMMITTED}")).close()
             else:
                 empty = self.spark.createDataFrame([], out_schema)
                 empty.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+                fs.create(self._path(f"{target}/{COMMITTED}")).close()
             published.append(Published(layer, table, d, target, int(counts.get(d, 0)) if count_rows else None))
         fs.delete(self._path(staging), True)  # made by this call and now emptied of data
         return published
 
     # -- reading ------------------------------------------------------------
     def committed_versions(self, layer: str, table: str, run_date) -> list[str]:
-        markers = self._glob(f"{self.leaf(layer, table, run_date)}/version=*/{SUCCESS}")
-        return sorted(m[: -len(SUCCESS) - 1] for m in markers)
+        markers = self._glob(f"{self.leaf(layer, table, run_date)}/version=*/{COMMITTED}")
+        return sorted(m[: -len(COMMITTED) - 1] for m in markers)
 
     def latest(self, layer: str, table: str, run_date) -> str:
         versions = self.committed_versions(layer, table, run_date)
@@ -163,10 +179,10 @@ class Lake:
 
     def current_versions(self, layer: str, table: str) -> dict[dt.date, str]:
         """Newest committed version folder of every run date of a table."""
-        pattern = f"{self.table_root(layer, table)}/year=*/month=*/day=*/version=*/{SUCCESS}"
+        pattern = f"{self.table_root(layer, table)}/year=*/month=*/day=*/version=*/{COMMITTED}"
         latest: dict[dt.date, str] = {}
         for marker in sorted(self._glob(pattern)):
-            folder = marker[: -len(SUCCESS) - 1]
+            folder = marker[: -len(COMMITTED) - 1]
             parts = dict(p.split("=", 1) for p in folder.split("/") if "=" in p)
             d = dt.date(int(parts["year"]), int(parts["month"]), int(parts["day"]))
             latest[d] = folder
@@ -181,8 +197,8 @@ class Lake:
         The lake never deletes them itself; this listing is what a retention
         job may remove once no reader still uses them.
         """
-        pattern = f"{self.table_root(layer, table)}/year=*/month=*/day=*/version=*/{SUCCESS}"
-        committed = sorted(m[: -len(SUCCESS) - 1] for m in self._glob(pattern))
+        pattern = f"{self.table_root(layer, table)}/year=*/month=*/day=*/version=*/{COMMITTED}"
+        committed = sorted(m[: -len(COMMITTED) - 1] for m in self._glob(pattern))
         current = set(self.current_versions(layer, table).values())
         return [v for v in committed if v not in current]
 

@@ -117,3 +117,24 @@ def test_superseded_versions_are_listed_not_deleted(spark, lake):
     assert spark.read.parquet(first.path).count() == 2
     assert lake.latest("bronze", "orders", D) == second.path and other.path not in lake.superseded_versions(
         "bronze", "orders")
+
+
+def test_a_failing_table_leaves_neither_silver_table_visible(spark, lake):
+    from strata.plans.pipeline import build_silver_tables
+
+    class OneTableBreaks:
+        """Raw zone whose orders snapshot fails while being read (made up for the test)."""
+
+        def exists(self, table, run_date):
+            return True
+
+        def read(self, table, run_date):
+            if table == "users":
+                return spark.createDataFrame([(1, "A", "a@x.com", None)],
+                                             "user_id bigint, full_name string, email string, "
+                                             "signup_date timestamp_ntz")
+            return _orders(spark).withColumn("order_id", F.raise_error(F.lit("lost source")).cast("bigint"))
+
+    with pytest.raises(Exception):
+        build_silver_tables(OneTableBreaks(), lake, D)
+    assert not lake.exists("silver", "stg_users", D) and not lake.exists("silver", "stg_orders", D)
