@@ -265,22 +265,29 @@ def build_dates(raw, lake: Lake, dates, count_rows: bool = False, checks: bool =
     keys = (RUN_DATE,)
     users = raw.history("users", dates[0], dates[-1]).filter(_in_dates(dates))
     orders = raw.history("orders", dates[0], dates[-1]).filter(_in_dates(dates))
-    # Silver is a projection of the scan: written by the scan tasks, without a shuffle.
-    lake.publish_by_date(stg_users_model(users, keys), "silver", "stg_users", dates, spread=False, count_rows=False)
-    lake.publish_by_date(stg_orders_model(orders, keys), "silver", "stg_orders", dates, spread=False,
-                         count_rows=False)
+    # Silver is a projection of the scan: written by the scan tasks, without a shuffle. Both silver
+    # tables of all dates are committed together once both are written; the same holds for gold.
+    silver = [
+        *lake.publish_by_date(stg_users_model(users, keys), "silver", "stg_users", dates, spread=False,
+                              count_rows=False, commit=False),
+        *lake.publish_by_date(stg_orders_model(orders, keys), "silver", "stg_orders", dates, spread=False,
+                              count_rows=False, commit=False),
+    ]
+    lake.commit(silver)
     s_users = lake.history("silver", "stg_users", dates[0], dates[-1]).filter(_in_dates(dates))
     s_orders = lake.history("silver", "stg_orders", dates[0], dates[-1]).filter(_in_dates(dates))
     if checks:
         results = silver_rule_results(s_users, s_orders, keys).select(
             RUN_DATE, "rule", "table_name", "column_name", "failures")
         lake.publish_by_date(results, "silver", "quality_checks", dates, count_rows=False)
-    return {
+    gold = {
         "dim_users": lake.publish_by_date(dim_users_model(s_users, s_orders, keys), "gold", "dim_users", dates,
-                                          count_rows=count_rows),
+                                          count_rows=count_rows, commit=False),
         "fct_daily_sales": lake.publish_by_date(fct_daily_sales_model(s_orders, keys), "gold", "fct_daily_sales",
-                                                dates, count_rows=count_rows),
+                                                dates, count_rows=count_rows, commit=False),
     }
+    lake.commit([p for written in gold.values() for p in written])
+    return gold
 
 
 def _in_dates(dates) -> Column:

@@ -107,7 +107,7 @@ class Lake:
 
     def publish_by_date(self, df: DataFrame, layer: str, table: str, run_dates, date_col: str = RUN_DATE,
                         schema: T.StructType | None = None, tasks_per_date: int | None = None,
-                        spread: bool = True, count_rows: bool = True) -> list[Published]:
+                        spread: bool = True, count_rows: bool = True, commit: bool = True) -> list[Published]:
         """Publish many run dates from one distributed write, each date separately.
 
         ``df`` holds all dates in ``date_col``. One job writes it partitioned by
@@ -125,7 +125,8 @@ class Lake:
         ``spread=False`` the rows are written by the tasks that hold them, with
         no shuffle: right for projections of a scan whose tasks each hold
         few run dates. ``count_rows`` adds a per-date row count read from the
-        written files (``rows`` is None without it).
+        written files (``rows`` is None without it). With ``commit=False`` the
+        versions stay invisible until :meth:`commit`.
         """
         dates = sorted({as_date(d) for d in run_dates})
         out_schema = schema or T.StructType([f for f in df.schema.fields if f.name != date_col])
@@ -150,13 +151,13 @@ class Lake:
                 fs.mkdirs(self._path(target).getParent())
                 if not fs.rename(self._path(source), self._path(target)):
                     raise OSError(f"could not move {source} to {target}")
-                fs.create(self._path(f"{target}/{COMMITTED}")).close()
             else:
                 empty = self.spark.createDataFrame([], out_schema)
                 empty.write.mode("errorifexists").option("compression", "snappy").parquet(target)
-                fs.create(self._path(f"{target}/{COMMITTED}")).close()
             published.append(Published(layer, table, d, target, int(counts.get(d, 0)) if count_rows else None))
         fs.delete(self._path(staging), True)  # made by this call and now emptied of data
+        if commit:
+            self.commit(published)
         return published
 
     # -- reading ------------------------------------------------------------
