@@ -45,3 +45,30 @@ def test_history_pushes_the_range_to_the_scan(spark, sf_small):
 def test_top_buyers_is_a_top_k(spark, sf_small):
     plan = _plan(analytics.top_buyers(spark, sf_small))
     assert "TakeOrderedAndProject" in plan or "limit=100" in plan.replace(" ", "")
+
+
+def _first_shuffle_input(plan: str) -> str:
+    lines = [line for line in plan.split("== Initial Plan ==")[-1].split("\n") if line.strip()]
+    deepest = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    return lines[deepest + 1]
+
+
+def test_history_comparisons_reduce_before_shuffling_and_scan_once(spark, sf_small):
+    from strata.plans import identity
+    for job in (history.deleted_orders, history.late_arriving_orders, history.order_status_transitions,
+                history.user_snapshot_diff, history.fact_restatements, identity.rebuild_user_history):
+        plan = _plan(job(spark, sf_small))
+        assert plan.count("FileScan") == 1, job.__name__
+        assert "SortAggregate" not in plan, job.__name__
+        first = _first_shuffle_input(plan)
+        assert "HashAggregate" in first or "WindowGroupLimit" in first, (job.__name__, first)
+
+
+def test_rollup_and_fact_aggregate_map_side(spark, sf_small):
+    raw = raw_zone(spark, sf_small)
+    users = stg_users_model(raw.read("users", "2026-08-11"))
+    orders = stg_orders_model(raw.read("orders", "2026-08-11"))
+    for df in (dim_users_model(users, orders), fct_daily_sales_model(orders)):
+        plan = _plan(df)
+        assert "partial_" in _first_shuffle_input(plan)
+        assert "SortAggregate" not in plan
