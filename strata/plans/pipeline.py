@@ -107,7 +107,7 @@ def build_silver_tables(raw, lake: Lake, run_date) -> list[Published]:
     missing = [t for t in SOURCE_TABLES if not raw.exists(t, d)]
     if missing:
         raise SnapshotMissing(f"raw snapshot of {', '.join(missing)} missing for run date {d.isoformat()}")
-    users, orders = raw.read("users", d), raw.read("orders", d)
+    users, orders = raw.read("users", d, check=False), raw.read("orders", d, check=False)
     written = _all_or_raise({
         "stg_users": lambda: lake.publish(stg_users_model(users), "silver", "stg_users", d, commit=False),
         "stg_orders": lambda: lake.publish(stg_orders_model(orders), "silver", "stg_orders", d, commit=False),

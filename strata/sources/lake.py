@@ -226,7 +226,8 @@ class LakeLayer:
         self.lake = lake
         self.layer = layer
 
-    def read(self, table: str, run_date) -> DataFrame:
+    def read(self, table: str, run_date, check: bool = True) -> DataFrame:
+        # Resolving the newest committed version already fails for a missing date.
         return self.lake.read(self.layer, table, run_date)
 
     def exists(self, table: str, run_date) -> bool:

@@ -107,8 +107,8 @@ class RawSnapshots:
         self.tables = tables
         self.names = dict(names or RAW_SNAPSHOT_TABLES)
 
-    def read(self, table: str, run_date) -> DataFrame:
-        return self.tables.snapshot(self.names[table], run_date)
+    def read(self, table: str, run_date, check: bool = True) -> DataFrame:
+        return self.tables.snapshot(self.names[table], run_date, check=check)
 
     def exists(self, table: str, run_date) -> bool:
         return self.tables.exists(self.names[table], run_date)

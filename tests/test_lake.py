@@ -128,13 +128,13 @@ def test_a_failing_table_leaves_neither_silver_table_visible(spark, lake):
         def exists(self, table, run_date):
             return True
 
-        def read(self, table, run_date):
+        def read(self, table, run_date, check=True):
             if table == "users":
                 return spark.createDataFrame([(1, "A", "a@x.com", None)],
                                              "user_id bigint, full_name string, email string, "
                                              "signup_date timestamp_ntz")
             return _orders(spark).withColumn("order_id", F.raise_error(F.lit("lost source")).cast("bigint"))
 
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="lost source"):
         build_silver_tables(OneTableBreaks(), lake, D)
     assert not lake.exists("silver", "stg_users", D) and not lake.exists("silver", "stg_orders", D)
