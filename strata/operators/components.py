@@ -1,15 +1,11 @@
-"""Connected components of a bipartite graph (items linked through shared keys).
-
-Distributed min-label propagation with shortcuts: every item starts with its
-own id as label; each round, every key takes the smallest label of its items,
-every item the smallest label of its keys, and then every item jumps to the
-label of its label (labels are item ids). Rounds repeat until no label
-changes; the jumps let long chains converge in about logarithmically many
-rounds instead of one round per link. Each round is two aggregations with partial (map-side)
-minimums, so a key shared by a third of all items is reduced per task before
-it is shuffled. Labels are checkpointed to the shared checkpoint folder every
-round, so lineage stays one round long and a lost executor costs at most one
-round.
+"""Connected components by distributed min-label propagation with shortcuts.
+
+Items start with their own id as label. Each round, every item takes the smallest
+label among its neighbours and then jumps to the label of its label, so long chains
+converge in about logarithmically many rounds. Labels of labels are looked up once per
+distinct label. All joins are plain equi-joins without a grouping above them on the
+joined key, so adaptive execution can split the rows of one giant component over many
+tasks. Labels are checkpointed every round: lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -17,31 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import checked_join
 from strata.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, item: str, key: str, max_rounds: int = 100) -> DataFrame:
-    """(item, component) for every item of ``edges`` (item, key); component = smallest item id in it.
+def components_of_pairs(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """(item, component) for every item of ``pairs``; component = smallest item it is linked to.
+
+    Pairs with a NULL on either side link nothing; the other side is its own component.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    links = (pairs.filter(F.col(left) != F.col(right))
+             .select(F.explode(F.array(F.struct(F.col(left).alias("item"), F.col(right).alias("other")),
+                                       F.struct(F.col(right).alias("item"), F.col(left).alias("other")))).alias("link"))
+             .select("link.*").distinct().checkpoint())
+    labels = (pairs.select(F.explode(F.array(left, right)).alias("item")).filter("item IS NOT NULL").distinct()
+              .withColumn("label", F.col("item")).checkpoint())
+    changed = True
+    while changed:
+        near = (links.join(labels, "item").groupBy("other").agg(F.min("label").alias("near"))
+                .withColumnRenamed("other", "item"))
+        spread = (labels.join(near, "item", "left")
+                  .select("item", F.col("label").alias("old"), F.least("label", "near").alias("label")).checkpoint())
+        targets = spread.select(F.col("label").alias("item")).distinct()
+        jumps = targets.join(spread, "item").select(F.col("item").alias("label"), F.col("label").alias("jump"))
+        moved = (spread.join(jumps, "label").select("item", F.col("jump").alias("label"), (F.col("jump") < F.col("old")).alias("changed"))
+                 .checkpoint())
+        changed = not moved.filter("changed").isEmpty()
+        labels = moved.select("item", "label")
+    return labels.withColumnRenamed("label", "component")
+
+
+def connected_components(edges: DataFrame, item: str, key: str) -> DataFrame:
+    """(item, component) for items linked through shared keys; component = smallest item id in it.
 
-    Items whose key is NULL only appear as their own component.
+    Every key links its items to the smallest of them. Items whose key is NULL only
+    appear as their own component.
     """
-    checkpoint_dir(edges.sparkSession)
-    links = edges.filter(F.col(key).isNotNull()).select(item, key).distinct().checkpoint()
-    labels = edges.select(item).distinct().withColumn("label", F.col(item)).checkpoint()
-    for _ in range(max_rounds):
-        key_min = links.join(labels, item).groupBy(key).agg(F.min("label").alias("key_label"))
-        # A key shared by a third of all items must not gather its links in one task.
-        proposed = checked_join(links, key_min, [key]).groupBy(item).agg(F.min("key_label").alias("proposed"))
-        propagated = (labels.join(proposed, item, "left")
-                      .select(item, F.col("label").alias("old"),
-                              F.least("label", F.coalesce("proposed", "label")).alias("label")))
-        parents = propagated.select(F.col(item).alias("parent"), F.col("label").alias("parent_label"))
-        jumped = (propagated.join(parents, propagated["label"] == parents["parent"], "left")
-                  .select(item, "old", F.least("label", F.coalesce("parent_label", "label")).alias("label")))
-        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select(item, "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    centres = edges.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(item).alias("centre"))
+    pairs = edges.join(centres, key, "left").select(F.col(item).alias("a"), F.coalesce("centre", item).alias("b")).distinct()
+    return components_of_pairs(pairs, "a", "b").withColumnRenamed("item", item)

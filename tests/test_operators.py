@@ -53,6 +53,12 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find_components(edges)
 
 
+def test_one_giant_component_and_null_keys(spark):
+    rows = [(i, "shared") for i in range(3000)] + [(3000, None), (2999, "tail"), (3001, "tail")]
+    got = connected_components(spark.createDataFrame(rows, "item bigint, key string").repartition(8), "item", "key")
+    assert {(r.component, r["count"]) for r in got.groupBy("component").count().collect()} == {(0, 3001), (3000, 1)}
+
+
 def test_heavy_hitters_are_exact_and_complete(spark):
     rows = [(1,)] * 300 + [(2,)] * 40 + [(None,)] * 50 + [(i,) for i in range(100, 700)]
     random.Random(3).shuffle(rows)
@@ -148,7 +154,7 @@ def test_conform_casts_and_fails_on_bad_values(spark):
 
 def test_connected_components_on_a_long_chain(spark):
     edges = [(i, f"link{i}") for i in range(300)] + [(i + 1, f"link{i}") for i in range(300)]
-    got = connected_components(spark.createDataFrame(edges, "item bigint, key string"), "item", "key", max_rounds=30)
+    got = connected_components(spark.createDataFrame(edges, "item bigint, key string"), "item", "key")
     assert {r.component for r in got.collect()} == {0}
 
 
