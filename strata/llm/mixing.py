@@ -129,3 +129,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weights 5, 2, 1 over the sources takes."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def repeat_to_mix(docs: DataFrame) -> DataFrame:
+    """The documents as the mix takes them: as often as their taken words fill them, rounded at random by id.
+
+    A document taken by half stays whole in half of such cases, so the sources keep their shares
+    and no text is cut; one that is taken twice appears twice.
+    """
+    taken = mix_sources(docs, total_share=1.0)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED + 1)), F.lit(1 << 20)) / (1 << 20)
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0).cast("int")
+    repeats = taken.select("doc_id", times.alias("times")).filter("times > 0")
+    return docs.join(repeats, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)

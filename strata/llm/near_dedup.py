@@ -12,8 +12,8 @@
    a spanning forest of its links and never all of its pairs.
 4. Connected components of the verified links give every document its group.
 
-With bands of ten registers, a pair exactly at similarity 0.85 misses all 40 buckets with a
-probability of about 2e-4; higher similarities miss practically never.
+With bands of ten registers, a pair exactly at similarity 0.85 misses all 56 buckets with a
+probability of about 5e-6; higher similarities miss practically never.
 
 Defined results: a text with fewer than five words is one shingle, its whole sequence; NULL,
 empty and blank texts have no shingles and are linked with nothing. Other columns are ignored.
@@ -33,7 +33,7 @@ from strata.llm.text_arrays import find_words, hash_words, mix, powers, shingle_
 from strata.operators.components import components_of_pairs
 
 SHINGLE_WORDS = 5
-BANDS, BAND_REGISTERS = 40, 10
+BANDS, BAND_REGISTERS = 56, 10
 # Register value k stands for minima in (SPACING**-k, SPACING**(1 - k)], k from 0 to MAX_REGISTER.
 SPACING, MAX_REGISTER = 1.001, 65_534
 BLOCK = 256  # classes of a family compared at once
