@@ -28,15 +28,24 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table, stored
 from strata.llm.text_arrays import find_words, hash_words, text_chunks
 
-STATES, CLASSES = 8, 1 << 16
-ROUNDS = 4
+STATES, CLASSES = 6, 1 << 16
+ROUNDS = 3
 SEGMENT = 128  # Baum-Welch runs on stretches of this many tokens; scoring on whole texts
 SMOOTHING = 0.1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+TRAINING_TOKENS = 1 << 18  # handled at once by Baum-Welch
 END = np.uint64(0x0E0D0F7E87)  # stands for the end of a text among the word hashes
 
 BLOCK_SCHEMA = ("block bigint, doc_ids array<bigint>, held_out array<boolean>, first binary, tokens binary, "
-                "vocabulary array<bigint>, counts array<bigint>")
+                "classes binary, vocabulary array<bigint>, counts array<int>")
+
+
+def _squeeze(tokens: np.ndarray) -> bytes:
+    return len(tokens).to_bytes(8, "little") + pa.compress(tokens.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], 4 * int.from_bytes(data[:8], "little"), codec="zstd"), "<u4")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +63,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "block": pa.array([hash((ids[0].as_py(), len(ids), len(hashes)))]), "doc_ids": [ids.to_pylist()],
                 "held_out": [held.to_pylist()], "first": [first.astype("<i8").tobytes()],
-                "tokens": [tokens.astype("<u4").tobytes()],
+                "tokens": [_squeeze(tokens.astype("<u4"))], "classes": [(vocabulary % np.uint64(CLASSES)).astype("<u2").tobytes()],
                 "vocabulary": pa.array([vocabulary.view(np.int64)], pa.list_(pa.int64())),
-                "counts": pa.array([counts], pa.list_(pa.int64()))})
+                "counts": pa.array([counts], pa.list_(pa.int32()))})
 
 
 class StateModel:
@@ -73,7 +82,9 @@ class StateModel:
 
     @classmethod
     def from_counts(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> StateModel:
-        start, move, emit = start + 1, move + 1, emit + 1e-3
+        """Totals become probabilities; a state leans on the overall share of each class where it saw little."""
+        overall = emit.sum(1, keepdims=True) + 1e-4
+        start, move, emit = start + 1, move + 1, emit + 10 * overall / overall.sum()
         return cls(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -105,11 +116,11 @@ class StateModel:
             state = state / scales[-1]
             ahead.append(state)
         moves, emits = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
-        shares = np.empty((len(classes), STATES))
-        back = np.ones((0, STATES))
+        shares = np.empty((len(classes), STATES), self.emit.dtype)
+        back = np.ones((0, STATES), self.emit.dtype)
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
-            back = np.concatenate([back, np.ones((n - len(back), STATES))])
+            back = np.concatenate([back, np.ones((n - len(back), STATES), back.dtype)])
             shares[begins[:n] + t] = ahead[t] * back
             if t:
                 back = self.emit[classes[begins[:n] + t]] * back / scales[t]
@@ -122,9 +133,7 @@ class StateModel:
 
 def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, text boundaries and the class of each vocabulary entry."""
-    vocabulary = np.asarray(row["vocabulary"], np.int64).view(np.uint64)
-    return (np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["first"], "<i8"),
-            (vocabulary % np.uint64(CLASSES)).astype(np.int64))
+    return _unsqueeze(row["tokens"]), np.frombuffer(row["first"], "<i8"), np.frombuffer(row["classes"], "<u2")
 
 
 def _expect(model: StateModel):
@@ -142,13 +151,18 @@ def _expect(model: StateModel):
                 kept = np.repeat(first[training] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
                 ends = np.cumsum(lengths)
                 cuts = np.union1d(np.arange(0, ends[-1], SEGMENT), np.append(0, ends))
-                for total, part in zip(totals, model.expected_counts(classes[tokens[kept]], cuts), strict=True):
-                    total += part
+                sequence = classes[tokens[kept]]
+                while len(cuts) > 1:
+                    part = cuts[: max(2, np.searchsorted(cuts, cuts[0] + TRAINING_TOKENS))]
+                    counts = model.expected_counts(sequence[part[0] : part[-1]], part - part[0])
+                    for total, counted in zip(totals, counts, strict=True):
+                        total += counted
+                    cuts = cuts[len(part) - 1 :]
         starts, moves, emits = totals
         seen = np.flatnonzero(emits.any(1))
         values = np.concatenate([starts[None], moves, emits[seen]])
         keys = np.concatenate([np.arange(-STATES - 1, 0), seen])
-        yield pa.record_batch([pa.array(keys), *(pa.array(values[:, k]) for k in range(STATES))],
+        yield pa.record_batch([pa.array(keys), *(pa.array(np.ascontiguousarray(values[:, k])) for k in range(STATES))],
                               names=["key", *(f"s{k}" for k in range(STATES))])
 
     return expect
@@ -157,9 +171,10 @@ def _expect(model: StateModel):
 def train(blocks: DataFrame, rounds: int = ROUNDS) -> StateModel:
     """Baum-Welch over the training documents of all blocks."""
     model, names = StateModel.untrained(), [f"s{k}" for k in range(STATES)]
-    wanted = blocks.select("held_out", "first", "tokens", "vocabulary")
+    wanted = blocks.select("held_out", "first", "tokens", "classes")
     for _ in range(rounds):
-        expected = wanted.mapInArrow(_expect(model), "key bigint, " + ", ".join(f"{s} double" for s in names))
+        single = StateModel(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))
+        expected = wanted.mapInArrow(_expect(single), "key bigint, " + ", ".join(f"{s} double" for s in names))
         # At most one row per class and state, whatever the size of the corpus.
         totals = expected.groupBy("key").agg(*(F.sum(s).alias(s) for s in names)).toPandas().set_index("key")
         full = totals.reindex(range(-STATES - 1, CLASSES), fill_value=0.0).to_numpy()
@@ -208,7 +223,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     known = counted.groupBy("block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "known"))), lambda x: x["known"]).alias("known"))
     model = train(blocks)
-    return blocks.drop("counts").join(known, "block").mapInArrow(
+    return blocks.drop("vocabulary", "counts").join(known, "block").mapInArrow(
         _score(model, mass, int(per_class["tokens"].sum()), int(per_class["words"].sum())),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
