@@ -22,8 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_status(status: Column | str) -> Column:
-    """Upper-case the raw status character by character; spaces are kept."""
-    return F.upper(_col(status))
+    """Upper-case the raw status character by character; spaces are kept.
+
+    A character without a single upper-case one ('ß') stays as it is.
+    """
+    text = _col(status)
+    one_by_one = F.array_join(F.transform(F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
+    return F.when(F.length(F.upper(text)) == F.length(text), F.upper(text)).otherwise(one_by_one)
 
 
 # Characters whose whole-string lower case differs from their own lower case:

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes, applied to the value after trimming spaces.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,8 @@ def _col(c: Column | str) -> Column:
 def parse_amount(text: Column | str, scale: int = 2, precision: int = 18) -> Column:
     """Amount text -> decimal(precision, scale), rounded half up; NULL unless it converts."""
     t = F.trim(_col(text))
-    exact = t.try_cast("decimal(38,18)")
+    # Half up is decided by the first digit beyond the scale, so later ones are cut, not rounded, before.
+    exact = F.regexp_replace(t, rf"(\.[0-9]{{{scale + 1}}})[0-9]+\z", "$1").try_cast(f"decimal(38,{scale + 1})")
     rounded = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
     return F.when(t.rlike(AMOUNT_PATTERN), rounded)
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import deduplicate
-from strata.operators.joins import checked_join
 
 
 def latest_change(changes: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
@@ -29,7 +28,7 @@ def upsert(previous: DataFrame, delta: DataFrame, key: str, columns: Sequence[st
     """
     cols = list(columns)
     delta_keys = delta.filter(F.col(key).isNotNull()).select(key).distinct()
-    kept = checked_join(previous.select(*cols), delta_keys, [key], "left_anti")
+    kept = previous.select(*cols).join(delta_keys, key, "left_anti")
     return kept.unionByName(delta.select(*cols))
 
 
@@ -40,6 +39,6 @@ def apply_changes(base: DataFrame, winners: DataFrame, key: str, columns: Sequen
     ``winners`` must hold at most one change per key (see :func:`latest_change`).
     """
     cols = list(columns)
-    kept = checked_join(base.select(*cols), winners.select(key), [key], "left_anti")
+    kept = base.select(*cols).join(winners.select(key), key, "left_anti")
     live = winners.filter(F.col(op_col) != F.lit(delete_op)).select(*cols)
     return kept.unionByName(live)

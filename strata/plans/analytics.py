@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import COMPLETED, RECOGNIZED_STATUSES, clean_status, email_key
-from strata.operators.joins import checked_join
 from strata.plans.marts import MONEY_SUM, completed_spend, dim_users_model, user_order_rollup_model, zero_money
 from strata.plans.pipeline import DEFAULT_RUN_DATE, raw_zone
 from strata.plans.staging import stg_orders_model, stg_users_model
@@ -112,7 +111,7 @@ def orphan_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DAT
     buyers = orders.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     orphan_ids = buyers.join(_known_user_ids(users), "user_id", "left_anti")
     rows = orders.select("order_id", "user_id", "created_at", "order_amount")
-    return checked_join(rows, orphan_ids, ["user_id"], "left_semi").select(
+    return rows.join(orphan_ids, "user_id", "left_semi").select(
         "order_id", "user_id", "created_at", "order_amount")
 
 

@@ -159,7 +159,7 @@ def incremental_extract_feed(spark: SparkSession, tables_dir: str, base_run_date
     result = upsert(_feed_base(spark, tables_dir, base_run_date), winning_changes(changes), "order_id",
                     CURRENT_ORDER_COLUMNS)
     lake = open_lake(spark, lake_root, "feed")
-    pub = lake.publish(result, "bronze", "orders_incremental", hi.date())
+    pub = lake.publish(result, "bronze", "orders", hi.date())
     return spark.read.parquet(pub.path)
 
 

@@ -207,14 +207,16 @@ class Lake:
         """Current snapshots of all run dates in ``[start, end]``, labelled by ``run_date``.
 
         Only the folders of dates in range are opened: the date range is
-        resolved against folder names before any file is read.
+        resolved against folder names before any file is read. A column that only
+        some dates have is NULL on the others.
         """
         lo = as_date(start) if start is not None else dt.date.min
         hi = as_date(end) if end is not None else dt.date.max
         paths = [p for d, p in sorted(self.current_versions(layer, table).items()) if lo <= d <= hi]
         if not paths:
             raise SnapshotMissing(f"{layer}.{table} has no snapshot between {lo} and {hi}")
-        df = self.spark.read.option("basePath", self.table_root(layer, table)).parquet(*paths)
+        df = (self.spark.read.option("basePath", self.table_root(layer, table)).option("mergeSchema", "true")
+              .parquet(*paths))
         return (df.withColumn(RUN_DATE, F.make_date("year", "month", "day"))
                   .drop("year", "month", "day", "version"))
 

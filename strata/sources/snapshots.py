@@ -44,6 +44,11 @@ class SourceTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Path pattern that streams a table stored as one file or as a folder; a missing table is an error."""
+        _ = self.table(name).schema
+        return f"{self.path(name)}*"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

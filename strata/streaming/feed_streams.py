@@ -72,15 +72,12 @@ LAG_SCHEMA = T.StructType([
 LATE_AFTER_SECONDS = 3600
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed files under ``folder`` as a stream (files are picked up in arrival order)."""
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed files at ``path`` (a file, a folder or a pattern) as a stream, in arrival order."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str):
@@ -142,35 +139,24 @@ def current_table(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
 
 
 def stream_feed_upsert(spark: SparkSession, tables_dir: str, base_run_date=FEED_BASE_RUN_DATE,
-                       root: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current orders after merging the whole order feed, read as a stream, into the last snapshot."""
     root = root or work_folder(spark, "feed-upsert")
-    run_feed_upsert(read_feed_stream(spark, tables_dir, "order_feed.parquet", max_files_per_trigger), root)
+    run_feed_upsert(read_feed_stream(spark, SourceTables(spark, tables_dir).stream_path("order_feed"), max_files_per_trigger), root)
     compact_changes(spark, root)
     base = SourceTables(spark, tables_dir).snapshot("order_snapshots", base_run_date).select(*CURRENT_ORDER_COLUMNS)
     return current_table(spark, base, root)
 
 
 # -- hourly change counts ---------------------------------------------------------
-def hourly_changes(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def hourly_changes(stream: DataFrame) -> DataFrame:
     """Distinct changes (re-deliveries collapsed) per hour of change time and operation.
 
-    Re-deliveries can arrive days late, so by default the de-duplication keeps
-    its keys without a watermark: exact, with state that grows with the number
-    of distinct changes (use the RocksDB state store on clusters). With
-    ``dedup_horizon`` (e.g. ``"14 days"``) state is bounded by a watermark on
-    arrival time instead, and a copy arriving later than the horizon after
-    the first one is counted again.
+    Re-deliveries can arrive days late, so the de-duplication keeps its keys without a
+    watermark: exact, with state that grows with the number of distinct changes (use the
+    RocksDB state store on clusters).
     """
-    updated = parse_timestamp("updated_at")
-    valid = stream.filter(updated.isNotNull())
-    if dedup_horizon:
-        # Watermarks need a zoned timestamp; the arrival time only bounds state here.
-        distinct = (valid.withColumn("arrival", F.col("received_at").cast("timestamp"))
-                    .withWatermark("arrival", dedup_horizon)
-                    .dropDuplicatesWithinWatermark(list(CHANGE_COLUMNS)))
-    else:
-        distinct = valid.dropDuplicates(list(CHANGE_COLUMNS))
+    distinct = stream.filter(parse_timestamp("updated_at").isNotNull()).dropDuplicates(list(CHANGE_COLUMNS))
     return (distinct.groupBy(hour_start(parse_timestamp("updated_at")).alias("window_start"),
                              normalize_op("op").alias("op"))
             .agg(F.count(F.lit(1)).alias("changes")))
@@ -185,7 +171,7 @@ def run_complete(result: DataFrame, root: str, name: str):
 def feed_changes_hourly(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Distinct order changes per hour of change time and operation, with the feed read as a stream."""
     root = root or work_folder(spark, "feed-hourly")
-    run_complete(hourly_changes(read_feed_stream(spark, tables_dir, "order_feed.parquet", 1)), root, "hourly")
+    run_complete(hourly_changes(read_feed_stream(spark, SourceTables(spark, tables_dir).stream_path("order_feed"))), root, "hourly")
     return read_latest(spark, root, "hourly", HOURLY_SCHEMA)
 
 
@@ -201,5 +187,5 @@ def arrival_lag(stream: DataFrame) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows, largest delivery delay and rows over an hour late, per hour of arrival, over the streamed feed."""
     root = root or work_folder(spark, "feed-lag")
-    run_complete(arrival_lag(read_feed_stream(spark, tables_dir, "order_feed.parquet", 1)), root, "lag")
+    run_complete(arrival_lag(read_feed_stream(spark, SourceTables(spark, tables_dir).stream_path("order_feed"))), root, "lag")
     return read_latest(spark, root, "lag", LAG_SCHEMA)

@@ -18,6 +18,7 @@ from strata.plans.landings import FAILED, SUCCESS
 from strata.plans.pipeline import SOURCE_TABLES, build_dates, open_lake, raw_zone
 from strata.session import work_folder
 from strata.sources.lake import Lake
+from strata.sources.snapshots import SourceTables
 from strata.streaming.sinks import read_all, read_latest, write_batch
 
 LANDINGS_SCHEMA = T.StructType([
@@ -51,14 +52,11 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
-def read_landings_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_landings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LANDINGS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(builder, checkpoint: str):
@@ -96,7 +94,7 @@ def run_landing_status(stream: DataFrame, root: str):
 def landing_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landing attempts, failures, success times and readiness per run date and table, over the streamed log."""
     root = root or work_folder(spark, "landing-status")
-    run_landing_status(read_landings_stream(spark, tables_dir, "landings.parquet"), root)
+    run_landing_status(read_landings_stream(spark, SourceTables(spark, tables_dir).stream_path("landings")), root)
     return read_latest(spark, root, "status", STATUS_SCHEMA)
 
 
@@ -115,7 +113,11 @@ def run_refresh(stream: DataFrame, raw, lake: Lake, root: str):
         latest = (read_all(spark, root, "landed", LANDED_SCHEMA)
                   .filter(F.col("run_date").isin(touched))
                   .groupBy("run_date").pivot("table_name", list(SOURCE_TABLES)).agg(F.max("landing_id")))
-        ready = latest.filter(F.col("users").isNotNull() & F.col("orders").isNotNull()).collect()
+        # A batch replayed after a stop finds its dates in the build log and leaves them alone.
+        done = {(r["run_date"], r["users_landing_id"], r["orders_landing_id"])
+                for r in read_all(spark, root, "builds", BUILD_SCHEMA).filter(F.col("run_date").isin(touched)).collect()}
+        ready = [r for r in latest.filter(F.col("users").isNotNull() & F.col("orders").isNotNull()).collect()
+                 if (r["run_date"], r["users"], r["orders"]) not in done]
         if not ready:
             return
         built = build_dates(raw, lake, [r["run_date"] for r in ready], count_rows=True, checks=True)
@@ -140,5 +142,6 @@ def refresh_on_arrival(spark: SparkSession, tables_dir: str, root: str | None =
     """Stream the landing log and rebuild silver and gold of each fully landed run date."""
     root = root or work_folder(spark, "refresh")
     lake = open_lake(spark, lake_root, "lake")
-    run_refresh(read_landings_stream(spark, tables_dir, "landings.parquet"), raw_zone(spark, tables_dir), lake, root)
+    stream = read_landings_stream(spark, SourceTables(spark, tables_dir).stream_path("landings"))
+    run_refresh(stream, raw_zone(spark, tables_dir), lake, root)
     return builds(spark, root)

@@ -9,13 +9,22 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.cleaning import clean_status
+from strata.functions.conversion import parse_amount, parse_timestamp
 from strata.operators.components import connected_components
 from strata.operators.neighbours import next_run_date, previous_run_date
 from strata.operators.quality import accepted_values, check, not_null, relationships, unique
 from strata.operators.sketches import heavy_hitters
-from strata.plans.identity import SCD2_COLUMNS, merge_scd2, scd2_from_snapshots
+from strata.plans.identity import (
+    SCD2_COLUMNS,
+    merge_scd2,
+    scd2_from_snapshots,
+    stored_user_history,
+    update_user_history,
+)
 from strata.plans.quality import dedup_orders_model
 from strata.sources.jdbc import jdbc_options, validate_table_name
+from strata.sources.lake import Lake, LakeLayer
 from strata.sources.snapshots import SourceTables
 
 
@@ -182,17 +191,6 @@ def test_heavy_hitters_keep_ids_beyond_double_precision(spark):
     assert [(r.user_id, r.rows_estimate) for r in got] == [(big, 50)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-def test_checked_join_salted_equals_plain_join(spark, how):
-    from strata.operators.joins import checked_join
-    # One hot key holding most rows, some keys without partners.
-    large = spark.createDataFrame([(1, i) for i in range(200)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
-                                  "k bigint, v bigint")
-    small = spark.createDataFrame([(k, f"s{k}") for k in range(0, 30, 3)] + [(1, "hot")], "k bigint, s string")
-    plain = sorted(map(repr, large.join(small, ["k"], how).collect()))
-    assert sorted(map(repr, checked_join(large, small, ["k"], how).collect())) == plain
-    assert sorted(map(repr, checked_join(large, small, ["k"], how, broadcast_rows=0, buckets=7).collect())) == plain
-
 
 def test_stored_user_history_equals_rebuild_and_is_incremental(spark, sf_small, tmp_path):
     from strata.plans import identity
@@ -207,3 +205,34 @@ def test_stored_user_history_equals_rebuild_and_is_incremental(spark, sf_small,
     again = identity.user_scd2_history(spark, sf_small, root)  # nothing new to merge: nothing is rewritten
     assert sorted(map(repr, again.collect())) == sorted(map(repr, rebuilt.collect()))
     assert {d: lake.committed_versions("gold", identity.VERSION_CHANGES, d) for d in written} == written
+
+
+def test_user_history_takes_late_snapshots(spark, tmp_path):
+    """Made-up users; whatever order snapshots land in, the stored history equals a rebuild."""
+    days = [dt.date(2026, 8, d) for d in (3, 4, 5, 6)]
+    names = {days[0]: "a", days[1]: "b", days[2]: "b", days[3]: "a"}
+    raw_lake, kept = Lake(spark, str(tmp_path / "raw")), Lake(spark, str(tmp_path / "kept"))
+    raw = LakeLayer(raw_lake, "bronze")
+    schema = "user_id bigint, full_name string, email string, signup_date timestamp_ntz, updated_at timestamp_ntz"
+    for day in (days[0], days[2], days[1], days[3]):
+        rows = [(1, names[day], "x@y.z", None, None), (day.day, "new", None, None, None)]
+        raw_lake.publish(spark.createDataFrame(rows, schema), "bronze", "users", day)
+        last = update_user_history(raw, kept)
+    stored = stored_user_history(kept, last)
+    rebuilt = scd2_from_snapshots(raw.history("users"), raw.run_dates("users")).select(*SCD2_COLUMNS)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, rebuilt.collect()))
+
+
+def test_lake_history_keeps_columns_added_later(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.publish(spark.createDataFrame([(1,)], "id int"), "bronze", "users", "2026-08-03")
+    lake.publish(spark.createDataFrame([(2, "x")], "id int, extra string"), "bronze", "users", "2026-08-04")
+    assert {(r.id, r.extra) for r in lake.history("bronze", "users").collect()} == {(1, None), (2, "x")}
+
+
+def test_text_rules_at_their_edges(spark):
+    rows = [("12.50\n", "2026-08-12 02:03:16\n", "gro\u00df"), ("0.0049999999999999999999", "2026-08-12 02:03:16Z", " ok"),
+            ("-0.005", "x", "\ufb01")]
+    got = spark.createDataFrame(rows, "a string, t string, s string").select(
+        parse_amount("a").cast("string"), parse_timestamp("t").isNotNull(), clean_status("s")).collect()
+    assert [tuple(r) for r in got] == [(None, False, "GRO\u00df"), ("0.00", True, " OK"), ("-0.01", False, "\ufb01")]

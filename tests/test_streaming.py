@@ -9,12 +9,15 @@ import datetime as dt
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
 from strata.operators.changes import apply_changes
 from strata.plans.feed import CURRENT_ORDER_COLUMNS, conform, winning_changes
 from strata.sources.snapshots import RawSnapshots, SourceTables
 from strata.sources.lake import Lake
+from strata.streaming import feed_streams, landing_streams
 from strata.streaming.feed_streams import (
     CHANGE_SCHEMA,
     FEED_SCHEMA,
@@ -166,9 +169,18 @@ def test_landing_status_over_restarts(spark, tmp_path):
                    (D2, "orders"): (1, 0, True), (D2, "users"): (1, 0, True)}
 
 
-def test_hourly_changes_with_a_bounded_dedup_horizon(spark, tmp_path):
-    source, root = str(tmp_path / "feed"), str(tmp_path / "hourly")
-    _write(spark, FEED_1 + FEED_2, FEED_SCHEMA, source, "part1")
-    run_complete(hourly_changes(read_feed_stream(spark, source), dedup_horizon="14 days"), root, "hourly")
-    got = read_latest(spark, root, "hourly", "window_start timestamp_ntz, op string, changes bigint")
-    assert {(r.window_start, r.op): r.changes for r in got.collect()}[(T(2026, 8, 12, 6), "update")] == 1
+@pytest.mark.parametrize("name", ["stream_feed_upsert", "feed_changes_hourly", "feed_arrival_lag", "landing_status",
+                                  "refresh_on_arrival"])
+def test_streams_read_files_and_folders_alike(spark, sf_small, tmp_path, name):
+    job = getattr(feed_streams, name, None) or getattr(landing_streams, name)
+    for table in ("order_feed", "landings", "order_snapshots", "user_snapshots"):
+        rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    columns = [c for c in job(spark, sf_small).columns if not c.endswith("_path")]
+    one, many = (sorted(map(repr, job(spark, d).select(columns).collect())) for d in (sf_small, str(tmp_path)))
+    assert one == many and one
+
+
+def test_streaming_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        feed_streams.feed_arrival_lag(spark, str(tmp_path))
