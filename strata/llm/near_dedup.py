@@ -154,8 +154,13 @@ def verified_links(docs: DataFrame, classes: DataFrame, bands: DataFrame, percen
     # A bucket links its classes to the smallest of them; buckets of one class link nothing.
     marks = bands.select("doc_id", F.explode("bands").alias("bucket"))
     centres = marks.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    touching = marks.join(centres, "bucket").select("doc_id", "centre").distinct()
-    families = components_of_pairs(touching, "doc_id", "centre")
+    touching = stored(marks.join(centres, "bucket").select("doc_id", "bucket", "centre"), "buckets")
+    # Each class joins its smallest centre; those centres, few in a large family, join across the buckets.
+    nearest = touching.groupBy("doc_id").agg(F.min("centre").alias("nearest"))
+    crossing = touching.join(nearest, "doc_id").select("bucket", "nearest").distinct()
+    smallest = crossing.groupBy("bucket").agg(F.min("nearest").alias("smallest"))
+    across = crossing.join(smallest, "bucket").select(F.col("nearest").alias("doc_id"), F.col("smallest").alias("nearest"))
+    families = components_of_pairs(nearest.unionByName(across).distinct(), "doc_id", "nearest")
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = families.join(sizes, "component").select(
         F.col("item").alias("doc_id"), F.col("component").alias("family"), "blocks")

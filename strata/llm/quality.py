@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table, stored
 from strata.llm.text_arrays import TextChunk, find_words, hash_spans, hash_words, mix, text_chunks
 
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 10_000
 FEATURES = 1 << 16
 MIN_SHARE = 0.005  # of the training documents that must hold a feature
 BEGINNING_BYTES = 6  # of a word; words of one family share it
@@ -164,19 +164,17 @@ def labeller_accuracies(patterns: dict[tuple[int, ...], int], annotated: bool =
     return prior, accuracy, dict(zip(patterns, posterior.tolist(), strict=True))
 
 
-def fit_scorer(features: list[np.ndarray], labels: np.ndarray, rounds: int = 100, shrink: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic scorer over present features; the last weight is the constant."""
-    if not len(labels):
-        return np.zeros(FEATURES + 1)
-    flat = np.concatenate(features) if features else np.empty(0, np.int32)
-    rows = np.repeat(np.arange(len(labels)), [len(f) for f in features])
-    common = np.bincount(flat, minlength=FEATURES) >= max(5, MIN_SHARE * len(labels))
-    flat, rows = flat[common[flat]], rows[common[flat]]
+def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, rounds: int = 100,
+               shrink: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic scorer from (row, feature) pairs; the last weight is the constant."""
+    common = np.bincount(features, minlength=FEATURES) >= max(5, MIN_SHARE * len(labels))
+    kept = common[features]
+    rows, features = rows[kept], features[kept]
     weights, speed = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
-    for _ in range(rounds):
-        score = np.bincount(rows, weights[flat], len(labels)) + weights[-1]
+    for _ in range(rounds if len(labels) else 0):
+        score = np.bincount(rows, weights[features], len(labels)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
-        slope = np.append(np.bincount(flat, error[rows], FEATURES), error.sum()) / len(labels)
+        slope = np.append(np.bincount(features, error[rows], FEATURES), error.sum()) / len(labels)
         slope[:-1] += shrink * weights[:-1]
         speed += slope**2
         weights -= 0.5 * slope / np.sqrt(speed)
@@ -224,12 +222,15 @@ def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col
         # At most training_docs ids and votes, so this side may be broadcast.
         labelled = docs.sparkSession.createDataFrame(chosen, "doc_id bigint, junk string, toxic string")
         sample = (texts.join(F.broadcast(labelled), "doc_id").select("doc_id", "text", *TARGETS)
-                  .mapInArrow(_features, "junk string, toxic string, features array<int>").toPandas())
+                  .mapInArrow(_features, "junk string, toxic string, features array<int>").toArrow())
+        held = sample["features"].combine_chunks()
+        features = held.flatten().to_numpy()
+        rows = np.repeat(np.arange(len(held), dtype=np.int32), held.value_lengths().to_numpy())
         for target in TARGETS:
             patterns = {tuple(map(int, r[0].split(","))): r[1] for r in voted.groupBy(target).count().collect()}
             _, _, posterior = labeller_accuracies(patterns, annotations is not None)
-            labels = np.array([posterior[tuple(map(int, v.split(",")))] for v in sample[target]])
-            weights[target] = fit_scorer(list(sample["features"]), labels)
+            labels = np.array([posterior[tuple(map(int, v.split(",")))] for v in sample[target].to_pylist()])
+            weights[target] = fit_scorer(rows, features, labels)
     return (texts.mapInArrow(_score(weights), "doc_id bigint, junk double, toxic double")
             .withColumn("kept", (F.col("junk") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM)))
 
