@@ -70,6 +70,13 @@ JOBS = {
     "feed_arrival_lag": feed_streams.feed_arrival_lag,
     "landing_status": landing_streams.landing_status,
     "refresh_on_arrival": landing_streams.refresh_on_arrival,
+    "cohort_repeat_purchase": analytics.cohort_repeat_purchase,
+    "currency_daily_sales": analytics.currency_daily_sales,
+    "sales_cube": analytics.sales_cube,
+    "late_order_revenue_impact": history.late_order_revenue_impact,
+    "gold_reconciliation": history.gold_reconciliation,
+    "orders_with_buyer_asof": history.orders_with_buyer_asof,
+    "feed_snapshot_agreement": feed.feed_snapshot_agreement,
 }
 
 

@@ -11,6 +11,7 @@ from strata.functions.cleaning import (
     email_key,
     hour_start,
     strip_outer_spaces,
+    upper_ascii,
 )
 from strata.functions.conversion import (
     amount_converts,
@@ -42,4 +43,5 @@ __all__ = [
     "strip_outer_spaces",
     "timestamp_converts",
     "timestamp_ntz_literal",
+    "upper_ascii",
 ]

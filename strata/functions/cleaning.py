@@ -6,6 +6,8 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def clean_status(status: Column | str) -> Column:
     A character without a single upper-case one ('ß') stays as it is.
     """
     text = _col(status)
-    one_by_one = F.array_join(F.transform(F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
+    one_by_one = F.array_join(F.transform(
+        F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
     return F.when(F.length(F.upper(text)) == F.length(text), F.upper(text)).otherwise(one_by_one)
 
 
@@ -43,6 +46,11 @@ def lower_by_char(text: Column | str) -> Column:
     return F.lower(F.translate(_col(text), *_LOWER_ONE_TO_ONE))
 
 
+def upper_ascii(code: Column | str) -> Column:
+    """Upper-case the letters a-z of a code and keep every other character."""
+    return F.translate(_col(code), ascii_lowercase, ascii_uppercase)
+
+
 def clean_email(email: Column | str) -> Column:
     """Lower-case the raw email character by character; no trim, no validation."""
     return lower_by_char(email)

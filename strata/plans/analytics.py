@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import COMPLETED, RECOGNIZED_STATUSES, clean_status, email_key
-from strata.plans.marts import MONEY_SUM, completed_spend, dim_users_model, user_order_rollup_model, zero_money
-from strata.plans.pipeline import DEFAULT_RUN_DATE, raw_zone
+from strata.functions import COMPLETED, RECOGNIZED_STATUSES, clean_status, customer_segment, email_key, upper_ascii
+from strata.operators.dedup import deduplicate
+from strata.plans.marts import (
+    MONEY_SUM,
+    completed_spend,
+    daily_measures,
+    dim_users_model,
+    user_order_rollup_model,
+    zero_money,
+)
+from strata.plans.pipeline import DEFAULT_RUN_DATE, open_lake, raw_zone
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.sources.snapshots import SourceTables
 
@@ -99,6 +107,53 @@ def signup_cohorts(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DA
     ))
 
 
+def cohort_repeat_purchase(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per signup month: users, and those who ordered again in a later month than that of their first order."""
+    users, orders = _silver(spark, tables_dir, run_date)
+    cohort = (users.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.trunc(F.min("signup_date").cast("date"), "month").alias("signup_month")))
+    ordered = orders.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        (F.trunc(F.min("order_date"), "month") < F.trunc(F.max("order_date"), "month")).alias("came_back"))
+    counted = (cohort.join(ordered, "user_id", "left").groupBy("signup_month")
+               .agg(F.count(F.lit(1)).alias("users"), F.count_if("came_back").alias("repeat_buyers")))
+    return counted.withColumn("repeat_share", F.col("repeat_buyers") / F.col("users"))
+
+
+def currency_daily_sales(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+                         lake_root: str | None = None) -> DataFrame:
+    """The daily sales fact split by currency, published in gold and read back; amounts of two currencies never add up."""
+    orders = raw_zone(spark, tables_dir).read("orders", run_date).withColumn("currency", upper_ascii("currency"))
+    fact = stg_orders_model(orders, ("currency",)).groupBy("order_date", "currency").agg(*daily_measures())
+    pub = open_lake(spark, lake_root, "lake").publish(fact, "gold", "currency_daily_sales", run_date)
+    return spark.read.parquet(pub.path)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Completed orders, buyers and revenue by month, buyer country and segment, with every subtotal.
+
+    Orders shrink to one row per buyer and month before the join and the cube, so the
+    cube's eight copies are made of those rows and not of the orders. The ``all_`` flags tell a
+    subtotal from the group of a missing value.
+    """
+    raw = raw_zone(spark, tables_dir)
+    orders = stg_orders_model(raw.read("orders", run_date)).filter(F.col("clean_order_status") == COMPLETED)
+    monthly = orders.groupBy("user_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("completed_orders"), F.sum("order_amount").alias("revenue"))
+    buyer = Window.partitionBy("user_id")
+    monthly = monthly.withColumn("segment", customer_segment(F.sum("revenue").over(buyer)))
+    users = raw.read("users", run_date).select("user_id", "updated_at", upper_ascii("country_code").alias("country"))
+    countries = deduplicate(users, ["user_id"], [F.col("updated_at").desc_nulls_last(), F.col("country").asc_nulls_last()],
+                            keep_null_keys=False).select("user_id", "country", F.lit(True).alias("known"))
+    placed = (monthly.join(countries, "user_id", "left")
+              .withColumn("segment", F.when(F.col("known"), F.col("segment"))))
+    flags = {"all_months": "order_month", "all_countries": "country", "all_segments": "segment"}
+    return placed.cube(*flags.values()).agg(
+        *((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()),
+        F.sum("completed_orders").alias("completed_orders"),
+        F.count_distinct("user_id").alias("buyers"),
+        zero_money(F.sum("revenue")).cast(MONEY_SUM).alias("revenue"))
+
+
 def orphan_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Orders rows whose non-NULL buyer has no users row of the same run date.
 

@@ -133,6 +133,41 @@ def apply_order_feed(spark: SparkSession, tables_dir: str, base_run_date=FEED_BA
     return spark.read.parquet(pub.path)
 
 
+COMPARED_COLUMNS = ("created_at", "currency", "order_amount", "order_status", "user_id")
+
+
+def disagreements(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Order ids whose rows differ between two orders tables, and in which columns.
+
+    Every column value becomes a row of (order, column, value) that knows which tables hold it. A
+    value that only one table holds is a difference. All steps are plain aggregations, so an order
+    with very many rows is reduced before it is shuffled.
+    """
+    sides = (expected.withColumn("side", F.lit(1))
+             .unionByName(actual.withColumn("side", F.lit(2)), allowMissingColumns=True))
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+                       for c in COMPARED_COLUMNS])
+    held = (sides.filter(F.col("order_id").isNotNull()).groupBy("order_id", *COMPARED_COLUMNS)
+            .agg(F.bit_or("side").alias("side"))
+            .select("order_id", "side", F.inline(values))
+            .groupBy("order_id", "name", "value").agg(F.bit_or("side").alias("side")))
+    orders = held.groupBy("order_id").agg(
+        F.bit_or("side").alias("sides"), F.collect_set(F.when(F.col("side") != 3, F.col("name"))).alias("names"))
+    changed = F.col("sides") == 3
+    return (orders.filter(F.size("names") > 0)
+            .select("order_id",
+                    F.when(changed, "changed").when(F.col("sides") == 1, "missing").otherwise("unexpected")
+                    .alias("difference"),
+                    F.when(changed, F.array_join(F.array_sort("names"), ",")).alias("differing_columns")))
+
+
+def feed_snapshot_agreement(spark: SparkSession, tables_dir: str, base_run_date=FEED_BASE_RUN_DATE) -> DataFrame:
+    """Orders whose state after merging the feed is not what the next landed snapshot holds."""
+    landed = SourceTables(spark, tables_dir).table("next_order_snapshot")
+    columns = ["order_id", *COMPARED_COLUMNS]
+    return disagreements(current_orders(spark, tables_dir, base_run_date).select(columns), landed.select(columns))
+
+
 def fresh_daily_sales(spark: SparkSession, tables_dir: str, base_run_date=FEED_BASE_RUN_DATE) -> DataFrame:
     """Daily orders, buyers, completed rows and revenue on the current orders table."""
     orders = stg_orders_model(current_orders(spark, tables_dir, base_run_date))

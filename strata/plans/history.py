@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import COMPLETED, customer_segment, strip_outer_spaces
-from strata.operators.dedup import deduplicate
+from strata.operators.dedup import deduplicate, latest_first
 from strata.operators.neighbours import next_run_date, previous_run_date
-from strata.plans.marts import completed_spend, dim_users_model
+from strata.plans.marts import completed_spend, dim_users_model, zero_money
 from strata.plans.pipeline import open_lake, raw_zone
 from strata.plans.staging import stg_orders_model, stg_users_model
 from strata.sources.snapshots import RUN_DATE, as_date
@@ -156,6 +156,78 @@ def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.date_diff("first_run_date", F.col("created_at").cast("date")).cast("int").alias("days_late")))
 
 
+def late_order_revenue_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue that each run date added to past order dates through late-arriving orders.
+
+    Rows shrink to one per order, run date and order date first. Each order's earliest
+    run date then comes from a window over those few rows.
+    """
+    raw = raw_zone(spark, tables_dir)
+    dates = raw.run_dates("orders")
+    orders = stg_orders_model(raw.history("orders"), (RUN_DATE,)).filter(F.col("order_id").isNotNull())
+    daily = orders.groupBy("order_id", RUN_DATE, "order_date").agg(
+        F.count_if(F.col("clean_order_status") == COMPLETED).alias("completed_orders"),
+        completed_spend().alias("revenue"))
+    by_order = Window.partitionBy("order_id")
+    first = daily.withColumn("first_seen", F.min(RUN_DATE).over(by_order)).filter(F.col(RUN_DATE) == F.col("first_seen"))
+    # A time before midnight of a day is a date before that day.
+    late = (first.withColumn("placed", F.min("order_date").over(by_order))
+            .filter(F.col("placed") < previous_run_date(dates)))
+    return late.groupBy(RUN_DATE, "order_date").agg(
+        F.count(F.lit(1)).alias("late_orders"), F.sum("completed_orders").alias("completed_orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("added_revenue"))
+
+
+def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, completed revenue of the fact and of the dimension, and the three causes of their difference.
+
+    The dimension leaves out revenue without a buyer or of unknown buyers, and counts a buyer's
+    revenue once for each of the buyer's users rows.
+    """
+    raw = raw_zone(spark, tables_dir)
+    both = F.col(RUN_DATE).isin(_common_dates(raw))
+    spend = (stg_orders_model(raw.history("orders").filter(both), (RUN_DATE,))
+             .groupBy(RUN_DATE, "user_id").agg(completed_spend().alias("revenue")))
+    rows = (raw.history("users").filter(both & F.col("user_id").isNotNull())
+            .groupBy(RUN_DATE, "user_id").agg(F.count(F.lit(1)).alias("copies")))
+    known, no_buyer = F.col("copies").isNotNull(), F.col("user_id").isNull()
+    parts = {
+        "fact_revenue": F.col("revenue"),
+        "dimension_spend": F.when(known, F.col("revenue") * F.col("copies")),
+        "no_buyer_revenue": F.when(no_buyer, F.col("revenue")),
+        "unknown_buyer_revenue": F.when(~no_buyer & ~known, F.col("revenue")),
+        "repeated_user_spend": F.when(known, F.col("revenue") * (F.col("copies") - 1)),
+    }
+    return spend.join(rows, [RUN_DATE, "user_id"], "left").groupBy(RUN_DATE).agg(
+        *(zero_money(F.sum(part), "decimal(38,2)").cast("decimal(38,2)").alias(name) for name, part in parts.items()))
+
+
+def orders_with_buyer_asof(spark: SparkSession, tables_dir: str, run_date="2026-08-12") -> DataFrame:
+    """Every orders row with its buyer's email and country as of the order date, or else as first known.
+
+    A users row is valid from its run date to the buyer's next one, the first from the beginning of time.
+    Validity is looked up once per distinct buyer and order date. Orders then join on both, which
+    spreads a buyer with very many orders.
+    """
+    raw = raw_zone(spark, tables_dir)
+    orders = raw.read("orders", run_date).select("order_id", "user_id", "created_at", "order_amount",
+                                                 F.col("created_at").cast("date").alias("order_date"))
+    users = deduplicate(raw.history("users"), [RUN_DATE, "user_id"], latest_first("updated_at", "email", "country_code"),
+                        keep_null_keys=False)
+    in_order = Window.partitionBy("user_id").orderBy(RUN_DATE)
+    versions = users.select(
+        "user_id", F.col(RUN_DATE).alias("buyer_run_date"), F.col("email").alias("buyer_email"),
+        F.col("country_code").alias("buyer_country"), F.lag(RUN_DATE).over(in_order).isNull().alias("first"),
+        F.lead(RUN_DATE).over(in_order).alias("until"))
+    valid = ((F.col("first") | (F.col("buyer_run_date") <= F.col("order_date")))
+             & (F.col("until").isNull() | (F.col("order_date") < F.col("until"))))
+    wanted = orders.select("user_id", "order_date").dropna().distinct()
+    found = (wanted.join(versions.withColumnRenamed("user_id", "buyer"), (F.col("user_id") == F.col("buyer")) & valid)
+             .select("user_id", "order_date", "buyer_run_date", "buyer_email", "buyer_country"))
+    return orders.join(found, ["user_id", "order_date"], "left").select(
+        "order_id", "user_id", "created_at", "order_amount", "buyer_run_date", "buyer_email", "buyer_country")
+
+
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per (old status, new status) between neighbouring snapshots, unchanged pairs left out.
 

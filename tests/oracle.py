@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("user_snapshots", "order_snapshots", "order_feed", "landings", "customer", "orders")
+TABLES = ("user_snapshots", "order_snapshots", "order_feed", "next_order_snapshot", "landings", "customer", "orders")
 SQL_DIR = Path(__file__).resolve().parents[1] / "strata" / "plans"
 
 
