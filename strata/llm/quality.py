@@ -1,7 +1,7 @@
 """Quality and toxicity classifier trained from overlapping heuristic labellers.
 
 Several cheap rules vote on every document, or abstain; annotations, where a table of them is
-given, are one more labeller. Expectation-maximisation over the counts of vote patterns (a
+given, settle the label of the documents they cover. Expectation-maximisation over the counts of vote patterns (a
 small table, whatever the corpus size) estimates how accurate each labeller is and turns votes
 into posterior labels. Those train a linear scorer over hashed word beginnings and
 writing-style marks, which decides every document.
@@ -27,8 +27,11 @@ from strata.llm.text_arrays import TextChunk, find_words, hash_spans, hash_words
 
 TRAINING_DOCS = 10_000
 FEATURES = 1 << 16
-MIN_SHARE = 0.005  # of the training documents that must hold a feature
-BEGINNING_BYTES = 6  # of a word; words of one family share it
+MIN_SHARE = 0.001  # of the training documents that must hold a feature
+BEGINNING_BYTES = 4  # of a word; words of one family share it
+# A beginning marks a document when it starts at least this share and this number of its words. Any
+# long text holds most beginnings once; what it keeps returning to tells it from others.
+FREQUENT = ((0.0075, 1), (0.01, 2))
 ABSTAIN = -1
 ANNOTATION_ACCURACY = 0.999
 REJECT_FROM = 0.3
@@ -103,15 +106,17 @@ def rule_votes(read: Reading) -> np.ndarray:
 
 
 def hashed_features(read: Reading) -> tuple[np.ndarray, np.ndarray]:
-    """(row, feature) pairs, distinct: word beginnings held by one, two or four words, style marks and votes."""
+    """(row, feature) pairs, distinct: frequent word beginnings, style marks and votes."""
     n = np.diff(read.first)
     rows = np.repeat(np.arange(len(n), dtype=np.uint64), n)
     pairs, held = np.unique(mix(read.beginnings) >> np.uint64(24) | rows << np.uint64(40), return_counts=True)
     owner, start = pairs >> np.uint64(40), pairs & np.uint64((1 << 40) - 1)
+    share = held / n[owner.astype(np.int64)]
+    frequent = [(share >= least) & (held >= count) for least, count in FREQUENT]
     marks = np.column_stack([np.minimum(read.style * 10, 20), rule_votes(read) + 1]).astype(np.uint64)
     marks += np.arange(1, marks.shape[1] + 1, dtype=np.uint64) * np.uint64(100)
-    values = [*(mix(start[held >= k] + np.uint64(k)) for k in (1, 2, 4)), mix(marks.ravel())]
-    owners = [*(owner[held >= k] for k in (1, 2, 4)), np.repeat(np.arange(len(n), dtype=np.uint64), marks.shape[1])]
+    values = [*(mix(start[some] + np.uint64(level)) for level, some in enumerate(frequent)), mix(marks.ravel())]
+    owners = [*(owner[some] for some in frequent), np.repeat(np.arange(len(n), dtype=np.uint64), marks.shape[1])]
     keys = np.unique(np.concatenate(owners) * np.uint64(FEATURES) + np.concatenate(values) % np.uint64(FEATURES))
     return (keys // np.uint64(FEATURES)).astype(np.int64), (keys % np.uint64(FEATURES)).astype(np.int32)
 
@@ -144,13 +149,14 @@ def labeller_accuracies(patterns: dict[tuple[int, ...], int], annotated: bool =
     """Share of positives, accuracy per labeller and class, and the posterior of each vote pattern, by EM.
 
     Labellers are taken as independent given the true label. The start is a majority vote. With
-    ``annotated``, the last labeller is a person, whose accuracy is given and not estimated.
+    ``annotated``, the last labeller is a person, whose vote settles the label, however the rules
+    vote: they share blind spots, such as languages that none of them knows.
     """
     votes, counts = np.array(list(patterns)), np.array(list(patterns.values()), float)
     cast = votes != ABSTAIN
-    posterior = ((votes == 1).sum(1) + 0.1) / (cast.sum(1) + 0.2)
-    if annotated:
-        posterior = np.where(cast[:, -1], np.abs(votes[:, -1] - (1 - ANNOTATION_ACCURACY)), posterior)
+    settled = cast[:, -1] & annotated
+    given = np.abs(votes[:, -1] - (1 - ANNOTATION_ACCURACY))
+    posterior = np.where(settled, given, ((votes == 1).sum(1) + 0.1) / (cast.sum(1) + 0.2))
     for _ in range(rounds):
         weights = np.stack([(1 - posterior) * counts, posterior * counts])
         prior = (weights[1].sum() + 1) / (counts.sum() + 2)
@@ -160,7 +166,7 @@ def labeller_accuracies(patterns: dict[tuple[int, ...], int], annotated: bool =
             accuracy[:, -1] = ANNOTATION_ACCURACY
         log = [np.where(votes == c, np.log(accuracy[c]), np.log(1 - accuracy[c])) * cast for c in (0, 1)]
         odds = log[1].sum(1) - log[0].sum(1) + np.log(prior / (1 - prior))
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        posterior = np.where(settled, given, 1 / (1 + np.exp(-np.clip(odds, -500, 500))))
     return prior, accuracy, dict(zip(patterns, posterior.tolist(), strict=True))
 
 

@@ -70,6 +70,23 @@ def test_quality_on_held_out_annotations(spark, sf_mid):
     assert got.kept[clean].mean() > 0.97 and got.kept[got.quality == 0].mean() < 0.5
 
 
+def test_toxic_word_families_are_learned_from_annotations(spark):
+    # Made-up words: every toxic text keeps returning to words of one invented family.
+    rng = np.random.default_rng(5)
+    plain = ["".join(rng.choice(list("abdeiklmnorstu"), 6)) for _ in range(400)]
+    rows = []
+    for i in range(1200):
+        words = list(rng.choice(plain, 120))
+        if i % 10 == 0:
+            words[::30] = [f"zorv{end}" for end in rng.choice(plain, 4)]
+        rows.append((i, " ".join(words), 0, int(i % 10 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, junk int, toxic int")
+    got = quality_scores(table.select("doc_id", "text"), table.filter("doc_id % 3 > 0").drop("text")).toPandas()
+    held_out = got[got.doc_id % 3 == 0]
+    toxic = held_out.doc_id % 10 == 0
+    assert held_out.kept[toxic].mean() < 0.1 and held_out.kept[~toxic].mean() > 0.99
+
+
 def test_quality_keeps_empty_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "   ")], "doc_id bigint, text string")
     assert [r.kept for r in quality_scores(docs).collect()] == [True] * 3
