@@ -236,6 +236,30 @@ def ingest_tables(spark: SparkSession, sources: Mapping[str, Callable[[], DataFr
     return summary(spark, landed)
 
 
+SOURCE_SCHEMA = T.StructType([
+    T.StructField("source_system", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("column_count", T.IntegerType()),
+])
+
+
+def land_sources(spark: SparkSession, systems: Mapping[str, Mapping[str, Callable[[], DataFrame]]],
+                 run_date=DEFAULT_RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    """Land the tables of several source systems side by side; tables of the same name stay apart.
+
+    ``systems`` maps a source system to its table readers. One row per landed table, as read
+    back; a table that fails is left out and stops no other.
+    """
+    root = lake_root or work_folder(spark, "lake")
+    rows = []
+    for system, sources in systems.items():
+        landed, _ = land_tables(Lake(spark, root, domain=system), sources, run_date)
+        rows += [(system, p.table, p.run_date, p.rows, len(spark.read.parquet(p.path).columns)) for p in landed]
+    return spark.createDataFrame(rows, SOURCE_SCHEMA)
+
+
 # -- backfill ----------------------------------------------------------------
 def backfill_dates(raw, start, end) -> list[dt.date]:
     """Run dates in ``[start, end]`` that have both raw snapshots."""

@@ -1,6 +1,7 @@
 """The layered lake: bronze, silver and gold tables filed by run date.
 
-Layout: ``{root}/{layer}/{table}/year=YYYY/month=MM/day=DD/version={stamp}/``.
+Layout: ``{root}/{layer}/{table}/year=YYYY/month=MM/day=DD/version={stamp}/``. A lake opened for
+one source system (``domain``) keeps its tables apart, under ``{root}/{layer}/{domain}/{table}``.
 
 Each publication of a run date writes a new, immutable ``version=`` folder and
 becomes visible only when the lake's commit marker ``_COMMITTED`` is added to
@@ -53,10 +54,11 @@ def _stamp() -> str:
 
 
 class Lake:
-    """Snapshot tables under one root URI (``file:``, ``hdfs:``, ``s3a:`` ...)."""
+    """Snapshot tables under one root URI (``file:``, ``hdfs:``, ``s3a:`` ...), of one source system if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, domain: str | None = None):
         self.spark = spark
+        self.domain = domain
         # Fully qualified (scheme included), so written and listed paths compare equal.
         path = self._path(root.rstrip("/"))
         self.root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
@@ -65,7 +67,7 @@ class Lake:
     def table_root(self, layer: str, table: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-        return f"{self.root}/{layer}/{table}"
+        return "/".join([self.root, layer, *([self.domain] if self.domain else []), table])
 
     def leaf(self, layer: str, table: str, run_date) -> str:
         d = as_date(run_date)
@@ -106,56 +108,43 @@ class Lake:
             self._fs(p.path).create(self._path(f"{p.path}/{COMMITTED}")).close()
 
     def publish_by_date(self, df: DataFrame, layer: str, table: str, run_dates, date_col: str = RUN_DATE,
-                        schema: T.StructType | None = None, tasks_per_date: int | None = None,
-                        spread: bool = True, count_rows: bool = True, commit: bool = True) -> list[Published]:
+                        schema: T.StructType | None = None, spread: bool = True, count_rows: bool = True,
+                        commit: bool = True) -> list[Published]:
         """Publish many run dates from one distributed write, each date separately.
 
-        ``df`` holds all dates in ``date_col``. One job writes it partitioned by
-        date into a staging folder; each date's folder is then moved into its
-        own new version folder and committed. Dates of ``run_dates`` without
-        rows are published as empty snapshots with the schema.
-
-        Rows are spread over ``tasks_per_date`` writers per date by a
-        deterministic hash of the row and of the task that produced it (so
-        even identical copies from different tasks are spread), so one large
-        date is written in parallel (and a retried task rewrites exactly the
-        same rows), while
-        each date still gets a bounded number of files. By default the
-        session's shuffle partitions are shared out among the dates. With
-        ``spread=False`` the rows are written by the tasks that hold them, with
-        no shuffle: right for projections of a scan whose tasks each hold
-        few run dates. ``count_rows`` adds a per-date row count read from the
-        written files (``rows`` is None without it). With ``commit=False`` the
-        versions stay invisible until :meth:`commit`.
+        ``df`` holds all dates in ``date_col``. The date folders and the new version are
+        partition columns of the write, so every task writes straight into the folder where its rows stay.
+        Dates of ``run_dates`` without rows are published as empty snapshots with the schema.
+
+        Rows are first rebalanced by date: adaptive execution splits a large date over many
+        writers and joins small ones, by their measured size. With ``spread=False`` the rows are written by
+        the tasks that hold them, with no shuffle: right for projections of a scan whose tasks each
+        hold few run dates. ``count_rows`` adds a per-date row count read from the written files
+        (``rows`` is None without it). With ``commit=False`` the versions stay invisible until
+        :meth:`commit`. Only one such write may run on a table at a time.
         """
         dates = sorted({as_date(d) for d in run_dates})
         out_schema = schema or T.StructType([f for f in df.schema.fields if f.name != date_col])
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-        if tasks_per_date is None:
-            budget = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            tasks_per_date = max(1, budget // max(1, len(dates)))
-        rows = df.filter(F.col(date_col).isin(dates))
+        root, version, day = self.table_root(layer, table), _stamp(), F.col(date_col)
+        folders = {"year": F.format_string("%04d", F.year(day)), "month": F.format_string("%02d", F.month(day)),
+                   "day": F.format_string("%02d", F.dayofmonth(day)), "version": F.lit(version)}
+        rows = df.filter(day.isin(dates))
         if spread:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.lit(tasks_per_date))
-            rows = rows.repartition(date_col, salt)
-        (rows.write.mode("errorifexists").option("compression", "snappy")
-             .partitionBy(date_col).parquet(staging))
-        counts = ({r[0]: r[1] for r in self.spark.read.parquet(staging).groupBy(date_col).count().collect()}
-                  if count_rows else {})
-        fs = self._fs(staging)
+            rows = rows.hint("rebalance", day)
+        (rows.withColumns(folders).drop(date_col).write.mode("append").option("compression", "snappy")
+             .partitionBy(*folders).parquet(root))
+        paths = {d: f"{self.leaf(layer, table, d)}/version={version}" for d in dates}
+        filled = {d: path for d, path in paths.items() if self._fs(path).exists(self._path(path))}
+        counts = {}
+        if count_rows and filled:
+            written = self.spark.read.option("basePath", root).parquet(*filled.values())
+            counts = dict(map(tuple, written.groupBy(F.make_date("year", "month", "day")).count().collect()))
         published = []
         for d in dates:
-            target = f"{self.leaf(layer, table, d)}/version={_stamp()}"
-            source = f"{staging}/{date_col}={d.isoformat()}"
-            if fs.exists(self._path(source)):
-                fs.mkdirs(self._path(target).getParent())
-                if not fs.rename(self._path(source), self._path(target)):
-                    raise OSError(f"could not move {source} to {target}")
+            if d in filled:
+                published.append(Published(layer, table, d, filled[d], counts.get(d)))
             else:
-                empty = self.spark.createDataFrame([], out_schema)
-                empty.write.mode("errorifexists").option("compression", "snappy").parquet(target)
-            published.append(Published(layer, table, d, target, int(counts.get(d, 0)) if count_rows else None))
-        fs.delete(self._path(staging), True)  # made by this call and now emptied of data
+                published.append(self.publish(self.spark.createDataFrame([], out_schema), layer, table, d, commit=False))
         if commit:
             self.commit(published)
         return published

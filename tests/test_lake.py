@@ -84,6 +84,27 @@ def test_publish_by_date_publishes_empty_dates(spark, lake):
     assert lake.read("silver", "stg", d2).columns == df.drop("run_date").columns
 
 
+def test_a_large_date_is_written_by_many_tasks(spark, lake):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8k")
+    try:
+        df = spark.range(50_000, numPartitions=8).withColumn("run_date", F.lit(D))
+        (pub,) = lake.publish_by_date(df, "silver", "big", [D])
+    finally:
+        spark.conf.set(setting, before)
+    back = lake.read("silver", "big", D)
+    assert pub.rows == back.distinct().count() == 50_000 and back.columns == ["id"] and len(back.inputFiles()) > 1
+
+
+def test_source_systems_keep_tables_of_one_name_apart(spark, tmp_path):
+    shop, wholesale = (Lake(spark, str(tmp_path / "lake"), domain=name) for name in ("shop", "wholesale"))
+    shop.publish(_orders(spark, 2), "bronze", "orders", D)
+    wholesale.publish(_orders(spark, 3), "bronze", "orders", D)
+    assert [x.read("bronze", "orders", D).count() for x in (shop, wholesale)] == [2, 3]
+    assert wholesale.run_dates("bronze", "orders") == [D]
+
+
 def test_new_source_column_lands_in_bronze_not_silver(spark, lake):
     users = spark.createDataFrame([(1, "A", "a@x.com", None)],
                                   "user_id bigint, full_name string, email string, signup_date timestamp_ntz")
