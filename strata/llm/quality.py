@@ -1,10 +1,10 @@
 """Quality and toxicity classifier trained from overlapping heuristic labellers.
 
 Several cheap rules vote on every document, or abstain; annotations, where a table of them is
-given, settle the label of the documents they cover. Expectation-maximisation over the counts of vote patterns (a
-small table, whatever the corpus size) estimates how accurate each labeller is and turns votes
-into posterior labels. Those train a linear scorer over hashed word beginnings and
-writing-style marks, which decides every document.
+given, settle the label of the documents they cover. Expectation-maximisation over the counts
+of vote patterns (a small table, whatever the corpus size) estimates how accurate each labeller
+is and turns votes into posterior labels. Those train a linear scorer over hashed word
+beginnings and writing-style marks, which decides every document.
 
 The scorer is fitted on at most ``TRAINING_DOCS`` documents, annotated ones first, then by the
 hash of their id; votes, accuracies and decisions cover all documents.
