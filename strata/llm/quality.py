@@ -6,8 +6,9 @@ of vote patterns (a small table, whatever the corpus size) estimates how accurat
 is and turns votes into posterior labels. Those train a linear scorer over hashed word
 beginnings and writing-style marks, which decides every document.
 
-The scorer is fitted on at most ``TRAINING_DOCS`` documents, annotated ones first, then by the
-hash of their id; votes, accuracies and decisions cover all documents.
+The scorer is fitted on at most ``TRAINING_DOCS`` documents, chosen by the hash of their id. Up to
+half of them are annotated ones, more if there are too few others; these weigh more, since their
+labels are known and not estimated. Votes, accuracies and decisions cover all documents.
 
 Defined results: NULL and empty texts get no votes, score by the prior alone and are kept.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ BEGINNING_BYTES = 4  # of a word; words of one family share it
 FREQUENT = ((0.0075, 1), (0.01, 2))
 ABSTAIN = -1
 ANNOTATION_ACCURACY = 0.999
+ANNOTATED_WEIGHT = 100.0  # of an annotated document in training; others have 1
 REJECT_FROM = 0.3
 TARGETS = ("junk", "toxic")
 
@@ -170,23 +173,35 @@ def labeller_accuracies(patterns: dict[tuple[int, ...], int], annotated: bool =
     return prior, accuracy, dict(zip(patterns, posterior.tolist(), strict=True))
 
 
-def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, rounds: int = 100,
-               shrink: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic scorer from (row, feature) pairs; the last weight is the constant."""
+def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, importance: np.ndarray,
+               rounds: int = 100, shrink: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic scorer from (row, feature) pairs; the last weight is the constant.
+
+    ``importance`` says how much each row counts against the others.
+    """
     common = np.bincount(features, minlength=FEATURES) >= max(5, MIN_SHARE * len(labels))
     kept = common[features]
     rows, features = rows[kept], features[kept]
     weights, speed = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
+    importance = importance / max(importance.sum(), 1e-300)
     for _ in range(rounds if len(labels) else 0):
         score = np.bincount(rows, weights[features], len(labels)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
-        slope = np.append(np.bincount(features, error[rows], FEATURES), error.sum()) / len(labels)
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) * importance
+        slope = np.append(np.bincount(features, error[rows], FEATURES), error.sum())
         slope[:-1] += shrink * weights[:-1]
         speed += slope**2
         weights -= 0.5 * slope / np.sqrt(speed)
     return weights
 
 
+def _training_sample(voted: DataFrame, size: int) -> pd.DataFrame:
+    """At most ``size`` documents with their votes; half of them annotated, or more where others are too few."""
+    known, other = (voted.filter(F.col("annotated") == which).orderBy(F.xxhash64("doc_id")).limit(size)
+                    .select("doc_id", *TARGETS).toPandas() for which in (1, 0))
+    n_known = min(len(known), max(size // 2, size - len(other)))
+    return pd.concat([known[:n_known], other[: size - n_known]])
+
+
 def _score(weights: dict[str, np.ndarray]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,9 +235,7 @@ def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col
             "doc_id", *(F.concat_ws(",", t, F.coalesce(f"given_{t}", abstain)).alias(t) for t in TARGETS),
             F.coalesce("given_junk", "given_toxic").isNotNull().cast("int").alias("annotated"))
     voted = stored(voted, "votes")
-    chosen = (voted.orderBy(F.desc("annotated"), F.xxhash64("doc_id")).limit(training_docs)
-              .select("doc_id", *TARGETS, "annotated").toPandas())
-    chosen = chosen[chosen["annotated"] == chosen["annotated"].max()][["doc_id", *TARGETS]]
+    chosen = _training_sample(voted, training_docs)
     weights = {t: np.zeros(FEATURES + 1) for t in TARGETS}
     if len(chosen):
         # At most training_docs ids and votes, so this side may be broadcast.
@@ -235,8 +248,10 @@ def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col
         for target in TARGETS:
             patterns = {tuple(map(int, r[0].split(","))): r[1] for r in voted.groupBy(target).count().collect()}
             _, _, posterior = labeller_accuracies(patterns, annotations is not None)
-            labels = np.array([posterior[tuple(map(int, v.split(",")))] for v in sample[target].to_pylist()])
-            weights[target] = fit_scorer(rows, features, labels)
+            votes = [tuple(map(int, v.split(","))) for v in sample[target].to_pylist()]
+            labels = np.array([posterior[v] for v in votes])
+            settled = np.array([annotations is not None and v[-1] != ABSTAIN for v in votes], bool)
+            weights[target] = fit_scorer(rows, features, labels, np.where(settled, ANNOTATED_WEIGHT, 1.0))
     return (texts.mapInArrow(_score(weights), "doc_id bigint, junk double, toxic double")
             .withColumn("kept", (F.col("junk") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM)))
 

@@ -87,6 +87,19 @@ def test_toxic_word_families_are_learned_from_annotations(spark):
     assert held_out.kept[toxic].mean() < 0.1 and held_out.kept[~toxic].mean() > 0.99
 
 
+def test_few_annotations_do_not_replace_the_votes(spark):
+    # Made-up texts: a tenth repeats insults; only five clean ones are annotated.
+    rng = np.random.default_rng(9)
+    plain = ["".join(rng.choice(list("abdeiklmnorstu"), 6)) for _ in range(300)]
+    insults = ["idiot", "stupid", "scum"]
+    rows = [(i, " ".join([*rng.choice(plain, 60), *(insults if i % 10 == 0 else [])])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    given = spark.createDataFrame([(i, 0, 0) for i in range(1, 6)], "doc_id bigint, junk int, toxic int")
+    got = quality_scores(docs, given).toPandas()
+    toxic = got.doc_id % 10 == 0
+    assert got.kept[toxic].mean() < 0.1 and got.kept[~toxic].mean() > 0.99
+
+
 def test_quality_keeps_empty_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "   ")], "doc_id bigint, text string")
     assert [r.kept for r in quality_scores(docs).collect()] == [True] * 3
