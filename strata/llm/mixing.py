@@ -137,7 +137,7 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     A document taken by half stays whole in half of such cases, so the sources keep their shares
     and no text is cut; one that is taken twice appears twice.
     """
-    taken = mix_sources(docs, total_share=1.0)
+    taken = mix_sources(docs)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED + 1)), F.lit(1 << 20)) / (1 << 20)
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0).cast("int")
     repeats = taken.select("doc_id", times.alias("times")).filter("times > 0")

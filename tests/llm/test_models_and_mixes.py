@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.language_model import StateModel, score_texts
-from strata.llm.mixing import capped_targets, mix_sources, sainte_lague
+from strata.llm.mixing import capped_targets, mix_sources, repeat_to_mix, sainte_lague
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_sequences, packed_pieces
 from strata.llm.preferences import format_preferences
@@ -145,6 +145,14 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeated_documents_hold_the_words_of_the_mix(spark):
+    rows = [(i, "w " * (5 + i % 40), "abc"[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    wanted = mix_sources(docs).agg(F.sum("taken")).first()[0]
+    held = repeat_to_mix(docs).agg(F.sum(F.regexp_count("text", F.lit("w")))).first()[0]
+    assert held == pytest.approx(wanted, rel=0.03)
+
+
 def test_neighbours_are_exact_at_factor_one(spark):
     rng = np.random.default_rng(8)
     vectors = [(i, rng.normal(size=6).round(2).tolist()) for i in range(700)] + [(i, [1.0] * 6) for i in range(700, 760)]
