@@ -141,7 +141,7 @@ def _scan_chunk(automaton, chunk: TextChunk) -> dict[str, list]:
         if label is None:
             stop = int(ends[row]) - 1
             line = data[place[end] : min(stop, int(place[end]) + 1000)].tobytes().decode(errors="ignore")
-            value = evaluate_expression(line.lstrip(": \t").splitlines()[0] if line.strip() else "")
+            value = evaluate_expression(line.lstrip(": \t").partition("\n")[0])
             if value:
                 doc["labels"].update(value[1])
                 doc["score"] = min(doc["score"], value[0])

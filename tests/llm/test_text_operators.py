@@ -135,6 +135,12 @@ def test_licence_places(spark):
     assert got[4].labels == "apache-2.0,mit" and got[4].base_labels == "" and got[4].score == 1.0
 
 
+@pytest.mark.parametrize("end", ["", ":", ": ", ":\t \n", ":\nMIT"])
+def test_licence_tag_without_expression(spark, end):
+    rows = [(1, f"code SPDX-License-Identifier{end}"), (2, "SPDX-License-Identifier: MIT")]
+    assert {r.doc_id: r.labels for r in find_licenses(frame(spark, rows)).collect()} == {1: "", 2: "mit"}
+
+
 def test_results_ignore_clashing_columns(spark):
     docs = frame(spark, [(1, "a b")]).withColumn("component_id", F.lit("x")).withColumn("digest", F.lit(3))
     assert near_duplicate_groups(docs, 85).columns == ["doc_id", "n_shingles", "component_id", "kept"]
