@@ -49,6 +49,8 @@ FREEDOM = {"mit": 1.0, "isc": 1.0, "bsd": 1.0, "apache": 1.0, "unlicense": 1.0,
 UNKNOWN_FREEDOM = 0.5
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+# All that may belong to the expression after a tag: characters of tokens, and blanks of any script but no line ends.
+_AFTER_TAG = re.compile(rb"[: \t]*((?:[A-Za-z0-9.+() \t\x1f-]|\xc2\xa0|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xaf]|\xe2\x81\x9f|\xe3\x80\x80)*)")
 
 
 def freedom(licence: str) -> float:
@@ -140,8 +142,7 @@ def _scan_chunk(automaton, chunk: TextChunk) -> dict[str, list]:
         doc = found.setdefault(row, {"places": [], "base": set(), "labels": set(), "score": 1.0})
         if label is None:
             stop = int(ends[row]) - 1
-            line = data[place[end] : min(stop, int(place[end]) + 1000)].tobytes().decode(errors="ignore")
-            value = evaluate_expression(line.lstrip(": \t").partition("\n")[0])
+            value = evaluate_expression(_AFTER_TAG.match(data, int(place[end]), stop).group(1).decode())
             if value:
                 doc["labels"].update(value[1])
                 doc["score"] = min(doc["score"], value[0])

@@ -135,6 +135,13 @@ def test_licence_places(spark):
     assert got[4].labels == "apache-2.0,mit" and got[4].base_labels == "" and got[4].score == 1.0
 
 
+def test_long_licence_expressions_are_read_to_their_end(spark):
+    names = [f"licence-{i}" for i in range(400)]
+    rows = [(1, f"SPDX-License-Identifier: {' AND '.join(names)} AND\u00a0AGPL-3.0\r\nAND MIT")]
+    got = find_licenses(frame(spark, rows)).first()
+    assert got.labels == ",".join(sorted([*names, "agpl-3.0"])) and got.score == 0.3
+
+
 @pytest.mark.parametrize("end", ["", ":", ": ", ":\t \n", ":\nMIT"])
 def test_licence_tag_without_expression(spark, end):
     rows = [(1, f"code SPDX-License-Identifier{end}"), (2, "SPDX-License-Identifier: MIT")]
