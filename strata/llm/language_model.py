@@ -19,9 +19,11 @@ without training documents every word is unseen; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,8 @@ def _unsqueeze(data: bytes) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts; their ids count on within a task, so that equal rows elsewhere have blocks of their own."""
+    block_ids = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for chunk in text_chunks(batch.column(2), BLOCK_BYTES):
             words = find_words(chunk)
@@ -61,7 +65,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(tokens[training], minlength=len(vocabulary))
             ids = batch.column(0)[rows]
             yield pa.record_batch({
-                "block": pa.array([hash((ids[0].as_py(), len(ids), len(hashes)))]), "doc_ids": [ids.to_pylist()],
+                "block": pa.array([next(block_ids)], pa.int64()), "doc_ids": [ids.to_pylist()],
                 "held_out": [held.to_pylist()], "first": [first.astype("<i8").tobytes()],
                 "tokens": [_squeeze(tokens.astype("<u4"))], "classes": [(vocabulary % np.uint64(CLASSES)).astype("<u2").tobytes()],
                 "vocabulary": pa.array([vocabulary.view(np.int64)], pa.list_(pa.int64())),

@@ -51,6 +51,17 @@ def test_language_scores(spark):
     assert got[5].score > got[5].base_score and math.isfinite(got[41].score)
 
 
+def test_equal_rows_in_separate_partitions_are_counted_once_each(spark):
+    part = spark.createDataFrame([(1, "red green red"), (2, "blue")], "doc_id bigint, text string").coalesce(1)
+    got = score_texts(part.union(part), F.lit(False)).collect()
+    counts = {"red": 4, "green": 2, "blue": 2, None: 4}
+    for r in got:
+        words = {1: ["red", "green", "red", None], 2: ["blue", None]}[r.doc_id]
+        base = sum(math.log10((counts[w] + 0.1) / (12 + 0.1 * 5)) for w in words)
+        assert (r.n_known, r.train_tokens) == (len(words), 12) and r.base_score == pytest.approx(base)
+    assert len(got) == 4
+
+
 def test_accuracies_from_votes_alone():
     rng = np.random.default_rng(4)
     truth, right = rng.random(4000) < 0.3, (0.9, 0.8, 0.7, 0.95)
