@@ -12,9 +12,10 @@ have equal landmarks, and about 32 neighbouring strings share one, which makes t
    and levels of equal size are merged.
 3. The repeated strings of each document are united into runs of bytes, which are cut out.
 
-Earlier means a smaller doc_id, or the same document and an earlier start. Defined results: a
-NULL text is empty; texts below 100 bytes keep all; rows repeated under one doc_id are judged
-each against the others only where their ids differ; other columns are ignored.
+Earlier means a smaller doc_id, or the same doc_id and a smaller start. Defined results: a NULL
+text is empty; texts below 100 bytes keep all; of rows repeated under one doc_id, none is earlier
+where strings start at the same byte, so equal rows stay alike; rows without a doc_id come last
+and count as repeated under one; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,15 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import read_table, stored, with_row_keys
 from strata.llm.text_arrays import TextChunk, hash_spans, mix, text_chunks
 
 LENGTH = 100
 GRAM = 37  # leaves 64 grams in a string, so the smallest is found in six doublings
 SHARD_BYTES = 8 << 20  # of text whose stretches are compared together
 BATCH_SUFFIXES = 1 << 14
-STRETCHES = "doc_id bigint, start int, n int, landmark bigint, state byte"
+STRETCHES = "row_key bigint, start int, n int, landmark bigint, state byte"
 REPEATED, OPEN = 1, 2
+NO_ID = 2**63 - 1  # place of rows without a doc_id
 
 
 def find_stretches(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,24 +68,40 @@ def find_stretches(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return start, np.flatnonzero(last) - start + 1, value[start]
 
 
+def _later(new: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by place within groups that begin at ``new``, lie after the first place of their group."""
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (doc != doc[first]) | (start != start[first])
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before; the first one does."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return new
+
+
 def _landmarks(shards: int):
     """Stretches of every text; all but the first of equal ones in a chunk are marked as repeated."""
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            keys, docs = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for chunk in text_chunks(batch.column(1)):
                 start, n, landmark = find_stretches(chunk)
                 content = hash_spans(chunk, start, start + n + LENGTH - 1, fold=False)
                 row = np.searchsorted(chunk.offsets, start, "right") - 1
-                doc, at = ids[chunk.first + row].astype(np.int64), start - chunk.offsets[row]
+                doc, at = docs[chunk.first + row], start - chunk.offsets[row]
                 order = np.lexsort((at, doc, content))
                 again = np.zeros(len(order), bool)
-                again[order[1:]] = content[order[1:]] == content[order[:-1]]
+                again[order] = _later(_changes(content[order]), doc[order], at[order])
                 # Settled stretches need no company; their own place spreads them over the shards.
                 shard = np.where(again, mix(doc.view(np.uint64) + at.astype(np.uint64)), landmark) % np.uint64(shards)
                 yield pa.record_batch({
-                    "shard": pa.array(shard.astype(np.int32)), "doc_id": pa.array(doc), "start": pa.array(at.astype(np.int32)),
+                    "shard": pa.array(shard.astype(np.int32)), "row_key": pa.array(keys[chunk.first + row]),
+                    "doc": pa.array(doc), "start": pa.array(at.astype(np.int32)),
                     "n": pa.array(n.astype(np.int32)), "landmark": pa.array(landmark.view(np.int64)),
                     "content": pa.array(content.view(np.int64)), "again": pa.array(again)})
 
@@ -92,30 +110,28 @@ def _landmarks(shards: int):
 
 def _compare_stretches(group: pa.Table) -> pa.Table:
     """Stretches whose bytes came earlier are repeated; landmarks with different bytes stay open."""
-    doc, start, landmark, content, again = (group[c].to_numpy() for c in ("doc_id", "start", "landmark", "content", "again"))
+    doc, start, landmark, content, again = (group[c].to_numpy() for c in ("doc", "start", "landmark", "content", "again"))
     state = np.where(again, REPEATED, 0).astype(np.int8)
     rest = np.flatnonzero(~again)
     rest = rest[np.lexsort((start[rest], doc[rest], content[rest], landmark[rest]))]
-    same_mark = landmark[rest[1:]] == landmark[rest[:-1]]
-    same = same_mark & (content[rest[1:]] == content[rest[:-1]])
-    state[rest[1:][same]] = REPEATED
-    firsts = rest[np.insert(~same, 0, True)] if len(rest) else rest
-    joined = landmark[firsts[1:]] == landmark[firsts[:-1]]
-    state[firsts[1:][joined]] = OPEN
-    state[firsts[:-1][joined]] = OPEN
+    new = _changes(landmark[rest], content[rest])
+    later = _later(new, doc[rest], start[rest])
+    mark = np.cumsum(_changes(landmark[rest])) - 1
+    differing = np.bincount(mark, new)[mark] > 1 if len(rest) else later
+    state[rest] = np.where(later, REPEATED, np.where(differing, OPEN, 0))
     kept = np.flatnonzero(state)
-    return pa.table({c: group[c].take(pa.array(kept)) for c in ("doc_id", "start", "n", "landmark")}
+    return pa.table({c: group[c].take(pa.array(kept)) for c in ("row_key", "start", "n", "landmark")}
                     | {"state": pa.array(state[kept])})
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of every open stretch, from which its suffixes are read."""
     for batch in batches:
-        for text, doc_id, stretches in zip(batch.column(1).cast(pa.binary()), batch.column(0).to_pylist(),
-                                           batch.column(2).to_pylist(), strict=True):
-            raw = memoryview(text.as_buffer()) if text.is_valid else b""
+        for key, text, doc, stretches in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()),
+                                             batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            raw = memoryview(text.as_buffer())
             yield pa.record_batch({
-                "doc_id": pa.array([doc_id] * len(stretches), pa.int64()),
+                "row_key": pa.array([key] * len(stretches), pa.int64()), "doc": pa.array([doc] * len(stretches), pa.int64()),
                 "start": pa.array([s["start"] for s in stretches], pa.int32()),
                 "landmark": pa.array([s["landmark"] for s in stretches], pa.int64()),
                 "bytes": pa.array([bytes(raw[s["start"] : s["start"] + s["n"] + LENGTH - 1]) for s in stretches], pa.binary())})
@@ -127,13 +143,18 @@ class SuffixLevels:
     def __init__(self):
         self.levels: list[np.ndarray] = []
 
-    def add(self, suffixes: np.ndarray) -> np.ndarray:
-        """Whether each suffix of a batch, given in order of its place, matches an earlier one."""
+    def add(self, suffixes: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
+        """Whether each suffix of a batch, given in order of its place, matches one at an earlier place.
+
+        Without ``place`` every suffix has its own; a place never continues in the next batch.
+        """
+        place = np.arange(len(suffixes)) if place is None else place
         order = np.argsort(suffixes, kind="stable")
         level = suffixes[order]
+        new = _changes(level)
         seen = np.zeros(len(order), bool)
-        seen[order[1:]] = level[1:] == level[:-1]
-        level = level[np.insert(level[1:] != level[:-1], 0, True)] if len(level) else level
+        seen[order] = _later(new, place[order], place[order])
+        level = level[new]
         for known in self.levels:
             at = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
             seen |= known[at] == suffixes
@@ -145,31 +166,35 @@ class SuffixLevels:
 
 def _scan_suffixes(group: pa.Table) -> pa.Table:
     """Repeated strings of the open stretches of some landmarks, as runs of starts."""
-    group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    doc, start = group["doc_id"].to_numpy(), group["start"].to_numpy().astype(np.int64)
-    pieces = group["bytes"].to_pylist()
-    counts = np.array([len(p) - LENGTH + 1 for p in pieces])
-    levels, out = SuffixLevels(), []
-    edges = np.unique(np.append(np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), BATCH_SUFFIXES)), len(counts)))
-    for low, high in zip(np.insert(edges, 0, 0)[:-1], edges, strict=True):
-        if low == high:
-            continue
-        raw = np.frombuffer(b"".join(pieces[low:high]), np.uint8)
-        windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
-        n = counts[low:high]
-        skip = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1) - (np.cumsum(n) - n)
-        taken = np.arange(n.sum()) + np.repeat(skip, n)
-        suffixes = np.ascontiguousarray(windows[taken]).view(f"S{LENGTH}").ravel()
-        seen = np.flatnonzero(levels.add(suffixes))
-        owner = np.repeat(np.arange(low, high), n)[seen]
-        at = start[owner] + (seen - (np.cumsum(n) - n)[owner - low])
-        out.append(np.column_stack([doc[owner], at]))
-    found = np.concatenate(out) if out else np.empty((0, 2), np.int64)
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)
-    first = np.flatnonzero(new)
-    return pa.table({"doc_id": pa.array(found[first, 0]), "start": pa.array(found[first, 1].astype(np.int32)),
-                     "n": pa.array(np.diff(np.append(first, len(found))).astype(np.int32))})
+    key, doc, start = (group[c].to_numpy() for c in ("row_key", "doc", "start"))
+    pieces = pa.concat_arrays(group["bytes"].cast(pa.large_binary()).chunks)
+    _, offsets, data = pieces.buffers()
+    offsets, raw = np.frombuffer(offsets, np.int64)[: len(pieces) + 1], np.frombuffer(data, np.uint8)
+    counts = np.diff(offsets) - LENGTH + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = start[owner] + inside
+    order = np.lexsort((at, doc[owner]))
+    owner, at, begin = owner[order], at[order], (offsets[owner] + inside)[order]
+    new = _changes(doc[owner], at)
+    place, places = np.cumsum(new), np.flatnonzero(new)
+    edges = places[np.minimum(np.searchsorted(places, np.arange(0, len(owner), BATCH_SUFFIXES)), len(places) - 1)]
+    edges = np.unique(np.append(edges, len(owner)))
+    windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
+    levels, seen = SuffixLevels(), np.zeros(len(owner), bool)
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        suffixes = np.ascontiguousarray(windows[begin[low:high]]).view(f"S{LENGTH}").ravel()
+        seen[low:high] = levels.add(suffixes, place[low:high])
+    return _runs(key[owner[seen]], at[seen])
+
+
+def _runs(key: np.ndarray, at: np.ndarray) -> pa.Table:
+    """Starts of repeated strings, united into runs of neighbours within a row."""
+    order = np.lexsort((at, key))
+    key, at = key[order], at[order]
+    first = np.flatnonzero(_changes(key, at - np.arange(len(at))))
+    return pa.table({"row_key": pa.array(key[first]), "start": pa.array(at[first].astype(np.int32)),
+                     "n": pa.array(np.diff(np.append(first, len(at))).astype(np.int32))})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,21 +218,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every text with its repeated passages cut out, as bytes."""
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    docs = with_row_keys(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+                                     F.coalesce(F.col(text_col), F.lit("")).alias("text")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(16, size // SHARD_BYTES)
-    stretches = docs.mapInArrow(_landmarks(shards), "shard int, doc_id bigint, start int, n int, landmark bigint, "
-                                                    "content bigint, again boolean")
+    texts = docs.select("row_key", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
+    stretches = texts.mapInArrow(_landmarks(shards), "shard int, row_key bigint, doc bigint, start int, n int, "
+                                                     "landmark bigint, content bigint, again boolean")
     compared = stored(stretches.groupBy("shard").applyInArrow(_compare_stretches, STRETCHES), "stretches")
-    opened = compared.filter(F.col("state") == OPEN).groupBy("doc_id").agg(
+    opened = compared.filter(F.col("state") == OPEN).groupBy("row_key").agg(
         F.collect_list(F.struct("start", "n", "landmark")).alias("stretches"))
-    pieces = docs.join(opened, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
-        _suffixes, "doc_id bigint, start int, landmark bigint, bytes binary")
+    pieces = texts.join(opened, "row_key").select("row_key", "text", "doc", "stretches").mapInArrow(
+        _suffixes, "row_key bigint, doc bigint, start int, landmark bigint, bytes binary")
     shared = (pieces.withColumn("shard", F.pmod(F.xxhash64("landmark"), F.lit(shards))).groupBy("shard")
-              .applyInArrow(_scan_suffixes, "doc_id bigint, start int, n int"))
-    repeated = compared.filter(F.col("state") == REPEATED).select("doc_id", "start", "n").unionByName(shared)
-    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+              .applyInArrow(_scan_suffixes, "row_key bigint, start int, n int"))
+    repeated = compared.filter(F.col("state") == REPEATED).select("row_key", "start", "n").unionByName(shared)
+    runs = repeated.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    return docs.join(runs, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

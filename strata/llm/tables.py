@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import work_folder
 
@@ -11,12 +12,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage, is computed once however often it is read, and
     survives the loss of any executor.
     """
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a ``row_key`` that no other row has; stored, so that a key always names the same row."""
+    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows", "zstd")

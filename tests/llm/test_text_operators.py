@@ -104,6 +104,25 @@ def test_repeated_passages_match_brute_force(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_rows_repeated_under_one_id_keep_their_text(spark):
+    rng = np.random.default_rng(7)
+    same, one, other, lost = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, same), (1, same), (2, one), (2, other[:150]), (2, "x " + one), (3, same + other), (None, lost), (None, lost)]
+    earliest = {}
+    for i, text in rows:
+        for at in range(len(text) - 99):
+            place = (i or 9, at)
+            earliest[text[at:at + 100]] = min(place, earliest.get(text[at:at + 100], place))
+    expected = []
+    for i, text in rows:
+        gone = np.zeros(len(text), bool)
+        for at in range(len(text) - 99):
+            gone[at:at + 100] |= earliest[text[at:at + 100]] < (i or 9, at)
+        expected.append((i or 9, np.frombuffer(text.encode(), np.uint8)[~gone].tobytes()))
+    got = [(r.doc_id or 9, bytes(r.kept)) for r in remove_repeats(frame(spark, rows)).collect()]
+    assert sorted(got) == sorted(expected) and got.count((1, same.encode())) == 2
+
+
 def test_suffix_levels_merge_geometrically():
     levels, seen = SuffixLevels(), set()
     rng = np.random.default_rng(1)
