@@ -10,6 +10,9 @@ have equal landmarks, and about 32 neighbouring strings share one, which makes t
    as the 100-byte beginnings of their suffixes, into a logarithmic family of suffix arrays: a
    batch is sorted into a suffix array, merge-scanned against all existing levels for matches,
    and levels of equal size are merged.
+   Where a shared notice begins, every document that has it adds such a stretch. Landmarks that
+   are frequent in a sample are therefore never brought together: the strings of their stretches
+   are spread one by one, by their own bytes, after copies within a task are settled.
 3. The repeated strings of each document are united into runs of bytes, which are cut out.
 
 Earlier means a smaller doc_id, or the same doc_id and a smaller start. Defined results: a NULL
@@ -24,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +36,13 @@ from strata.llm.text_arrays import TextChunk, hash_spans, mix, text_chunks
 
 LENGTH = 100
 GRAM = 37  # leaves 64 grams in a string, so the smallest is found in six doublings
+STRETCH_BYTES = 32  # of text per stretch, on average
 SHARD_BYTES = 8 << 20  # of text whose stretches are compared together
 BATCH_SUFFIXES = 1 << 14
+SAMPLED = 8  # one of so many rows is searched for frequent landmarks
+FREQUENT_SHARE, FREQUENT_LEAST = 1 / 4, 50  # stretches of a landmark that make it frequent: share of a shard, and number
+SETTLED_SUFFIXES = 1 << 17  # of frequent landmarks, compared within a task
+FOUND = "shard int, row_key bigint, doc bigint, start int, n int, landmark bigint, content bigint, state byte"
 STRETCHES = "row_key bigint, start int, n int, landmark bigint, state byte"
 REPEATED, OPEN = 1, 2
 NO_ID = 2**63 - 1  # place of rows without a doc_id
@@ -83,8 +92,8 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _landmarks(shards: int):
-    """Stretches of every text; all but the first of equal ones in a chunk are marked as repeated."""
+def _landmarks(shards: int, frequent: np.ndarray):
+    """Stretches of every text; all but the first of equal ones in a chunk are repeated, frequent ones open."""
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,22 +106,23 @@ def _landmarks(shards: int):
                 order = np.lexsort((at, doc, content))
                 again = np.zeros(len(order), bool)
                 again[order] = _later(_changes(content[order]), doc[order], at[order])
+                state = np.where(again, REPEATED, np.where(np.isin(landmark.view(np.int64), frequent), OPEN, 0))
                 # Settled stretches need no company; their own place spreads them over the shards.
-                shard = np.where(again, mix(doc.view(np.uint64) + at.astype(np.uint64)), landmark) % np.uint64(shards)
+                shard = np.where(state > 0, mix(doc.view(np.uint64) + at.astype(np.uint64)), landmark) % np.uint64(shards)
                 yield pa.record_batch({
                     "shard": pa.array(shard.astype(np.int32)), "row_key": pa.array(keys[chunk.first + row]),
                     "doc": pa.array(doc), "start": pa.array(at.astype(np.int32)),
                     "n": pa.array(n.astype(np.int32)), "landmark": pa.array(landmark.view(np.int64)),
-                    "content": pa.array(content.view(np.int64)), "again": pa.array(again)})
+                    "content": pa.array(content.view(np.int64)), "state": pa.array(state.astype(np.int8))})
 
     return landmarks
 
 
 def _compare_stretches(group: pa.Table) -> pa.Table:
     """Stretches whose bytes came earlier are repeated; landmarks with different bytes stay open."""
-    doc, start, landmark, content, again = (group[c].to_numpy() for c in ("doc", "start", "landmark", "content", "again"))
-    state = np.where(again, REPEATED, 0).astype(np.int8)
-    rest = np.flatnonzero(~again)
+    doc, start, landmark, content, state = (group[c].to_numpy() for c in ("doc", "start", "landmark", "content", "state"))
+    state = state.copy()
+    rest = np.flatnonzero(state == 0)
     rest = rest[np.lexsort((start[rest], doc[rest], content[rest], landmark[rest]))]
     new = _changes(landmark[rest], content[rest])
     later = _later(new, doc[rest], start[rest])
@@ -124,19 +134,6 @@ def _compare_stretches(group: pa.Table) -> pa.Table:
                     | {"state": pa.array(state[kept])})
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every open stretch, from which its suffixes are read."""
-    for batch in batches:
-        for key, text, doc, stretches in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()),
-                                             batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            raw = memoryview(text.as_buffer())
-            yield pa.record_batch({
-                "row_key": pa.array([key] * len(stretches), pa.int64()), "doc": pa.array([doc] * len(stretches), pa.int64()),
-                "start": pa.array([s["start"] for s in stretches], pa.int32()),
-                "landmark": pa.array([s["landmark"] for s in stretches], pa.int64()),
-                "bytes": pa.array([bytes(raw[s["start"] : s["start"] + s["n"] + LENGTH - 1]) for s in stretches], pa.binary())})
-
-
 class SuffixLevels:
     """Suffix arrays of geometrically growing size; suffixes are compared by their first ``LENGTH`` bytes."""
 
@@ -164,12 +161,13 @@ class SuffixLevels:
         return seen
 
 
-def _scan_suffixes(group: pa.Table) -> pa.Table:
-    """Repeated strings of the open stretches of some landmarks, as runs of starts."""
+def _match_suffixes(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row_key, start, string, whether it came earlier) of all suffixes of some stretches, in order of their place.
+
+    A string is given by its first byte among the bytes of all stretches.
+    """
     key, doc, start = (group[c].to_numpy() for c in ("row_key", "doc", "start"))
-    pieces = pa.concat_arrays(group["bytes"].cast(pa.large_binary()).chunks)
-    _, offsets, data = pieces.buffers()
-    offsets, raw = np.frombuffer(offsets, np.int64)[: len(pieces) + 1], np.frombuffer(data, np.uint8)
+    offsets, raw = _joined(group)
     counts = np.diff(offsets) - LENGTH + 1
     owner = np.repeat(np.arange(len(counts)), counts)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -180,12 +178,78 @@ def _scan_suffixes(group: pa.Table) -> pa.Table:
     place, places = np.cumsum(new), np.flatnonzero(new)
     edges = places[np.minimum(np.searchsorted(places, np.arange(0, len(owner), BATCH_SUFFIXES)), len(places) - 1)]
     edges = np.unique(np.append(edges, len(owner)))
-    windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
     levels, seen = SuffixLevels(), np.zeros(len(owner), bool)
     for low, high in zip(edges[:-1], edges[1:], strict=True):
-        suffixes = np.ascontiguousarray(windows[begin[low:high]]).view(f"S{LENGTH}").ravel()
+        suffixes = _strings(raw, begin[low:high]).view(f"S{LENGTH}").ravel()
         seen[low:high] = levels.add(suffixes, place[low:high])
-    return _runs(key[owner[seen]], at[seen])
+    return key[owner], at, begin, seen
+
+
+def _joined(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Boundaries and bytes of all stretches, end to end."""
+    pieces = pa.concat_arrays(group["bytes"].cast(pa.large_binary()).chunks)
+    _, offsets, data = pieces.buffers()
+    return np.frombuffer(offsets, np.int64)[pieces.offset : pieces.offset + len(pieces) + 1], np.frombuffer(data, np.uint8)
+
+
+def _strings(raw: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begin])
+
+
+def _scan_suffixes(group: pa.Table) -> pa.Table:
+    """Repeated strings of the open stretches of some landmarks, as runs of starts."""
+    sizes = pc.binary_length(group["bytes"])
+    settled = group.filter(pc.equal(sizes, 0)).select(["row_key", "start", "n"])
+    group = group.filter(pc.greater(sizes, 0))
+    if not len(group):
+        return settled
+    key, at, _, seen = _match_suffixes(group)
+    return pa.concat_tables([settled, _runs(key[seen], at[seen])])
+
+
+PIECES = pa.schema([("row_key", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
+                    ("landmark", pa.int64()), ("bytes", pa.binary())])
+
+
+def _single_strings(pieces: list[dict]) -> Iterator[pa.RecordBatch]:
+    """The strings of stretches one by one, without landmark; those that came earlier are runs without bytes."""
+    group = pa.Table.from_pylist(pieces, PIECES)
+    key, at, begin, seen = _match_suffixes(group)
+    docs = dict(zip(group["row_key"].to_pylist(), group["doc"].to_pylist(), strict=True))
+    runs = _runs(key[seen], at[seen])
+    none = pa.nulls(len(runs), pa.int64())
+    yield from pa.table([runs["row_key"], none, runs["start"], runs["n"], none, pa.array([b""] * len(runs), pa.binary())],
+                        schema=PIECES).to_batches()
+    key, at, strings = key[~seen], at[~seen], _strings(_joined(group)[1], begin[~seen])
+    ends = np.arange(len(key) + 1, dtype=np.int32) * LENGTH
+    data = pa.Array.from_buffers(pa.binary(), len(key), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(strings.tobytes())])
+    yield pa.record_batch([pa.array(key), pa.array([docs[k] for k in key.tolist()], pa.int64()), pa.array(at.astype(np.int32)),
+                           pa.array(np.ones(len(key), np.int32)), pa.nulls(len(key), pa.int64()), data], schema=PIECES)
+
+
+def _suffixes(frequent: np.ndarray):
+    """The bytes of every open stretch, from which its suffixes are read; single strings for frequent landmarks."""
+    known = frozenset(frequent.tolist())
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            often, size = [], 0
+            for key, text, doc, stretches in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()),
+                                                 batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                raw = memoryview(text.as_buffer())
+                pieces = [{"row_key": key, "doc": doc, **s, "bytes": bytes(raw[s["start"] : s["start"] + s["n"] + LENGTH - 1])}
+                          for s in stretches]
+                yield pa.RecordBatch.from_pylist([p for p in pieces if p["landmark"] not in known], PIECES)
+                single = [p for p in pieces if p["landmark"] in known]
+                often += single
+                size += sum(p["n"] for p in single)
+                if size > SETTLED_SUFFIXES:
+                    yield from _single_strings(often)
+                    often, size = [], 0
+            if often:
+                yield from _single_strings(often)
+
+    return suffixes
 
 
 def _runs(key: np.ndarray, at: np.ndarray) -> pa.Table:
@@ -216,6 +280,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _frequent_landmarks(texts: DataFrame, size: int, shards: int) -> np.ndarray:
+    """Landmarks whose stretches would fill a good part of a shard, at most a few per shard."""
+    sampled = 1 if shards <= 16 else SAMPLED
+    limit = max(FREQUENT_LEAST, FREQUENT_SHARE * size / STRETCH_BYTES / shards / sampled)
+    rows = texts.filter(F.pmod(F.xxhash64("row_key"), F.lit(sampled)) == 0)
+    counts = rows.mapInArrow(_landmarks(shards, np.empty(0, np.int64)), FOUND).filter("state = 0").groupBy("landmark").count()
+    return np.array([r.landmark for r in counts.filter(F.col("count") > limit).collect()], np.int64)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every text with its repeated passages cut out, as bytes."""
     docs = with_row_keys(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
@@ -223,14 +296,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(16, size // SHARD_BYTES)
     texts = docs.select("row_key", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    stretches = texts.mapInArrow(_landmarks(shards), "shard int, row_key bigint, doc bigint, start int, n int, "
-                                                     "landmark bigint, content bigint, again boolean")
+    frequent = _frequent_landmarks(texts, size, shards)
+    stretches = texts.mapInArrow(_landmarks(shards, frequent), FOUND)
     compared = stored(stretches.groupBy("shard").applyInArrow(_compare_stretches, STRETCHES), "stretches")
     opened = compared.filter(F.col("state") == OPEN).groupBy("row_key").agg(
         F.collect_list(F.struct("start", "n", "landmark")).alias("stretches"))
     pieces = texts.join(opened, "row_key").select("row_key", "text", "doc", "stretches").mapInArrow(
-        _suffixes, "row_key bigint, doc bigint, start int, landmark bigint, bytes binary")
-    shared = (pieces.withColumn("shard", F.pmod(F.xxhash64("landmark"), F.lit(shards))).groupBy("shard")
+        _suffixes(frequent), "row_key bigint, doc bigint, start int, n int, landmark bigint, bytes binary")
+    # Equal strings meet by their landmark or by their own bytes; settled ones are spread by their place.
+    meeting = F.when(F.octet_length("bytes") == 0, F.xxhash64("row_key", "start")).otherwise(
+        F.coalesce("landmark", F.xxhash64("bytes")))
+    shared = (pieces.withColumn("shard", F.pmod(F.xxhash64(meeting), F.lit(shards))).groupBy("shard")
               .applyInArrow(_scan_suffixes, "row_key bigint, start int, n int"))
     repeated = compared.filter(F.col("state") == REPEATED).select("row_key", "start", "n").unionByName(shared)
     runs = repeated.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.llm.exact_dedup import CuckooTable, DigestIndex, drop_exact_duplicates, duplicate_groups, text_digests
 from strata.llm.licenses import evaluate_expression, find_licenses
 from strata.llm.near_dedup import near_duplicate_groups
-from strata.llm.passages import SuffixLevels, remove_repeats
+from strata.llm.passages import SuffixLevels, _frequent_landmarks, remove_repeats
 
 SCHEMA = "doc_id bigint, text string, kept string, size int"  # the last two clash with result names
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +104,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_strings_of_a_frequent_notice_are_spread(spark):
+    rng = np.random.default_rng(11)
+    notice = sentence(rng, 60)
+    rows = [(i, sentence(rng, 25) + notice[i % 3 :] + sentence(rng, 25)) for i in range(400)]
+    docs = frame(spark, rows)
+    texts = docs.select(F.col("doc_id").alias("row_key"), "text", F.col("doc_id").alias("doc"))
+    assert len(_frequent_landmarks(texts, sum(len(t) for _, t in rows), 16)) > 0
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in remove_repeats(docs).collect()} == brute_repeats(rows)
+
+
 def test_rows_repeated_under_one_id_keep_their_text(spark):
     rng = np.random.default_rng(7)
     same, one, other, lost = (sentence(rng, 60) for _ in range(4))
