@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table, stored
@@ -90,10 +90,14 @@ class CuckooTable:
         return (item for item in self.items if item is not None)
 
 
+def _digest(text_col: str) -> Column:
+    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return F.unhex(F.sha2(text, 256))
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, digest) of every row; runs of ASCII white space count as one space."""
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    return docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("digest"))
 
 
 def _merge_copies(shards: int):
@@ -188,7 +192,10 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one row per distinct text, the one with the smallest doc_id.
 
-    A row repeated under one doc_id stays once; rows without a doc_id go, since later steps cannot name them.
+    Different texts under one doc_id all stay, and so does a text that no row with a doc_id has.
     """
-    kept = duplicate_groups(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digests = stored(text_digests(docs), "digests")
+    index = DigestIndex.empty(docs.sparkSession, digests.count()).add(digests)
+    rows = docs.select(F.struct("*").alias("row"), _digest("text").alias("text_digest"))
+    chosen = (rows["text_digest"] == index.entries["digest"]) & rows["row.doc_id"].eqNullSafe(index.entries["keep_id"])
+    return rows.join(index.entries, chosen, "left_semi").dropDuplicates(["text_digest"]).select("row.*")

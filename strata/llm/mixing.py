@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import read_table, stored, with_row_keys
 
 WEIGHTS = (5, 2, 1)  # by source in code point order, repeating
 TOTAL_SHARE = 1.5  # words of the mix per word of the input
@@ -89,15 +89,23 @@ def _quotas(shards: list, weights: Sequence[float], total_share: float, max_repe
     return out
 
 
+def _lot(id_col: str, text_col: str, seed: int) -> Column:
+    """A seeded random number per document; rows without an id draw by their text."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(text_col, F.lit(seed))).otherwise(F.xxhash64(id_col, F.lit(seed)))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                 max_repeats: int = MAX_REPEATS, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for every document; ``taken`` counts words, repeats included."""
+                source_col: str = "source", carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) for every document; ``taken`` counts words, repeats included.
+
+    ``carried`` names further columns of ``docs`` to hand on.
+    """
     spark = docs.sparkSession
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    order = F.xxhash64(F.col(id_col), F.lit(seed))
+    order = _lot(id_col, text_col, seed)
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"),
-                               order.alias("place"), F.pmod(order, F.lit(SHARDS)).cast("int").alias("shard")), "sizes")
+                               order.alias("place"), F.pmod(order, F.lit(SHARDS)).cast("int").alias("shard"), *carried), "sizes")
     shards = sized.groupBy("source", "shard").agg(F.sum("size").alias("words")).collect()
     quotas = spark.createDataFrame(
         _quotas(shards, weights, total_share, max_repeats),
@@ -123,7 +131,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
 
     once = taken_before(F.col("end")) - taken_before(F.col("end") - F.col("size"))
     return placed.select("doc_id", "size", "source_size", "target",
-                         (F.col("passes") * F.col("size") + once).cast("bigint").alias("taken"))
+                         (F.col("passes") * F.col("size") + once).cast("bigint").alias("taken"), *carried)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +145,9 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     A document taken by half stays whole in half of such cases, so the sources keep their shares
     and no text is cut; one that is taken twice appears twice.
     """
-    taken = mix_sources(docs)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED + 1)), F.lit(1 << 20)) / (1 << 20)
-    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0).cast("int")
-    repeats = taken.select("doc_id", times.alias("times")).filter("times > 0")
-    return docs.join(repeats, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    keyed = with_row_keys(docs)
+    chance = F.pmod(_lot("doc_id", "text", SEED + 1), F.lit(1 << 20)) / (1 << 20)
+    taken = mix_sources(keyed.withColumn("chance", chance), carried=("row_key", "chance"))
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + F.col("chance"))).otherwise(0).cast("int")
+    repeats = taken.select("row_key", times.alias("times")).filter("times > 0")
+    return keyed.join(repeats, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import read_table, stored, with_row_keys
 from strata.llm.text_arrays import find_words, hash_words, mix, powers, shingle_sets, text_chunks
 from strata.operators.components import components_of_pairs
 
@@ -206,5 +206,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with one row per group of near-duplicates, the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs, percent).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed, percent, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+            .select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)

@@ -6,7 +6,7 @@ of vote patterns (a small table, whatever the corpus size) estimates how accurat
 is and turns votes into posterior labels. Those train a linear scorer over hashed word
 beginnings and writing-style marks, which decides every document.
 
-The scorer is fitted on at most ``TRAINING_DOCS`` documents, chosen by the hash of their id. Up to
+The scorer is fitted on at most ``TRAINING_DOCS`` documents, chosen by the hash of id and text. Up to
 half of them are annotated ones, more if there are too few others; these weigh more, since their
 labels are known and not estimated. Votes, accuracies and decisions cover all documents.
 
@@ -133,7 +133,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batch.column(1)):
             votes = rule_votes(read_chunk(chunk))
             yield pa.record_batch({
-                "doc_id": batch.column(0)[chunk.first : chunk.first + len(chunk)],
+                **{name: batch.column(name)[chunk.first : chunk.first + len(chunk)] for name in ("doc_id", "key")},
                 **{t: pa.array([",".join(map(str, v)) for v in votes[:, RULES[t]].tolist()]) for t in TARGETS}})
 
 
@@ -196,51 +196,65 @@ def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, impor
 
 def _training_sample(voted: DataFrame, size: int) -> pd.DataFrame:
     """At most ``size`` documents with their votes; half of them annotated, or more where others are too few."""
-    known, other = (voted.filter(F.col("annotated") == which).orderBy(F.xxhash64("doc_id")).limit(size)
-                    .select("doc_id", *TARGETS).toPandas() for which in (1, 0))
+    known, other = (voted.filter(F.col("annotated") == which).orderBy("key").limit(size)
+                    .select("key", *TARGETS).toPandas() for which in (1, 0))
     n_known = min(len(known), max(size // 2, size - len(other)))
-    return pd.concat([known[:n_known], other[: size - n_known]])
+    return pd.concat([known[:n_known], other[: size - n_known]]).drop_duplicates("key")
+
+
+def _chances(weights: dict[str, np.ndarray], chunk: TextChunk) -> dict[str, np.ndarray]:
+    """Probability of each target for every text of a chunk."""
+    read = read_chunk(chunk)
+    rows, features = hashed_features(read)
+    n, chance = np.diff(read.first), {}
+    for target, w in weights.items():
+        total = np.bincount(rows, w[features], len(chunk)) + w[-1]
+        chance[target] = np.where(n > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0)
+    return chance
 
 
 def _score(weights: dict[str, np.ndarray]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
-                read = read_chunk(chunk)
-                rows, features = hashed_features(read)
-                n, chance = np.diff(read.first), {}
-                for target, w in weights.items():
-                    total = np.bincount(rows, w[features], len(chunk)) + w[-1]
-                    chance[target] = np.where(n > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0)
                 yield pa.record_batch({"doc_id": batch.column(0)[chunk.first : chunk.first + len(chunk)],
-                                       **{t: pa.array(c) for t, c in chance.items()}})
+                                       **{t: pa.array(c) for t, c in _chances(weights, chunk).items()}})
 
     return score
 
 
-def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", training_docs: int = TRAINING_DOCS) -> DataFrame:
-    """(doc_id, junk, toxic, kept): both probabilities, and whether both stay below ``REJECT_FROM``.
+def _keep_fit(weights: dict[str, np.ndarray], text_at: int):
+    """Whole rows whose text is neither junk nor toxic."""
 
-    ``annotations`` (doc_id, junk, toxic; 0, 1 or NULL) may cover some of the documents.
-    """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    voted = texts.mapInArrow(_votes, "doc_id bigint, junk string, toxic string")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(text_at)):
+                fit = np.all([c < REJECT_FROM for c in _chances(weights, chunk).values()], axis=0)
+                yield batch.slice(chunk.first, len(chunk)).filter(pa.array(fit))
+
+    return keep
+
+
+def _trained_weights(texts: DataFrame, annotations: DataFrame | None, training_docs: int) -> dict[str, np.ndarray]:
+    """The scorer of each target, from the votes on all (doc_id, text) rows and the annotations."""
+    # Ids may be missing or repeated, so votes find their way back to a text by a hash of both.
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    voted = texts.mapInArrow(_votes, "doc_id bigint, key bigint, junk string, toxic string")
     if annotations is None:
         voted = voted.withColumn("annotated", F.lit(0))
     else:
         given = annotations.groupBy("doc_id").agg(*(F.max(t).cast("string").alias(f"given_{t}") for t in TARGETS))
         abstain = F.lit(str(ABSTAIN))
         voted = voted.join(given, "doc_id", "left").select(
-            "doc_id", *(F.concat_ws(",", t, F.coalesce(f"given_{t}", abstain)).alias(t) for t in TARGETS),
+            "key", *(F.concat_ws(",", t, F.coalesce(f"given_{t}", abstain)).alias(t) for t in TARGETS),
             F.coalesce("given_junk", "given_toxic").isNotNull().cast("int").alias("annotated"))
     voted = stored(voted, "votes")
     chosen = _training_sample(voted, training_docs)
     weights = {t: np.zeros(FEATURES + 1) for t in TARGETS}
     if len(chosen):
-        # At most training_docs ids and votes, so this side may be broadcast.
-        labelled = docs.sparkSession.createDataFrame(chosen, "doc_id bigint, junk string, toxic string")
-        sample = (texts.join(F.broadcast(labelled), "doc_id").select("doc_id", "text", *TARGETS)
+        # At most training_docs keys and votes, so this side may be broadcast.
+        labelled = texts.sparkSession.createDataFrame(chosen, "key bigint, junk string, toxic string")
+        sample = (texts.join(F.broadcast(labelled), "key").select("doc_id", "text", *TARGETS)
                   .mapInArrow(_features, "junk string, toxic string, features array<int>").toArrow())
         held = sample["features"].combine_chunks()
         features = held.flatten().to_numpy()
@@ -252,6 +266,17 @@ def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col
             labels = np.array([posterior[v] for v in votes])
             settled = np.array([annotations is not None and v[-1] != ABSTAIN for v in votes], bool)
             weights[target] = fit_scorer(rows, features, labels, np.where(settled, ANNOTATED_WEIGHT, 1.0))
+    return weights
+
+
+def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col: str = "doc_id",
+                   text_col: str = "text", training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """(doc_id, junk, toxic, kept): both probabilities, and whether both stay below ``REJECT_FROM``.
+
+    ``annotations`` (doc_id, junk, toxic; 0, 1 or NULL) may cover some of the documents.
+    """
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    weights = _trained_weights(texts, annotations, training_docs)
     return (texts.mapInArrow(_score(weights), "doc_id bigint, junk double, toxic double")
             .withColumn("kept", (F.col("junk") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM)))
 
@@ -267,5 +292,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, annotations: DataFrame | None = None) -> DataFrame:
     """The documents that are neither junk nor toxic."""
-    kept = quality_scores(docs, annotations).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    weights = _trained_weights(texts, annotations, TRAINING_DOCS)
+    return docs.mapInArrow(_keep_fit(weights, docs.columns.index("text")), docs.schema)

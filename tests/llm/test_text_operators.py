@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.exact_dedup import CuckooTable, DigestIndex, drop_exact_duplicates, duplicate_groups, text_digests
 from strata.llm.licenses import evaluate_expression, find_licenses
-from strata.llm.near_dedup import near_duplicate_groups
+from strata.llm.mixing import repeat_to_mix
+from strata.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from strata.llm.passages import SuffixLevels, _frequent_landmarks, remove_repeats
+from strata.llm.quality import drop_poor_documents
 
 SCHEMA = "doc_id bigint, text string, kept string, size int"  # the last two clash with result names
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,6 +47,23 @@ def test_exact_groups_with_null_empty_and_hot_texts(spark):
     assert duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_documents_stay_whatever_their_id(spark):
+    rng, letters = np.random.default_rng(13), str.maketrans("0123456789", "abdeiklmno")
+    texts = [sentence(rng, 50).translate(letters) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (2, texts[4]),
+            (3, texts[5]), (None, texts[5])]
+    docs = frame(spark, rows)
+    others = frame(spark, [(100 + i, sentence(rng, 50).translate(letters)) for i in range(400)])
+    fit = drop_poor_documents(docs.union(others)).filter(F.coalesce("doc_id", F.lit(0)) < 100)
+    assert sorted(r.text for r in fit.collect()) == sorted(t for _, t in rows)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        got = drop(docs)
+        assert got.columns == docs.columns and sorted(r.text for r in got.collect()) == sorted(texts)
+        assert got.filter("doc_id = 3").count() == 1
+    many = spark.createDataFrame([(None, f"{t} {i}", "a") for i in range(50) for t in texts], "doc_id bigint, text string, source string")
+    assert repeat_to_mix(many).distinct().count() == pytest.approx(300, abs=5)
+
+
 def test_index_grows_by_batches_and_forgets(spark):
     index = DigestIndex.empty(spark, 100).add(text_digests(frame(spark, [(5, "a"), (6, "b")])))
     index = index.add(text_digests(frame(spark, [(2, "a"), (7, "c")])))
