@@ -13,6 +13,7 @@ appears, repeated rows each with pieces of their own; other columns are ignored.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import zlib
 from array import array
@@ -34,6 +35,7 @@ END_ID = 0
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 4000
 REMEMBERED_SPANS = 1_000_000  # distinct spans of text whose ids a worker remembers
+LONG_SPAN = 256  # bytes; crafted texts of a thousand bytes can share a polynomial hash
 
 LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
 for _byte in range(0x21, 0x7F):
@@ -79,7 +81,11 @@ class SpanTokenizer:
         """The place of each span's ids among those remembered; new spans are tokenized."""
         if len(self.known) > REMEMBERED_SPANS:
             self._forget()
-        hashes, sample, which = np.unique(hash_spans(chunk, starts, ends, fold=False), return_index=True, return_inverse=True)
+        hashes = hash_spans(chunk, starts, ends, fold=False)
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+            digest = hashlib.blake2b(chunk.data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        hashes, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         slots = [self.known.get(h, -1) for h in hashes.tolist()]
         for i in np.flatnonzero(np.array(slots) < 0).tolist():
             span = chunk.data[starts[sample[i]] : ends[sample[i]]].tobytes().decode()
@@ -155,25 +161,45 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def _pack(capacity: int):
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
-        return (group.append_column("sequence_id", pa.array((group["pack_group"].to_numpy().astype(np.int64) << 32) + bins))
-                .append_column("offset", pa.array(offsets)).drop_columns(["pack_group"]))
+def _placed(group: pa.Table, capacity: int) -> pa.Table:
+    """The pieces of a group with the sequence and offset of each."""
+    group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    bins, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+    return (group.append_column("sequence_id", pa.array((group["pack_group"].to_numpy().astype(np.int64) << 32) + bins))
+            .append_column("offset", pa.array(offsets)).drop_columns(["pack_group"]))
 
-    return pack
+
+def _filled(group: pa.Table, capacity: int) -> pa.Table:
+    """The finished sequences of a group of pieces."""
+    pieces = _placed(group, capacity).select(["sequence_id", "offset", "doc_id", "ids"])
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
+    sequence = pieces["sequence_id"].to_numpy()
+    first = np.flatnonzero(np.diff(sequence, prepend=-1))
+    ids = pieces["ids"].combine_chunks()
+    piece_bounds = np.append(first, len(sequence)).astype(np.int32)
+    id_bounds = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))[piece_bounds].astype(np.int32)
+    return pa.table({"sequence_id": sequence[first], "ids": pa.ListArray.from_arrays(pa.array(id_bounds), ids.flatten()),
+                     **{name: pa.ListArray.from_arrays(pa.array(piece_bounds), pieces[column].combine_chunks())
+                        for name, column in (("doc_ids", "doc_id"), ("offsets", "offset"))}})
+
+
+PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+
+
+def _dealt_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool, id_col: str, text_col: str) -> DataFrame:
+    """All pieces, each with the group that it is packed in."""
+    pieces = stored(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
+        _pieces(tokenizer_path, capacity, with_ids), PIECE + ", ids array<int>" * with_ids), "pieces", "zstd")
+    groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
+    return pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: its document and place there, its sequence and offset there, and its ids."""
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-    pieces = stored(docs.select(F.col(id_col).cast("bigint"), F.col(text_col))
-                    .mapInArrow(_pieces(tokenizer_path, capacity, with_ids), schema), "pieces")
-    groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInArrow(_pack(capacity), f"{schema}, sequence_id bigint, offset bigint")
+    schema = PIECE + ", ids array<int>" * with_ids + ", sequence_id bigint, offset bigint"
+    return _dealt_pieces(docs, tokenizer_path, capacity, with_ids, id_col, text_col).groupBy("pack_group").applyInArrow(
+        lambda group: _placed(group, capacity), schema)
 
 
 def default_tokenizer() -> str:
@@ -185,10 +211,12 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     return packed_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path or default_tokenizer(), with_ids=False)
 
 
-def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): finished training sequences, pieces in order of their offset."""
-    pieces = packed_pieces(docs, tokenizer_path or default_tokenizer())
-    ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (pieces.groupBy("sequence_id").agg(ordered.alias("parts"))
-            .select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"),
-                    F.col("parts.offset").alias("offsets")))
+def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(sequence_id, ids, doc_ids, offsets): finished training sequences, pieces in order of their offset.
+
+    A group holds all pieces of its sequences, so the ids are shuffled once.
+    """
+    pieces = _dealt_pieces(docs, tokenizer_path or default_tokenizer(), capacity, True, id_col, text_col)
+    return pieces.select("pack_group", "doc_id", "piece", "length", "ids").groupBy("pack_group").applyInArrow(
+        lambda group: _filled(group, capacity), "sequence_id bigint, ids array<int>, doc_ids array<bigint>, offsets array<bigint>")

@@ -135,6 +135,31 @@ def test_packing_keeps_every_token(spark):
     assert pack_sequences(docs, path).agg(F.sum(F.size("ids"))).first()[0] == pieces.length.sum()
 
 
+def test_finished_sequences_hold_whole_pieces_in_place(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rng = np.random.default_rng(4)
+    rows = [(i % 300, " word" * int(rng.integers(0, 700))) for i in range(400)] + [(None, "a b"), (900, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    made = pack_sequences(docs, path).toPandas()
+    placed = packed_pieces(docs, path).toPandas()
+    assert sum(map(len, made.ids)) == placed.length.sum() and made.sequence_id.is_unique
+    assert len(made) <= 1.05 * placed.length.sum() / 2048 + 1
+    for r in made.itertuples():
+        assert r.offsets[0] == 0 and len(r.offsets) == len(r.doc_ids) and len(r.ids) <= 2048
+        assert all(r.ids[at - 1] == 0 for at in r.offsets[1:]) or len(r.offsets) == 1
+    assert packed_pieces(docs.limit(0), path).count() == pack_sequences(docs.limit(0), path).count() == 0
+
+
+def test_crafted_long_words_keep_their_own_ids(spark):
+    # A sequence made so that it and its opposite share any polynomial hash modulo a power of two.
+    turns = [bin(i).count("1") % 2 for i in range(1024)]
+    words = ["".join("ab"[t] for t in turns), "".join("ba"[t] for t in turns)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id bigint, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    first, second = (r.ids for r in packed_pieces(docs, path).orderBy("doc_id").collect())
+    assert first != second
+
+
 def test_seats_and_targets():
     assert sainte_lague([53, 24, 23], 7).tolist() == [3, 2, 2] and sainte_lague([1, 1], 3).tolist() == [2, 1]
     assert sainte_lague([5, 5], 9, [2, 4]).tolist() == [2, 4] and sainte_lague([], 3).tolist() == []
