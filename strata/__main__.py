@@ -11,7 +11,21 @@ from __future__ import annotations
 
 import argparse
 
-from strata.plans import analytics, binding, feed, history, identity, pipeline, quality, serving, sketches
+from strata.plans import (
+    adoption,
+    analytics,
+    binding,
+    buyers,
+    drift,
+    feed,
+    history,
+    identity,
+    incremental,
+    pipeline,
+    quality,
+    serving,
+    sketches,
+)
 from strata.session import build_session
 from strata.streaming import feed_streams, landing_streams
 
@@ -77,6 +91,13 @@ JOBS = {
     "gold_reconciliation": history.gold_reconciliation,
     "orders_with_buyer_asof": history.orders_with_buyer_asof,
     "feed_snapshot_agreement": feed.feed_snapshot_agreement,
+    "adopt_existing_lake": adoption.adopt_existing_lake,
+    "incremental_daily_sales": incremental.incremental_daily_sales,
+    "changed_order_ranges": incremental.changed_order_ranges,
+    "active_buyers": buyers.active_buyers,
+    "buyer_overlap": buyers.buyer_overlap,
+    "days_to_second_order": buyers.days_to_second_order,
+    "order_amount_drift": drift.order_amount_drift,
 }
 
 
