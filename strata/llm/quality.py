@@ -1,16 +1,17 @@
 """Quality and toxicity classifier trained from overlapping heuristic labellers.
 
-Several cheap rules vote on every document, or abstain; annotations, where a table of them is
-given, settle the label of the documents they cover. Expectation-maximisation over the counts
-of vote patterns (a small table, whatever the corpus size) estimates how accurate each labeller
-is and turns votes into posterior labels. Those train a linear scorer over hashed word
-beginnings and writing-style marks, which decides every document.
-
-The scorer is fitted on at most ``TRAINING_DOCS`` documents, chosen by the hash of id and text. Up to
-half of them are annotated ones, more if there are too few others; these weigh more, since their
-labels are known and not estimated. Votes, accuracies and decisions cover all documents.
-
-Defined results: NULL and empty texts get no votes, score by the prior alone and are kept.
+Several cheap rules vote on every document, or abstain. For junk, each rule looks for every kind of it, but by other
+signs; for toxicity there are lists of English insults and, where some documents are annotated, a lexicon of word
+beginnings that the toxic ones among them are dense in. The annotations themselves are one more labeller, which
+abstains on most documents. Expectation-maximisation over the counts of vote patterns (a small
+table, whatever the corpus size) estimates how accurate each labeller is and turns votes into posterior
+labels. Those alone train a linear scorer over hashed word beginnings and writing-style marks, which decides every document.
+
+The scorer is fitted on at most ``TRAINING_DOCS`` documents, chosen by the hash of id and text, and the lexicon is learned
+from at most as many annotated ones. Votes, accuracies and decisions cover all documents.
+
+Defined results: NULL texts, empty ones and those of white space alone get no votes, score 0 and are kept; texts
+without letters are judged by their signs. Repeated rows each get a score; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table, stored
-from strata.llm.text_arrays import TextChunk, find_words, hash_spans, hash_words, mix, text_chunks
+from strata.llm.text_arrays import NOT_SPACE, TextChunk, find_words, hash_spans, hash_words, mix, text_chunks
+from strata.llm.toxicity import SUSPECT, Lexicon, lexicon_of_labels
 
 TRAINING_DOCS = 10_000
 FEATURES = 1 << 16
@@ -35,17 +36,18 @@ BEGINNING_BYTES = 4  # of a word; words of one family share it
 # long text holds most beginnings once; what it keeps returning to tells it from others.
 FREQUENT = ((0.0075, 1), (0.01, 2))
 ABSTAIN = -1
-ANNOTATION_ACCURACY = 0.999
-ANNOTATED_WEIGHT = 100.0  # of an annotated document in training; others have 1
 REJECT_FROM = 0.3
 TARGETS = ("junk", "toxic")
 
-# Insulting words in three lists, which vote independently of each other.
+# English insults in three lists, which vote independently of each other, and common words that tell texts in
+# other languages.
 INSULTS = (
     ("bastard", "clown", "coward", "creep", "fool", "freak", "idiot", "imbecile", "jerk", "loser", "moron"),
     ("despicable", "disgusting", "dumb", "hateful", "pathetic", "repulsive", "stupid", "ugly"),
     ("filth", "garbage", "scum", "trash", "useless", "vermin", "worthless"),
 )
+FOREIGN = ("de", "der", "des", "die", "el", "en", "et", "la", "las", "le", "les", "los", "mit", "que", "und", "une", "y", "zu")
+FOREIGN_SHARE = 0.05  # of the words of a text in another language
 
 LETTERS, UPPER, SYMBOLS = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -69,6 +71,9 @@ def _judge(value: np.ndarray, fine_below: float, bad_above: float, sure: np.ndar
     return np.where(sure, vote, ABSTAIN)
 
 
+NO_WORDS = Lexicon(np.empty(0, np.uint64), np.empty(0))
+
+
 @dataclass
 class Reading:
     """What the rules and the scorer see of a chunk: hashed words with row boundaries, and style measures."""
@@ -76,7 +81,8 @@ class Reading:
     hashes: np.ndarray
     beginnings: np.ndarray
     first: np.ndarray
-    style: np.ndarray  # symbols, shouting, repeats and broken joins, each per row
+    solid: np.ndarray  # bytes other than white space, per row
+    style: np.ndarray  # rows x (symbols, shouting, repeats, broken joins, other signs than letters, monotony)
 
 
 def read_chunk(chunk: TextChunk) -> Reading:
@@ -88,27 +94,44 @@ def read_chunk(chunk: TextChunk) -> Reading:
     same = np.zeros(len(hashes), bool)
     same[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     after = chunk.data[np.minimum(words.end, len(chunk.data) - 1)] if len(hashes) else np.empty(0, np.uint8)
+    solid, letters = _per_row(NOT_SPACE[chunk.data], chunk.offsets), _per_row(LETTERS[chunk.data], chunk.offsets)
+    distinct = np.bincount(np.unique(np.column_stack([rows.astype(np.uint64), hashes]), axis=0)[:, 0].astype(np.int64), minlength=len(n))
     style = np.column_stack([
         _per_row(SYMBOLS[chunk.data], chunk.offsets) / count,
-        _per_row(UPPER[chunk.data], chunk.offsets) / np.maximum(_per_row(LETTERS[chunk.data], chunk.offsets), 1),
+        _per_row(UPPER[chunk.data], chunk.offsets) / np.maximum(letters, 1),
         _per_row(same, words.first) / count,
-        1 - _per_row(after == 0x20, words.first) / count])
+        np.where(n > 0, 1 - _per_row(after == 0x20, words.first) / count, 0),
+        1 - letters / np.maximum(solid, 1),
+        # Texts repeat more words the longer they are; in ordinary ones this measure stays nearly the same.
+        1 - np.log(np.maximum(distinct, 1)) / np.log(np.maximum(n, 2))])
     short = np.minimum(words.end, words.start + BEGINNING_BYTES)
-    return Reading(hashes, hash_spans(chunk, words.start, short), words.first, style)
+    return Reading(hashes, hash_spans(chunk, words.start, short), words.first, solid, style)
 
 
-def rule_votes(read: Reading) -> np.ndarray:
+def _either(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Bad if one of two findings is, fine if one is and the other is not bad, else abstain."""
+    return np.maximum(one, other)
+
+
+def rule_votes(read: Reading, lexicon: Lexicon = NO_WORDS) -> np.ndarray:
     """Votes of all rules, rows x rules."""
     n = np.diff(read.first)
-    some, enough = n > 0, n >= 8
-    noisy, shouting, repeating, broken = read.style.T
+    solid, enough = read.solid > 0, n >= 8
+    noisy, shouting, repeating, broken, unlettered, monotonous = read.style.T
+    hostile = _per_row(lexicon.weigh(read.beginnings) >= SUSPECT, read.first)
+    dense = np.where(hostile > 1, hostile, 0) / np.maximum(n, 1)
+    # A list knows nothing of texts in other languages, so it abstains there unless it finds an insult.
+    foreign = _per_row(np.isin(read.hashes, _FOREIGN), read.first) >= FOREIGN_SHARE * np.maximum(n, 1)
+    silent = np.where((n > 0) & ~foreign, 0, ABSTAIN)
     return np.column_stack([
-        _judge(noisy, 0.05, 0.5, some), _judge(shouting, 0.2, 0.6, enough), _judge(repeating, 0.05, 0.3, enough),
-        _judge(broken, 0.55, 0.75, enough),
-        *(np.where(some, _per_row(np.isin(read.hashes, known), read.first) > 0, ABSTAIN) for known in _LEXICONS)])
+        _either(_judge(noisy, 0.05, 0.5, solid), _judge(repeating, 0.05, 0.3, enough)),
+        _either(_judge(broken, 0.55, 0.75, enough), _judge(shouting, 0.2, 0.6, enough)),
+        _either(_judge(unlettered, 0.09, 0.12, solid), _judge(monotonous, 0.22, 0.3, n >= 30)),
+        *(np.where(_per_row(np.isin(read.hashes, known), read.first) > 0, 1, silent) for known in _LEXICONS),
+        _judge(dense, 0.0075, 0.0125, enough & (len(lexicon.beginnings) > 0))])
 
 
-def hashed_features(read: Reading) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(read: Reading, lexicon: Lexicon = NO_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) pairs, distinct: frequent word beginnings, style marks and votes."""
     n = np.diff(read.first)
     rows = np.repeat(np.arange(len(n), dtype=np.uint64), n)
@@ -116,7 +139,7 @@ def hashed_features(read: Reading) -> tuple[np.ndarray, np.ndarray]:
     owner, start = pairs >> np.uint64(40), pairs & np.uint64((1 << 40) - 1)
     share = held / n[owner.astype(np.int64)]
     frequent = [(share >= least) & (held >= count) for least, count in FREQUENT]
-    marks = np.column_stack([np.minimum(read.style * 10, 20), rule_votes(read) + 1]).astype(np.uint64)
+    marks = np.column_stack([np.minimum(read.style * 10, 20), rule_votes(read, lexicon) + 1]).astype(np.uint64)
     marks += np.arange(1, marks.shape[1] + 1, dtype=np.uint64) * np.uint64(100)
     values = [*(mix(start[some] + np.uint64(level)) for level, some in enumerate(frequent)), mix(marks.ravel())]
     owners = [*(owner[some] for some in frequent), np.repeat(np.arange(len(n), dtype=np.uint64), marks.shape[1])]
@@ -124,69 +147,68 @@ def hashed_features(read: Reading) -> tuple[np.ndarray, np.ndarray]:
     return (keys // np.uint64(FEATURES)).astype(np.int64), (keys % np.uint64(FEATURES)).astype(np.int32)
 
 
-_LEXICONS = [_lexicon(words) for words in INSULTS]
-RULES = {"junk": slice(0, 4), "toxic": slice(4, 7)}
+_LEXICONS, _FOREIGN = [_lexicon(words) for words in INSULTS], _lexicon(FOREIGN)
+RULES = {"junk": slice(0, 3), "toxic": slice(3, 7)}
+
+
+def _votes(lexicon: Lexicon):
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(1)):
+                votes = rule_votes(read_chunk(chunk), lexicon)
+                yield pa.record_batch({
+                    **{name: batch.column(name)[chunk.first : chunk.first + len(chunk)] for name in ("doc_id", "key")},
+                    **{t: pa.array([",".join(map(str, v)) for v in votes[:, RULES[t]].tolist()]) for t in TARGETS}})
 
+    return vote
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in text_chunks(batch.column(1)):
-            votes = rule_votes(read_chunk(chunk))
-            yield pa.record_batch({
-                **{name: batch.column(name)[chunk.first : chunk.first + len(chunk)] for name in ("doc_id", "key")},
-                **{t: pa.array([",".join(map(str, v)) for v in votes[:, RULES[t]].tolist()]) for t in TARGETS}})
 
+def _features(lexicon: Lexicon):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(1)):
+                rows, features = hashed_features(read_chunk(chunk), lexicon)
+                bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
+                kept = [batch.column(i)[chunk.first : chunk.first + len(chunk)] for i in (2, 3)]
+                yield pa.record_batch([*kept, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(features))],
+                                      names=[*TARGETS, "features"])
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in text_chunks(batch.column(1)):
-            rows, features = hashed_features(read_chunk(chunk))
-            bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
-            kept = [batch.column(i)[chunk.first : chunk.first + len(chunk)] for i in (2, 3)]
-            yield pa.record_batch([*kept, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(features))],
-                                  names=[*TARGETS, "features"])
+    return find
 
 
 def labeller_accuracies(patterns: dict[tuple[int, ...], int], annotated: bool = False,
                         rounds: int = 50) -> tuple[float, np.ndarray, dict]:
     """Share of positives, accuracy per labeller and class, and the posterior of each vote pattern, by EM.
 
-    Labellers are taken as independent given the true label. The start is a majority vote. With
-    ``annotated``, the last labeller is a person, whose vote settles the label, however the rules
-    vote: they share blind spots, such as languages that none of them knows.
+    Labellers are taken as independent given the true label. The start is a majority vote; with ``annotated``, the
+    last labeller is a person, whose votes decide the start where there are any.
     """
     votes, counts = np.array(list(patterns)), np.array(list(patterns.values()), float)
     cast = votes != ABSTAIN
-    settled = cast[:, -1] & annotated
-    given = np.abs(votes[:, -1] - (1 - ANNOTATION_ACCURACY))
-    posterior = np.where(settled, given, ((votes == 1).sum(1) + 0.1) / (cast.sum(1) + 0.2))
+    posterior = ((votes == 1).sum(1) + 0.1) / (cast.sum(1) + 0.2)
+    if annotated:
+        posterior = np.where(cast[:, -1], 0.05 + 0.9 * votes[:, -1], posterior)
     for _ in range(rounds):
         weights = np.stack([(1 - posterior) * counts, posterior * counts])
         prior = (weights[1].sum() + 1) / (counts.sum() + 2)
         # accuracy[c, r]: how often rule r votes c when the label is c, of the times it votes.
         accuracy = np.stack([(weights[c] @ (votes == c) + 4) / (weights[c] @ cast + 5) for c in (0, 1)])
-        if annotated:
-            accuracy[:, -1] = ANNOTATION_ACCURACY
         log = [np.where(votes == c, np.log(accuracy[c]), np.log(1 - accuracy[c])) * cast for c in (0, 1)]
         odds = log[1].sum(1) - log[0].sum(1) + np.log(prior / (1 - prior))
-        posterior = np.where(settled, given, 1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+        posterior = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
     return prior, accuracy, dict(zip(patterns, posterior.tolist(), strict=True))
 
 
-def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, importance: np.ndarray,
-               rounds: int = 100, shrink: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic scorer from (row, feature) pairs; the last weight is the constant.
-
-    ``importance`` says how much each row counts against the others.
-    """
+def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, rounds: int = 100,
+               shrink: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic scorer from (row, feature) pairs; the last weight is the constant."""
     common = np.bincount(features, minlength=FEATURES) >= max(5, MIN_SHARE * len(labels))
     kept = common[features]
     rows, features = rows[kept], features[kept]
     weights, speed = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
-    importance = importance / max(importance.sum(), 1e-300)
     for _ in range(rounds if len(labels) else 0):
         score = np.bincount(rows, weights[features], len(labels)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) * importance
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
         slope = np.append(np.bincount(features, error[rows], FEATURES), error.sum())
         slope[:-1] += shrink * weights[:-1]
         speed += slope**2
@@ -194,79 +216,74 @@ def fit_scorer(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, impor
     return weights
 
 
-def _training_sample(voted: DataFrame, size: int) -> pd.DataFrame:
-    """At most ``size`` documents with their votes; half of them annotated, or more where others are too few."""
-    known, other = (voted.filter(F.col("annotated") == which).orderBy("key").limit(size)
-                    .select("key", *TARGETS).toPandas() for which in (1, 0))
-    n_known = min(len(known), max(size // 2, size - len(other)))
-    return pd.concat([known[:n_known], other[: size - n_known]]).drop_duplicates("key")
+@dataclass(frozen=True)
+class Scorer:
+    """What decides a document: the weights of each target and the lexicon that one of its marks comes from."""
 
+    weights: dict[str, np.ndarray]
+    lexicon: Lexicon
 
-def _chances(weights: dict[str, np.ndarray], chunk: TextChunk) -> dict[str, np.ndarray]:
+
+def _chances(scorer: Scorer, chunk: TextChunk) -> dict[str, np.ndarray]:
     """Probability of each target for every text of a chunk."""
     read = read_chunk(chunk)
-    rows, features = hashed_features(read)
-    n, chance = np.diff(read.first), {}
-    for target, w in weights.items():
+    rows, features = hashed_features(read, scorer.lexicon)
+    chance = {}
+    for target, w in scorer.weights.items():
         total = np.bincount(rows, w[features], len(chunk)) + w[-1]
-        chance[target] = np.where(n > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0)
+        chance[target] = np.where(read.solid > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0)
     return chance
 
 
-def _score(weights: dict[str, np.ndarray]):
+def _score(scorer: Scorer):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 yield pa.record_batch({"doc_id": batch.column(0)[chunk.first : chunk.first + len(chunk)],
-                                       **{t: pa.array(c) for t, c in _chances(weights, chunk).items()}})
+                                       **{t: pa.array(c) for t, c in _chances(scorer, chunk).items()}})
 
     return score
 
 
-def _keep_fit(weights: dict[str, np.ndarray], text_at: int):
+def _keep_fit(scorer: Scorer, text_at: int):
     """Whole rows whose text is neither junk nor toxic."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(text_at)):
-                fit = np.all([c < REJECT_FROM for c in _chances(weights, chunk).values()], axis=0)
+                fit = np.all([c < REJECT_FROM for c in _chances(scorer, chunk).values()], axis=0)
                 yield batch.slice(chunk.first, len(chunk)).filter(pa.array(fit))
 
     return keep
 
 
-def _trained_weights(texts: DataFrame, annotations: DataFrame | None, training_docs: int) -> dict[str, np.ndarray]:
-    """The scorer of each target, from the votes on all (doc_id, text) rows and the annotations."""
+def train_scorer(texts: DataFrame, annotations: DataFrame | None, training_docs: int) -> Scorer:
+    """The scorer of both targets, from the votes on all (doc_id, text) rows and the annotations."""
+    lexicon = NO_WORDS if annotations is None else lexicon_of_labels(texts, annotations, training_docs)
     # Ids may be missing or repeated, so votes find their way back to a text by a hash of both.
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    voted = texts.mapInArrow(_votes, "doc_id bigint, key bigint, junk string, toxic string")
-    if annotations is None:
-        voted = voted.withColumn("annotated", F.lit(0))
-    else:
+    voted = texts.mapInArrow(_votes(lexicon), "doc_id bigint, key bigint, junk string, toxic string")
+    if annotations is not None:
         given = annotations.groupBy("doc_id").agg(*(F.max(t).cast("string").alias(f"given_{t}") for t in TARGETS))
-        abstain = F.lit(str(ABSTAIN))
         voted = voted.join(given, "doc_id", "left").select(
-            "key", *(F.concat_ws(",", t, F.coalesce(f"given_{t}", abstain)).alias(t) for t in TARGETS),
-            F.coalesce("given_junk", "given_toxic").isNotNull().cast("int").alias("annotated"))
+            "key", *(F.concat_ws(",", t, F.coalesce(f"given_{t}", F.lit(str(ABSTAIN)))).alias(t) for t in TARGETS))
     voted = stored(voted, "votes")
-    chosen = _training_sample(voted, training_docs)
+    chosen = voted.orderBy("key").limit(training_docs).select("key", *TARGETS).toPandas().drop_duplicates("key")
     weights = {t: np.zeros(FEATURES + 1) for t in TARGETS}
     if len(chosen):
-        # At most training_docs keys and votes, so this side may be broadcast.
+        # At most training_docs keys and votes, so this side may be broadcast. Equal rows train once.
         labelled = texts.sparkSession.createDataFrame(chosen, "key bigint, junk string, toxic string")
-        sample = (texts.join(F.broadcast(labelled), "key").select("doc_id", "text", *TARGETS)
-                  .mapInArrow(_features, "junk string, toxic string, features array<int>").toArrow())
+        sample = (texts.join(F.broadcast(labelled), "key").select("doc_id", "text", *TARGETS, "key").dropDuplicates(["key"])
+                  .mapInArrow(_features(lexicon), "junk string, toxic string, features array<int>").toArrow())
         held = sample["features"].combine_chunks()
         features = held.flatten().to_numpy()
         rows = np.repeat(np.arange(len(held), dtype=np.int32), held.value_lengths().to_numpy())
         for target in TARGETS:
             patterns = {tuple(map(int, r[0].split(","))): r[1] for r in voted.groupBy(target).count().collect()}
             _, _, posterior = labeller_accuracies(patterns, annotations is not None)
-            votes = [tuple(map(int, v.split(","))) for v in sample[target].to_pylist()]
-            labels = np.array([posterior[v] for v in votes])
-            settled = np.array([annotations is not None and v[-1] != ABSTAIN for v in votes], bool)
-            weights[target] = fit_scorer(rows, features, labels, np.where(settled, ANNOTATED_WEIGHT, 1.0))
-    return weights
+            labels = np.array([posterior[tuple(map(int, v.split(",")))] for v in sample[target].to_pylist()])
+            weights[target] = fit_scorer(rows, features, labels)
+    return Scorer(weights, lexicon)
 
 
 def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col: str = "doc_id",
@@ -276,8 +293,8 @@ def quality_scores(docs: DataFrame, annotations: DataFrame | None = None, id_col
     ``annotations`` (doc_id, junk, toxic; 0, 1 or NULL) may cover some of the documents.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    weights = _trained_weights(texts, annotations, training_docs)
-    return (texts.mapInArrow(_score(weights), "doc_id bigint, junk double, toxic double")
+    scorer = train_scorer(texts, annotations, training_docs)
+    return (texts.mapInArrow(_score(scorer), "doc_id bigint, junk double, toxic double")
             .withColumn("kept", (F.col("junk") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM)))
 
 
@@ -293,5 +310,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_poor_documents(docs: DataFrame, annotations: DataFrame | None = None) -> DataFrame:
     """The documents that are neither junk nor toxic."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    weights = _trained_weights(texts, annotations, TRAINING_DOCS)
-    return docs.mapInArrow(_keep_fit(weights, docs.columns.index("text")), docs.schema)
+    scorer = train_scorer(texts, annotations, TRAINING_DOCS)
+    return docs.mapInArrow(_keep_fit(scorer, docs.columns.index("text")), docs.schema)

@@ -201,15 +201,28 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
                   .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)).cast("int")), "labelled-texts")
 
 
+def count_labels(sample: DataFrame) -> np.ndarray:
+    """Other and toxic texts of every part (parts x 2)."""
+    sizes = np.zeros((PARTS, 2), np.int64)
+    for r in sample.groupBy("part", "toxic").count().collect():
+        sizes[r.part, r.toxic] = r["count"]
+    return sizes
+
+
+def lexicon_of_labels(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> Lexicon:
+    """Word beginnings that labelled toxic texts are dense in; none unless there are texts of both kinds."""
+    sample = _labelled_sample(docs, labels.select("doc_id", "toxic").dropna(), size)
+    sizes = count_labels(sample)
+    return learn_lexicons(sample, sizes)[-1] if sizes.sum(0).all() else Lexicon(np.empty(0, np.uint64), np.empty(0))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(doc_id, score): the probability that a text is toxic, learned from ``labels`` (doc_id, toxic: 0, 1 or NULL)."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     sample = _labelled_sample(docs, labels.select("doc_id", "toxic").dropna(), training_docs)
-    sizes = np.zeros((PARTS, 2), np.int64)
-    for r in sample.groupBy("part", "toxic").count().collect():
-        sizes[r.part, r.toxic] = r["count"]
+    sizes = count_labels(sample)
     if not np.all([sizes[0::2].sum(0), sizes[1::2].sum(0)]):
         return docs.select("doc_id", F.lit(float(sizes[:, 1].sum() / max(sizes.sum(), 1))).alias("score"))
     lexicons = learn_lexicons(sample, sizes)

@@ -117,6 +117,15 @@ def test_quality_keeps_empty_texts(spark):
     assert quality_scores(docs.limit(0)).count() == 0
 
 
+def test_texts_without_letters_are_judged(spark):
+    # Made-up texts: a tenth are signs and digits alone; none are annotated.
+    rng = np.random.default_rng(9)
+    plain = ["".join(rng.choice(list("abdeiklmnorstu"), 6)) for _ in range(300)]
+    rows = [(i, "#### $$$$ 1234 %%" * (1 + i % 7) if i % 10 == 0 else " ".join(rng.choice(plain, 60))) for i in range(400)]
+    got = quality_scores(spark.createDataFrame(rows, "doc_id bigint, text string")).toPandas()
+    assert not got.kept[got.doc_id % 10 == 0].any() and got.kept[got.doc_id % 10 > 0].all()
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
