@@ -95,7 +95,8 @@ def read_chunk(chunk: TextChunk) -> Reading:
     same[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     after = chunk.data[np.minimum(words.end, len(chunk.data) - 1)] if len(hashes) else np.empty(0, np.uint8)
     solid, letters = _per_row(NOT_SPACE[chunk.data], chunk.offsets), _per_row(LETTERS[chunk.data], chunk.offsets)
-    distinct = np.bincount(np.unique(np.column_stack([rows.astype(np.uint64), hashes]), axis=0)[:, 0].astype(np.int64), minlength=len(n))
+    held = np.unique(mix(hashes) >> np.uint64(24) | rows.astype(np.uint64) << np.uint64(40))
+    distinct = np.bincount((held >> np.uint64(40)).astype(np.int64), minlength=len(n))
     style = np.column_stack([
         _per_row(SYMBOLS[chunk.data], chunk.offsets) / count,
         _per_row(UPPER[chunk.data], chunk.offsets) / np.maximum(letters, 1),

@@ -25,9 +25,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,6 +216,11 @@ def lexicon_of_labels(docs: DataFrame, labels: DataFrame, size: int = TRAINING_D
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(doc_id, score): the probability that a text is toxic, learned from ``labels`` (doc_id, toxic: 0, 1 or NULL)."""
+    # Not needed by the tasks, which import this module too.
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.regression import IsotonicRegression
+
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     sample = _labelled_sample(docs, labels.select("doc_id", "toxic").dropna(), training_docs)
