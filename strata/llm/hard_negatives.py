@@ -5,7 +5,8 @@ shard orders its vectors into buckets of similar length and keeps, per bucket an
 coordinate's values. A score that still matters sets a smallest cosine for a whole bucket; that leaves a
 range of possible values on each of the anchor's largest coordinates. Only vectors inside all these
 ranges are scored, and buckets of too short vectors are skipped whole. No vector that could
-be in the result is left out.
+be in the result is left out. The ranges are narrow for high smallest cosines only; with many dimensions and a low
+least share, nearly all vectors are scored.
 
 A first pass finds the positives of every anchor within its own label. A second one looks for negatives whose
 score lies between a share of the positive's score and the score itself. Each task builds the lists of a shard once and
