@@ -103,7 +103,7 @@ def test_blocking_rule_stops_gold_but_keeps_the_results(spark, sf_small, tmp_pat
     lake = Lake(spark, lake_root)
     assert not lake.exists("gold", "dim_users", "2026-08-11")
     results = {(r.rule, r.column_name): r.failures for r in lake.read("silver", "quality_checks", "2026-08-11").collect()}
-    assert results[("not_null", "user_id")] >= 0 and len(results) == 7
+    assert results[("not_null", "user_id")] > 0 and len(results) == 7
     pipeline.build_gold(spark, sf_small, "2026-08-11", lake_root)
     assert lake.exists("gold", "dim_users", "2026-08-11")
 
