@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored, with_row_keys
+from strata.llm.tables import read_table, stored, unused_name, with_row_keys
 
 WEIGHTS = (5, 2, 1)  # by source in code point order, repeating
 TOTAL_SHARE = 1.5  # words of the mix per word of the input
@@ -145,9 +145,10 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     A document taken by half stays whole in half of such cases, so the sources keep their shares
     and no text is cut; one that is taken twice appears twice.
     """
-    keyed = with_row_keys(docs)
+    key = unused_name(docs, "row_key")
+    keyed = with_row_keys(docs, key)
     chance = F.pmod(_lot("doc_id", "text", SEED + 1), F.lit(1 << 20)) / (1 << 20)
-    taken = mix_sources(keyed.withColumn("chance", chance), carried=("row_key", "chance"))
+    taken = mix_sources(keyed.withColumn("chance", chance), carried=(key, "chance"))
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + F.col("chance"))).otherwise(0).cast("int")
-    repeats = taken.select("row_key", times.alias("times")).filter("times > 0")
-    return keyed.join(repeats, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    copies = taken.select(key, F.explode(F.array_repeat(F.lit(1), times))).select(key)
+    return keyed.join(copies, key).select(*docs.columns)

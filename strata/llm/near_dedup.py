@@ -5,18 +5,23 @@
    two sets agree with a probability close to their similarity, and the registers of a union
    are the larger ones of its parts.
 2. Documents with equal sets form a class; its smallest doc_id stands for it from here on.
-3. Bands of registers put similar classes into shared buckets. Buckets that touch form a
-   family, and each family is compared block by block: a joint likelihood of the two
-   sketches rules out pairs that are clearly below the threshold, the others are verified on
-   their full sets. Pairs that verified links already connect are skipped, so a block returns
-   a spanning forest of its links and never all of its pairs.
-4. Connected components of the verified links give every document its group.
-
+3. Bands of registers put similar classes into shared buckets. A class first meets the most
+   prominent class of its buckets, the one with the most company: in a large group of edited
+   copies that is the text they were made from, so one comparison each links nearly all.
+4. Only buckets whose classes are still in different groups are searched further, block by
+   block. Members of a family's largest group meet the other members, not each other. A joint
+   likelihood of two sketches rules out pairs that are clearly below the threshold, the others
+   are verified on their full sets.
+5. Connected components of the verified links give every document its group.
+
+The work grows with a family's size times the number of its blocks that stay outside the largest
+group; it is quadratic only where many texts share buckets and yet are not alike.
 With bands of ten registers, a pair exactly at similarity 0.85 misses all 56 buckets with a
 probability of about 5e-6; higher similarities miss practically never.
 
 Defined results: a text with fewer than five words is one shingle, its whole sequence; NULL,
-empty and blank texts have no shingles and are linked with nothing. Other columns are ignored.
+empty and blank texts have no shingles and are linked with nothing. A row without id is linked
+with nothing but equal texts, and rows that share an id share their links. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored, with_row_keys
+from strata.llm.tables import read_table, stored, unused_name, with_row_keys
 from strata.llm.text_arrays import find_words, hash_words, mix, powers, shingle_sets, text_chunks
 from strata.operators.components import components_of_pairs
 
@@ -37,9 +42,13 @@ BANDS, BAND_REGISTERS = 56, 10
 # Register value k stands for minima in (SPACING**-k, SPACING**(1 - k)], k from 0 to MAX_REGISTER.
 SPACING, MAX_REGISTER = 1.001, 65_534
 BLOCK = 256  # classes of a family compared at once
-GROUP_ROWS = 512  # rows of small families handled together
+GROUP_ROWS = 512  # rows of small cells handled together
 # Pairs whose best similarity is this much likelier (log) than the threshold are not verified.
 LIKELIHOOD_MARGIN = 12.0
+# A cell (family, low, high) holds the blocks low and high, whose classes are compared; equal labels are linked already.
+CELL = ["doc_id", "label", "family", "low", "high", "block"]
+SETS = "doc_id bigint, label bigint, family bigint, low int, high int, block int, shingles binary"
+LINKS = "left_id bigint, right_id bigint"
 
 
 def registers(values: np.ndarray, first: np.ndarray, count: int = BANDS * BAND_REGISTERS) -> np.ndarray:
@@ -82,14 +91,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in text_chunks(batch.column(1)):
+        for chunk in text_chunks(batch.column("text")):
             words = find_words(chunk)
             values, first = shingle_sets(hash_words(chunk, words), words.first, SHINGLE_WORDS)
             rows = slice(chunk.first, chunk.first + len(chunk))
-            yield pa.record_batch({
-                "doc_id": batch.column(0)[rows], "family": batch.column(2)[rows], "blocks": batch.column(3)[rows],
-                "shingles": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)],
-                                     pa.binary())})
+            sets = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            cell = {name: batch.column(name)[rows] for name in CELL}
+            yield pa.record_batch(cell | {"shingles": pa.array(sets, pa.binary())})
 
 
 def possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, size: int, threshold: float) -> np.ndarray:
@@ -113,13 +121,20 @@ def possible(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, size: int,
     return near_sizes & (likelihood(best) - likelihood(np.full(len(sizes), threshold)) <= LIKELIHOOD_MARGIN)
 
 
-def _links(sets: list[np.ndarray], marks: np.ndarray, split: int, percent: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the verified links among sets[:split] and sets[split:], or within one block if split is 0."""
-    parent = np.arange(len(sets))
+def _links(sets: list[np.ndarray], labels: np.ndarray, split: int, percent: int,
+           marks: np.ndarray | None) -> Iterator[tuple[int, int]]:
+    """Verified links that connect what is alike in sets[:split] and sets[split:], or within one block if split is 0.
+
+    Sets that labels or earlier links connect are not compared; with ``marks``, unlikely pairs neither.
+    """
+    parent = np.unique(labels, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets], np.float64)
     for i in range(split or len(sets)):
         begin = split or i + 1
-        for j in begin + np.flatnonzero(possible(marks[begin:], marks[i], sizes[begin:], sizes[i], percent / 100)):
+        apart = begin + np.flatnonzero(parent[begin:] != parent[i])
+        if marks is not None and len(apart):
+            apart = apart[possible(marks[apart], marks[i], sizes[apart], sizes[i], percent / 100)]
+        for j in apart:
             if parent[i] == parent[j]:
                 continue
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -128,20 +143,22 @@ def _links(sets: list[np.ndarray], marks: np.ndarray, split: int, percent: int)
                 yield i, int(j)
 
 
-def _verify(percent: int):
+def _verify(percent: int, estimate: bool):
     def verify(group: pa.Table) -> pa.Table:
         keys = np.column_stack([group[c].to_numpy() for c in ("family", "low", "high", "block")])
         order = np.lexsort(keys.T[::-1])
-        keys, ids = keys[order], group["doc_id"].to_numpy()[order]
+        keys, ids, labels = keys[order], group["doc_id"].to_numpy()[order], group["label"].to_numpy()[order]
         shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"].take(pa.array(order)).to_pylist()]
-        marks = registers(np.concatenate(shingles), np.concatenate([[0], np.cumsum([len(s) for s in shingles])]))
         edges = np.flatnonzero((keys[1:, :3] != keys[:-1, :3]).any(axis=1)) + 1
         left, right = [], []
         for begin, end in zip([0, *edges], [*edges, len(keys)], strict=True):
-            split = int((keys[begin:end, 3] == keys[begin, 1]).sum()) if keys[begin, 1] != keys[begin, 2] else 0
-            if split == end - begin:
+            two_blocks = keys[begin, 1] != keys[begin, 2]
+            split = int((keys[begin:end, 3] == keys[begin, 1]).sum()) if two_blocks else 0
+            if end - begin == 1 or (two_blocks and split in (0, end - begin)):
                 continue
-            for i, j in _links(shingles[begin:end], marks[begin:end], split, percent):
+            sets = shingles[begin:end]
+            marks = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)])) if estimate else None
+            for i, j in _links(sets, labels[begin:end], split, percent, marks):
                 left.append(ids[begin + i])
                 right.append(ids[begin + j])
         return pa.table({"left_id": pa.array(left, pa.int64()), "right_id": pa.array(right, pa.int64())})
@@ -149,32 +166,69 @@ def _verify(percent: int):
     return verify
 
 
-def verified_links(docs: DataFrame, classes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+def _compared(docs: DataFrame, cells: DataFrame, percent: int, estimate: bool) -> DataFrame:
+    """(left_id, right_id): the verified links of all cells."""
+    cells = stored(cells.select(*CELL), "cells")
+    groups = max(1, cells.count() // GROUP_ROWS)
+    sets = docs.join(cells, "doc_id").select("text", *CELL).mapInArrow(_full_sets, SETS)
+    grouped = sets.withColumn("task_group", F.pmod(F.xxhash64("family", "low", "high"), F.lit(groups))).groupBy("task_group")
+    return stored(grouped.applyInArrow(_verify(percent, estimate), LINKS), "links")
+
+
+def _place(blocks) -> Column:
+    """One of ``blocks`` blocks for each class, always the same."""
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _star_cells(company: DataFrame) -> DataFrame:
+    """Cells in which every class meets the most prominent class of its buckets."""
+    buckets = company.select("doc_id", "met", F.explode("buckets").alias("bucket"))
+    centres = stored(buckets.groupBy("bucket").agg(F.max(F.struct("met", "doc_id")).alias("centre")), "centres")
+    chosen = buckets.join(centres, "bucket").groupBy("doc_id").agg(F.max("centre").alias("centre"))
+    chosen = stored(chosen.select("doc_id", F.col("centre.doc_id").alias("family")).filter("doc_id != family"), "chosen")
+    stars = stored(chosen.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "stars")
+    leaves = (chosen.join(stars, "family").withColumn("high", _place(F.col("blocks")) + 1)
+              .select("doc_id", F.col("doc_id").alias("label"), "family", F.lit(0).alias("low"), "high", F.col("high").alias("block")))
+    hubs = stars.select(F.col("family").alias("doc_id"), F.col("family").alias("label"), "family", F.lit(0).alias("low"),
+                        F.explode(F.sequence(F.lit(1), "blocks")).alias("high"), F.lit(0).alias("block"))
+    return leaves.unionByName(hubs)
+
+
+def _open_cells(company: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cells for all pairs of classes that share a bucket and have different labels."""
+    labelled = stored(company.join(labels, "doc_id", "left")
+                      .select("doc_id", F.coalesce("label", "doc_id").alias("label"), F.explode("buckets").alias("bucket")), "labelled")
+    mixed = stored(labelled.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last"))
+                   .filter("first < last").select("bucket", "first"), "mixed-buckets")
+    opened = stored(labelled.join(mixed, "bucket").select("doc_id", "label", "first").distinct(), "open")
+    families = components_of_pairs(opened.select("label", "first").distinct(), "label", "first").select(
+        F.col("item").alias("label"), F.col("component").alias("family"))
+    members = stored(opened.select("doc_id", "label").distinct().join(families, "label"), "members")
+    groups = members.groupBy("family", "label").agg(F.count("*").alias("n"))
+    sizes = groups.groupBy("family").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest"))
+    # A small family is one block. Else blocks below ``others`` hold those outside the largest group, the rest hold that group.
+    small = F.col("n") <= BLOCK
+    sizes = stored(sizes.select(
+        "family", F.when(~small, F.col("largest.label")).alias("main"),
+        F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("largest.n")) / BLOCK)).cast("int").alias("others"),
+        F.when(small, 0).otherwise(F.ceil(F.col("largest.n") / BLOCK)).cast("int").alias("mains")), "family-sizes")
+    in_main = F.col("label").eqNullSafe(F.col("main"))
+    block = F.when(in_main, F.col("others") + _place(F.greatest("mains", F.lit(1)))).otherwise(_place(F.col("others")))
+    last = F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains"))
+    return (members.join(sizes, "family").withColumn("other", F.explode(F.sequence(F.lit(0), last))).withColumn("block", block)
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
+def verified_links(docs: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
     """(left_id, right_id): links that connect all classes which are ``percent`` similar."""
-    # A bucket links its classes to the smallest of them; buckets of one class link nothing.
     marks = bands.select("doc_id", F.explode("bands").alias("bucket"))
-    centres = marks.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    touching = stored(marks.join(centres, "bucket").select("doc_id", "bucket", "centre"), "buckets")
-    # Each class joins its smallest centre; those centres, few in a large family, join across the buckets.
-    nearest = touching.groupBy("doc_id").agg(F.min("centre").alias("nearest"))
-    crossing = touching.join(nearest, "doc_id").select("bucket", "nearest").distinct()
-    smallest = crossing.groupBy("bucket").agg(F.min("nearest").alias("smallest"))
-    across = crossing.join(smallest, "bucket").select(F.col("nearest").alias("doc_id"), F.col("smallest").alias("nearest"))
-    families = components_of_pairs(nearest.unionByName(across).distinct(), "doc_id", "nearest")
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").select(
-        F.col("item").alias("doc_id"), F.col("component").alias("family"), "blocks")
-    sets = docs.join(members, "doc_id").select("doc_id", "text", "family", "blocks").mapInArrow(
-        _full_sets, "doc_id bigint, family bigint, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (sets.withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "family", "block", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high"), "shingles"))
-    placed = stored(placed, "families")
-    groups = max(1, placed.count() // GROUP_ROWS)
-    return (placed.withColumn("task_group", F.pmod(F.xxhash64("family", "low", "high"), F.lit(groups)))
-            .groupBy("task_group").applyInArrow(_verify(percent), "left_id bigint, right_id bigint"))
+    shared = stored(marks.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "shared-buckets")
+    company = stored(marks.join(shared, "bucket").groupBy("doc_id")
+                     .agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")), "company")
+    stars = _compared(docs, _star_cells(company), percent, estimate=False)
+    labels = components_of_pairs(stars, "left_id", "right_id").select(
+        F.col("item").alias("doc_id"), F.col("component").alias("label"))
+    return stars.unionByName(_compared(docs, _open_cells(company, labels), percent, estimate=True))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,11 +241,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int, id_col: str = "doc_id",
     sketches = stored(docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
                                       "bands array<bigint>"), "sketches")
     filled = sketches.filter("n_shingles > 0")
-    first = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
+    first = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "equal-sets")
     classes = stored(filled.select("doc_id", "n_shingles", "set_a", "set_b").join(first, ["set_a", "set_b"])
                      .select("doc_id", "n_shingles", "class_id"), "classes")
     standing = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    links = stored(verified_links(docs, classes, sketches.join(standing, "doc_id", "left_semi"), percent), "links")
+    links = verified_links(docs, sketches.join(standing, "doc_id", "left_semi"), percent)
     components = components_of_pairs(links, "left_id", "right_id")
     linked = (classes.join(components, classes["class_id"] == components["item"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
@@ -206,9 +260,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with one row per group of near-duplicates, the one with the smallest doc_id."""
-    keyed = with_row_keys(docs)
-    groups = near_duplicate_groups(keyed, percent, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = (groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
-            .select("first.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = with_row_keys(docs, key)
+    groups = near_duplicate_groups(keyed, percent, key).select(F.col("doc_id").alias(key), "component_id")
+    names = keyed.select(key, F.col("doc_id").alias("name"))
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", key))
+    kept = groups.join(names, key).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[key].alias(key))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)

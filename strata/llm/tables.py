@@ -23,6 +23,14 @@ def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a ``row_key`` that no other row has; stored, so that a key always names the same row."""
-    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows", "zstd")
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """``df`` with a column ``name`` that differs in every row; stored, so that a key always names the same row."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "keyed-rows", "zstd")

@@ -96,6 +96,30 @@ def test_near_groups_match_brute_force(spark):
     assert got == {i: (len(sets[i]), group_of[i], group_of[i] == i) for i in sets}
 
 
+def test_edited_copies_of_one_text_are_linked_with_little_work(spark):
+    rng = np.random.default_rng(8)
+    words = sentence(rng, 300).split()
+    rows = [(5000, " ".join(words))]
+    for i in range(900):
+        changed = list(words)
+        for at in rng.integers(0, 300, 6):  # copies are 0.9 like the text, but only 0.8 like each other
+            changed[at] = f"new{i}"
+        rows.append((i, " ".join(changed)))
+    rows += [(6000 + i, " ".join(words[:200] + sentence(rng, 100).split())) for i in range(20)]  # share buckets, not alike
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows), 80).collect()}
+    assert {got[i] for i, _ in rows[:901]} == {0}
+    assert all(got[6000 + i] == 6000 + i for i in range(20))
+
+
+def test_columns_named_like_helpers_stay(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame(
+        [(i, text + (" eight" if i == 2 else ""), "a", 70 + i, "c", 5, "n") for i in range(1, 4)],
+        "doc_id bigint, text string, source string, row_key int, copy string, times int, name string")
+    assert [tuple(r)[3:] for r in drop_near_duplicates(docs, 70).collect()] == [(71, "c", 5, "n")]
+    assert {tuple(r)[3:] for r in repeat_to_mix(docs).collect()} <= {(71, "c", 5, "n"), (72, "c", 5, "n"), (73, "c", 5, "n")}
+
+
 def test_near_groups_of_no_documents(spark):
     assert near_duplicate_groups(frame(spark, []), 85).count() == 0
 
