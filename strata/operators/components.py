@@ -3,8 +3,8 @@
 Items start with their own id as label. Each round, every item takes the smallest
 label among its neighbours and then jumps to the label of its label, so long chains
 converge in about logarithmically many rounds. Labels of labels are looked up once per
-distinct label. All joins are plain equi-joins without a grouping above them on the
-joined key, so adaptive execution can split the rows of one giant component over many
+distinct label and written before they are joined back: the table is then small enough to
+broadcast, or adaptive execution can split the rows of one giant component over many
 tasks. Labels are checkpointed every round: lineage stays one round long.
 """
 
@@ -35,7 +35,7 @@ def components_of_pairs(pairs: DataFrame, left: str, right: str) -> DataFrame:
         spread = (labels.join(near, "item", "left")
                   .select("item", F.col("label").alias("old"), F.least("label", "near").alias("label")).checkpoint())
         targets = spread.select(F.col("label").alias("item")).distinct()
-        jumps = targets.join(spread, "item").select(F.col("item").alias("label"), F.col("label").alias("jump"))
+        jumps = targets.join(spread, "item").select(F.col("item").alias("label"), F.col("label").alias("jump")).checkpoint()
         moved = (spread.join(jumps, "label").select("item", F.col("jump").alias("label"), (F.col("jump") < F.col("old")).alias("changed"))
                  .checkpoint())
         changed = not moved.filter("changed").isEmpty()
