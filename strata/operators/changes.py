@@ -24,7 +24,7 @@ def upsert(previous: DataFrame, delta: DataFrame, key: str, columns: Sequence[st
     """Previous rows whose key is NULL or absent from ``delta``, plus every ``delta`` row.
 
     The anti join keeps previous rows with a NULL key, since NULL matches nothing;
-    it broadcasts the changed keys when they are few and is salted otherwise.
+    adaptive execution broadcasts the changed keys when they are few.
     """
     cols = list(columns)
     delta_keys = delta.filter(F.col(key).isNotNull()).select(key).distinct()

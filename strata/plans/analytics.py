@@ -158,9 +158,8 @@ def orphan_orders(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DAT
     """Orders rows whose non-NULL buyer has no users row of the same run date.
 
     The orphan buyer ids are found on aggregated ids first; the order rows are
-    then filtered against that (usually tiny) id set, broadcast after its size
-    is measured, or through a salted join beyond the bound, so the skewed order
-    rows are never gathered by buyer into one task.
+    then filtered against that (usually tiny) id set, which adaptive execution
+    broadcasts once its measured size allows it.
     """
     users, orders = _silver(spark, tables_dir, run_date)
     buyers = orders.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
