@@ -25,8 +25,7 @@ KEYS = (RUN_DATE,)
 def build_missing_dates(raw: DatedFolders, silver: DatedFolders, gold: DatedFolders) -> list[dt.date]:
     """Build silver and gold of every run date that has both raw tables and lacks a result; returns all built dates.
 
-    A table's missing dates are computed together. Each table is looked at on its own, so a run that
-    stopped halfway is completed by the next.
+    Each table is looked at on its own, so a run that stopped halfway is completed by the next.
     """
     dates = sorted(set(raw.run_dates("users")) & set(raw.run_dates("orders")))
 
@@ -39,7 +38,9 @@ def build_missing_dates(raw: DatedFolders, silver: DatedFolders, gold: DatedFold
     add(silver, "stg_orders", lambda lo, hi: stg_orders_model(raw.history("orders", lo, hi), KEYS))
     add(gold, "dim_users", lambda lo, hi: dim_users_model(
         silver.history("stg_users", lo, hi), silver.history("stg_orders", lo, hi), KEYS))
-    add(gold, "fct_daily_sales", lambda lo, hi: fct_daily_sales_model(silver.history("stg_orders", lo, hi), KEYS))
+    # Distinct orders are counted in memory: dealt out by id, a large file's rows don't meet in one task.
+    add(gold, "fct_daily_sales", lambda lo, hi: fct_daily_sales_model(
+        silver.history("stg_orders", lo, hi).repartition("order_id"), KEYS))
     return dates
 
 

@@ -18,12 +18,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.snapshots import RUN_DATE, SnapshotMissing, as_date
 
+JOBS = 8  # dates written at the same time
+
 
 def _folder(day: dt.date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
@@ -74,23 +77,23 @@ class DatedFolders:
     def add_dates(self, df: DataFrame, table: str, run_dates: Iterable[dt.date]) -> list[dt.date]:
         """Write the given run dates of ``df`` (labelled by run date), except those that have a folder already.
 
-        All dates are written by one job. Dates without rows get a folder with an empty file that holds the schema.
+        Every date is computed and written by a job of its own, several side by side. A task then holds no rows of other
+        dates, and rows need not be sorted by date. Dates without rows get a folder with an empty file that holds the schema.
         """
         missing = sorted(set(run_dates) - set(self.run_dates(table)))
         if not missing:
             return []
         hidden = f"{self.root}/{table}/_writing-{uuid.uuid4().hex}"
-        day = F.col(RUN_DATE)
-        parts = {"year": F.format_string("%04d", F.year(day)), "month": F.format_string("%02d", F.month(day)),
-                 "day": F.format_string("%02d", F.dayofmonth(day))}
-        (df.filter(day.isin(missing)).hint("rebalance", day).withColumns(parts).drop(RUN_DATE)
-           .write.partitionBy(*parts).parquet(hidden))
+
+        def write(date: dt.date) -> None:
+            rows = df.filter(F.col(RUN_DATE) == F.lit(date)).drop(RUN_DATE)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{hidden}/{_folder(date)}")
+
+        with ThreadPoolExecutor(JOBS) as pool:
+            list(pool.map(write, missing))
         fs = self._fs(hidden)
         for date in missing:
             written, folder = f"{hidden}/{_folder(date)}", self.leaf(table, date)
-            if not fs.exists(self._path(written)):
-                written = f"{hidden}/_empty-{date.isoformat()}"
-                self.spark.createDataFrame([], df.drop(RUN_DATE).schema).write.parquet(written)
             fs.mkdirs(self._path(folder).getParent())
             # A unique hidden name first: if another job has made the folder by now, ours moves inside it unseen.
             ready = f"{self.root}/{table}/_ready-{uuid.uuid4().hex}"
