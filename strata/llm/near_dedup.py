@@ -45,6 +45,7 @@ BLOCK = 256  # classes of a family compared at once
 GROUP_ROWS = 512  # rows of small cells handled together
 # Pairs whose best similarity is this much likelier (log) than the threshold are not verified.
 LIKELIHOOD_MARGIN = 12.0
+FILTER_BITS = 1 << 25  # of the bitmap that tells which texts are compared, 4 MB
 # A cell (family, low, high) holds the blocks low and high, whose classes are compared; equal labels are linked already.
 CELL = ["doc_id", "label", "family", "low", "high", "block"]
 SETS = "doc_id bigint, label bigint, family bigint, low int, high int, block int, shingles binary"
@@ -166,11 +167,25 @@ def _verify(percent: int, estimate: bool):
     return verify
 
 
+def _likely_members(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``cells``, and a few others whose id falls on the same bit.
+
+    The bitmap has the same size for any number of ids and goes to every task, so that texts without company stay where they are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = (cells.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.ascii(F.decode(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "bucket")
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def _compared(docs: DataFrame, cells: DataFrame, percent: int, estimate: bool) -> DataFrame:
     """(left_id, right_id): the verified links of all cells."""
     cells = stored(cells.select(*CELL), "cells")
     groups = max(1, cells.count() // GROUP_ROWS)
-    sets = docs.join(cells, "doc_id").select("text", *CELL).mapInArrow(_full_sets, SETS)
+    sets = _likely_members(docs, cells).join(cells, "doc_id").select("text", *CELL).mapInArrow(_full_sets, SETS)
     grouped = sets.withColumn("task_group", F.pmod(F.xxhash64("family", "low", "high"), F.lit(groups))).groupBy("task_group")
     return stored(grouped.applyInArrow(_verify(percent, estimate), LINKS), "links")
 

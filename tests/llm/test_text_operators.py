@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.llm.exact_dedup import CuckooTable, DigestIndex, drop_exact_duplicates, duplicate_groups, text_digests
 from strata.llm.licenses import evaluate_expression, find_licenses
 from strata.llm.mixing import repeat_to_mix
-from strata.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from strata.llm.near_dedup import _likely_members, drop_near_duplicates, near_duplicate_groups
 from strata.llm.passages import SuffixLevels, _frequent_landmarks, remove_repeats
 from strata.llm.quality import drop_poor_documents
 
@@ -223,3 +223,11 @@ def test_licence_tag_without_expression(spark, end):
 def test_results_ignore_clashing_columns(spark):
     docs = frame(spark, [(1, "a b")]).withColumn("component_id", F.lit("x")).withColumn("digest", F.lit(3))
     assert near_duplicate_groups(docs, 85).columns == ["doc_id", "n_shingles", "component_id", "kept"]
+
+
+def test_texts_without_company_stay_where_they_are(spark):
+    docs = spark.range(-500, 5000).selectExpr("id AS doc_id", "'some text' AS text")
+    cells = docs.filter("doc_id % 50 = 0").select("doc_id")
+    moved = {r.doc_id for r in _likely_members(docs, cells.union(cells)).collect()}
+    wanted = set(range(-500, 5000, 50))
+    assert wanted <= moved and len(moved) <= len(wanted) + 5
